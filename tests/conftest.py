@@ -9,10 +9,9 @@ from meridian.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("meridian-tests", master="local[4]", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "6g"})
+                            extra={"spark.driver.memory": "6g",
+                                   "spark.checkpoint.dir": tempfile.mkdtemp(prefix="meridian-test-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meridian-test-ckpt-"))
     yield session
     session.stop()
 
