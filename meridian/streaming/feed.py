@@ -83,10 +83,10 @@ def decoded_batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
         entries = M.decode_envelopes(lines.select("line_id", "feed", "envelope")).persist()
         try:
             (M.complete_emails(entries).select(*EMAIL_COLUMNS)
-             .write.mode("overwrite").parquet(f"{out_dir}/emails/batch={batch_id}"))
+             .write.mode("overwrite").parquet(f"{out_dir}/emails/micro_batch={batch_id}"))
             (entries.where(~entries["valid_json"]).select("line_id", "feed", "envelope").distinct()
-             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}"))
-            M.batch_summary(entries).write.mode("overwrite").parquet(f"{out_dir}/summary/batch={batch_id}")
+             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/micro_batch={batch_id}"))
+            M.batch_summary(entries).write.mode("overwrite").parquet(f"{out_dir}/summary/micro_batch={batch_id}")
         finally:
             entries.unpersist()
     return handle
