@@ -91,3 +91,6 @@ PAGERANK_STEP = f"WITH {_GRAPH}, {_step(1, True)} SELECT node, rank FROM r1"
 
 RANK_CONVERGENCE_CHECK = f"""WITH {_GRAPH}, {_step(1, True)}
 SELECT n_stable, n_total, n_stable = n_total AS converged FROM log1"""
+
+RANK_TEXT_LINES = f"""WITH ranks AS ({rank_iteration_sql("ranks")})
+SELECT node, CAST(node AS VARCHAR) || ',' || printf('%.2f', rank) AS line FROM ranks"""

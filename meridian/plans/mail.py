@@ -115,6 +115,35 @@ def nb_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.classification_report(nb_confusion_matrix(spark, data_dir))
 
 
+def svm_spam_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVM on vocabulary TF-IDF, trained on the training emails, predicting the held-out emails."""
+    from meridian.operators.svm import train_and_predict
+    rows = _clean_with_parts(spark, data_dir)
+    train = rows.where(F.col("part") == "train")
+    test = rows.where(F.col("part") == "test")
+    return train_and_predict(train, test).select("message_id", F.col("spam_ham").alias("label"), "prediction")
+
+
+def svm_evaluation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The SVM's confusion matrix (zero cells included) and its classification report with accuracy."""
+    pred = svm_spam_classifier(spark, data_dir).persist()
+    classes = sorted({r[0] for r in pred.select("label").union(pred.select("prediction")).distinct().collect()})
+    confusion = E.confusion_matrix(pred, classes)
+    return confusion, E.classification_report(confusion)
+
+
+def run_svm_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Trains and scores the SVM and writes predictions, confusion matrix and report."""
+    pred = svm_spam_classifier(spark, data_dir)
+    pred.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    saved = spark.read.parquet(f"{out_dir}/predictions")
+    classes = sorted({r[0] for r in saved.select("label").union(saved.select("prediction")).distinct().collect()})
+    confusion = E.confusion_matrix(saved, classes)
+    confusion.write.mode("overwrite").parquet(f"{out_dir}/confusion")
+    E.classification_report(confusion).write.mode("overwrite").parquet(f"{out_dir}/report")
+    return saved
+
+
 # ---------------------------------------------------------------- the email feed
 
 

@@ -130,3 +130,58 @@ def test_envelope_decoding(spark):
     summary = {r.line_id: (r.valid_json, r.n_entries, r.n_emails, r.n_dropped, r.n_spam)
                for r in feed_summary(lines).collect()}
     assert summary == {1: (True, 2, 2, 0, 1), 2: (True, 2, 1, 1, 0), 3: (False, 0, 0, 0, 0), 4: (True, 0, 0, 0, 0)}
+
+
+def test_svm_quality_and_report(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    pred = P.svm_spam_classifier(spark, data_dir).collect()
+    split = {r.message_id: r.part for r in P.email_train_test_split(spark, data_dir).collect()}
+    assert {r.message_id for r in pred} == {m for m, p in split.items() if p == "test"}
+    assert sum(r.label == r.prediction for r in pred) / len(pred) >= 0.9
+    confusion, report = P.svm_evaluation(spark, data_dir)
+    assert sum(r.n for r in confusion.collect()) == len(pred)
+    acc = {r.row_name: r for r in report.collect()}["accuracy"]
+    assert acc.precision == pytest.approx(sum(r.label == r.prediction for r in pred) / len(pred))
+
+
+def test_svm_features_equal_vocabulary_tfidf(spark, data_root):
+    from meridian.operators.svm import tfidf_vectors
+    data_dir = f"{data_root}/sf0.001"
+    rows = P._clean_with_parts(spark, data_dir)
+    vectors, vocab = tfidf_vectors(rows.where(F.col("part") == "train"), rows)
+    got = {}
+    for r in vectors.select("message_id", "features").collect():
+        for i, v in zip(r.features.indices, r.features.values):
+            got[(r.message_id, vocab[i])] = v
+    want = {(r.message_id, r.term): r.weight for r in P.vocabulary_tfidf(spark, data_dir).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
+
+
+def test_naive_bayes_batch_matches_numpy(spark, data_root):
+    import numpy as np
+    data_dir = f"{data_root}/sf0.001"
+    rows = {r.message_id: r for r in P._clean_with_parts(spark, data_dir).collect()}
+    tokens = {r.message_id: r.filtered for r in P.message_tokens(spark, data_dir).collect()}
+    ids = sorted(rows)
+    tf = np.zeros((len(ids), 100))
+    for i, m in enumerate(ids):
+        for t in tokens[m]:
+            tf[i, murmur3_32(t.encode("utf-8")) % 100] += 1
+    train = np.array([rows[m].part == "train" for m in ids])
+    spam = np.array([rows[m].spam_ham == "spam" for m in ids])
+    n = train.sum()
+    df = (tf[train] > 0).sum(axis=0)
+    x = tf * np.log((n + 1) / (df + 1))
+    scores = {}
+    for c, mask in (("ham", ~spam), ("spam", spam)):
+        s = x[train & mask].sum(axis=0)
+        theta = (s + 1e-4) / (s.sum() + 100 * 1e-4)
+        scores[c] = np.log((train & mask).sum() / n) + x @ np.log(theta)
+    got = {r.message_id: r for r in P.nb_spam_classifier_batch(spark, data_dir).collect()}
+    for i, m in enumerate(ids):
+        if not train[i]:
+            assert got[m].score_spam == pytest.approx(scores["spam"][i], rel=1e-9)
+            assert got[m].score_ham == pytest.approx(scores["ham"][i], rel=1e-9)
+            assert got[m].prediction == ("spam" if scores["spam"][i] > scores["ham"][i] else "ham")
+    assert len(got) == int((~train).sum())
