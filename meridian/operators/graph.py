@@ -21,39 +21,41 @@ BASE = 0.15
 DAMPING = 0.85
 
 
-def _classify_lines(lines: DataFrame) -> DataFrame:
-    text = strip_white_space(F.col("line"))
-    tokens = F.split(text, f"{WHITE_SPACE}+")
-    first, second = F.get(tokens, 0), F.get(tokens, 1)
-    src = F.when(first.rlike("^[0-9]+$"), first.try_cast("bigint"))
-    dst = F.when(second.rlike("^[0-9]+$"), second.try_cast("bigint"))
-    skipped = (text == "") | text.startswith("#")
-    valid = (F.size(tokens) == 2) & src.isNotNull() & dst.isNotNull()
-    reason = (F.when(F.size(tokens) != 2, F.concat(F.size(tokens).cast("string"), F.lit(" tokens")))
-              .otherwise(F.lit("not a 64-bit non-negative integer")))
-    return lines.select("line", skipped.alias("_skip"), valid.alias("_valid"), src.alias("src"), dst.alias("dst"),
-                        reason.alias("reason"))
+# A link line: optional white space, two runs of ASCII digits separated by white space, optional white space.
+EDGE_LINE = f"^{WHITE_SPACE}*([0-9]+){WHITE_SPACE}+([0-9]+){WHITE_SPACE}*$"
+BLANK_LINE = f"^{WHITE_SPACE}*$"
+COMMENT_LINE = f"^{WHITE_SPACE}*#"
+
+
+def _edge(group: int) -> Column:
+    return F.regexp_extract(F.col("line"), EDGE_LINE, group).try_cast("bigint")
 
 
 def parse_link_lines(lines: DataFrame) -> DataFrame:
-    """(src, dst) for every line holding exactly two integer tokens; repeats and self-links stay."""
-    return _classify_lines(lines).where(~F.col("_skip") & F.col("_valid")).select("src", "dst")
+    """(src, dst) for every line holding exactly two integer tokens; repeats and self-links stay.
+
+    One anchored pattern decides and captures both ids; an id too large for 64 bits makes the line malformed.
+    """
+    return (lines.where(F.col("line").rlike(EDGE_LINE))
+            .select(_edge(1).alias("src"), _edge(2).alias("dst"))
+            .where(F.col("src").isNotNull() & F.col("dst").isNotNull()))
 
 
 def rejected_link_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank nor comments and give no edge, with the reason."""
-    return _classify_lines(lines).where(~F.col("_skip") & ~F.col("_valid")).select("line", "reason")
+    tokens = F.size(F.split(strip_white_space(F.col("line")), f"{WHITE_SPACE}+"))
+    reason = (F.when(tokens != 2, F.concat(tokens.cast("string"), F.lit(" tokens")))
+              .otherwise(F.lit("not a 64-bit non-negative integer")))
+    edge = F.col("line").rlike(EDGE_LINE) & _edge(1).isNotNull() & _edge(2).isNotNull()
+    return (lines.where(F.col("line").isNotNull() & ~F.col("line").rlike(BLANK_LINE)
+                        & ~F.col("line").rlike(COMMENT_LINE) & ~edge)
+            .select("line", reason.alias("reason")))
 
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:
-    """One row per source page: its targets ascending (a repeated link once per occurrence) and the out-degree.
-
-    Repeated links are counted before grouping, so a page's list is collected from distinct targets with counts.
-    """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
-    grouped = pairs.groupBy("src").agg(F.sort_array(F.collect_list(F.struct("dst", "k"))).alias("t"))
-    dsts = F.flatten(F.transform("t", lambda x: F.array_repeat(x["dst"], x["k"].cast("int"))))
-    return grouped.select("src", dsts.alias("dsts")).withColumn("out_degree", F.size("dsts").cast("bigint"))
+    """One row per source page: its targets ascending (a repeated link once per occurrence) and the out-degree."""
+    grouped = edges.groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("dsts"))
+    return grouped.withColumn("out_degree", F.size("dsts").cast("bigint"))
 
 
 def adjacency_line(src: Column, dsts: Column) -> Column:
@@ -69,38 +71,57 @@ def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
         "out_degree", F.size("dsts").cast("bigint"))
 
 
-def validate_vectors(edges: DataFrame, vectors: DataFrame) -> DataFrame:
+def common_length(vectors: DataFrame) -> int | None:
+    """The most common number of values among non-null vectors (ties to the shorter length)."""
+    row = (vectors.where(F.col("embedding").isNotNull())
+           .groupBy(F.size("embedding").alias("len")).agg(F.count(F.lit(1)).alias("c"))
+           .orderBy(F.desc("c"), F.asc("len")).first())
+    return row["len"] if row else None
+
+
+def vector_status(common: int | None) -> Column:
+    """null (vector null or holding a null), bad_length, zero (all values 0) or ok, for an existing vector row."""
+    n_values = F.size("embedding")
+    return (F.when(F.col("embedding").isNull() | F.exists("embedding", lambda x: x.isNull()), F.lit("null"))
+            .when(n_values != F.lit(common), F.lit("bad_length"))
+            .when(F.forall("embedding", lambda x: x == 0), F.lit("zero"))
+            .otherwise(F.lit("ok")))
+
+
+def validate_vectors(edges: DataFrame, vectors: DataFrame, common: int | None = None) -> DataFrame:
     """Every page (of the vectors or of a link) with its number of values and a status.
 
     Status is the first that applies: missing (no vector row), null (vector null or holding a null), bad_length
     (length differs from the most common length), zero (all values 0), ok.
     """
-    lengths = (vectors.where(F.col("embedding").isNotNull())
-               .groupBy(F.size("embedding").alias("len")).agg(F.count(F.lit(1)).alias("c"))
-               .orderBy(F.desc("c"), F.asc("len")).first())
-    common = lengths["len"] if lengths else None
+    common = common_length(vectors) if common is None else common
     pages = (edges.select(F.col("src").alias("node"))
              .unionByName(edges.select(F.col("dst").alias("node")))
              .unionByName(vectors.select("node")).distinct())
-    v = vectors.select("node", "embedding", F.lit(True).alias("_has_row"))
+    v = vectors.select("node", "embedding", vector_status(common).alias("_status"))
     n_values = F.when(F.col("embedding").isNotNull(), F.size("embedding"))
-    status = (F.when(F.col("_has_row").isNull(), F.lit("missing"))
-              .when(F.col("embedding").isNull() | F.exists("embedding", lambda x: x.isNull()), F.lit("null"))
-              .when(n_values != F.lit(common), F.lit("bad_length"))
-              .when(F.forall("embedding", lambda x: x == 0), F.lit("zero"))
-              .otherwise(F.lit("ok")))
+    status = F.coalesce(F.col("_status"), F.lit("missing"))
     return (pages.join(v, "node", "left")
             .select("node", n_values.cast("int").alias("n_values"), status.alias("status"), "embedding"))
 
 
+def usable_vectors(vectors: DataFrame, common: int | None = None) -> DataFrame:
+    """Vectors with status ok, with their sum of squares; decided from the vector table alone."""
+    common = common_length(vectors) if common is None else common
+    return (vectors.where(vector_status(common) == "ok")
+            .select("node", "embedding", _sum_of(F.transform("embedding", lambda x: x * x)).alias("sq")))
+
+
 def _sum_of(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def similarity_edges(edges: DataFrame, validated: DataFrame) -> DataFrame:
-    """Distinct links whose two pages have usable vectors, with multiplicity and signed cosine similarity."""
-    ok = validated.where(F.col("status") == "ok").select(
-        "node", "embedding", _sum_of(F.transform("embedding", lambda x: x * x)).alias("sq"))
+def similarity_edges(edges: DataFrame, ok: DataFrame) -> DataFrame:
+    """Distinct links whose two pages have usable vectors, with multiplicity and signed cosine similarity.
+
+    ``ok`` is :func:`usable_vectors`. Repeated links are counted before the vectors are joined, so each distinct
+    link is looked up once.
+    """
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("multiplicity"))
     s = ok.select(F.col("node").alias("src"), F.col("embedding").alias("x"), F.col("sq").alias("sx"))
     d = ok.select(F.col("node").alias("dst"), F.col("embedding").alias("y"), F.col("sq").alias("sy"))

@@ -8,13 +8,16 @@ a stopped run resumes from its last completed step with the same result.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import graph as G
-from meridian.session import checkpoint_root, list_dir, new_run_dir, path_exists
+from meridian.session import list_dir, new_run_dir, path_exists
 from meridian.sources.tables import read_table
 from meridian.sources.text_sinks import write_lines
 
@@ -30,31 +33,61 @@ class RankGraph:
     similarity: DataFrame
     weights: DataFrame
     nodes: DataFrame
+    buckets: int
+    run_dir: str
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "link_lines", ["line"])
+    return read_table(spark, data_dir, "link_lines", ["line"], rebalance=True)
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "node_vectors", ["node", "embedding"])
+    return read_table(spark, data_dir, "node_vectors", ["node", "embedding"], rebalance=True)
+
 
+def _table_name(path: str) -> str:
+    return "meridian_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
 
-def build_rank_graph(spark: SparkSession, lines: DataFrame, vectors: DataFrame,
-                     partitions: int | None = None) -> RankGraph:
-    """Parses and validates once, then materialises the weight table partitioned by source page.
 
-    The weight and node tables are checkpointed with their hash partitioning, so every rank step joins the weights
-    without shuffling them again; only the much smaller rank vector moves.
+def write_bucketed(spark: SparkSession, df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Writes ``df`` to ``path`` as a table bucketed and sorted by ``key`` and returns it read back.
+
+    Tables bucketed the same way on their join keys join bucket against bucket, without any shuffle. The data is
+    first hash-partitioned by the key so that each task writes one file per bucket.
     """
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = G.parse_link_lines(lines)
-    validated = G.validate_vectors(edges, vectors)
-    similarity = G.similarity_edges(edges, validated).checkpoint(eager=True)
-    weights = G.rank_weights(similarity).repartition(n, "src").checkpoint(eager=True)
-    nodes = G.rank_nodes(similarity).repartition(n, "node").checkpoint(eager=True)
-    return RankGraph(edges, validated, similarity, weights, nodes)
+    name = _table_name(path)
+    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
+def open_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+    """Reads a table written by :func:`write_bucketed`, registering it again in a new session."""
+    name = _table_name(path)
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+                  f"INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
+def build_rank_graph(spark: SparkSession, lines: DataFrame, vectors: DataFrame, run_dir: str | None = None,
+                     buckets: int | None = None) -> RankGraph:
+    """Parses and validates once, then writes the weight table bucketed by source page.
+
+    The weight table (similarity, multiplicity and the source's out-degree per distinct link) is bucketed by
+    ``src`` and the page list by ``node``, with the same bucket count as the rank tables. Every rank step then joins
+    weights and ranks bucket against bucket, and the per-source out-degrees are summed without a shuffle.
+    """
+    run_dir = run_dir or new_run_dir(spark, "rank_graph")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = G.parse_link_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    common = G.common_length(vectors)
+    validated = G.validate_vectors(edges, vectors, common)
+    ok = G.usable_vectors(vectors, common)
+    similarity = write_bucketed(spark, G.similarity_edges(edges, ok), f"{run_dir}/graph/similarity", "src", n)
+    weights = write_bucketed(spark, G.rank_weights(similarity), f"{run_dir}/graph/weights", "src", n)
+    nodes = write_bucketed(spark, G.rank_nodes(similarity), f"{run_dir}/graph/nodes", "node", n)
+    return RankGraph(edges, validated, similarity, weights, nodes, n, run_dir)
 
 
 def _step_dir(run_dir: str, kind: str, k: int) -> str:
@@ -70,15 +103,24 @@ def _completed(spark: SparkSession, run_dir: str) -> list[int]:
     return sorted(done)
 
 
+RANKS_SCHEMA = "node bigint, rank double"
+
+
 def iterate_ranks(spark: SparkSession, graph: RankGraph, run_dir: str, tol: float = 0.5, max_iter: int = 100,
                   rounded: bool = True) -> tuple[DataFrame, DataFrame]:
     """Applies rank steps until every page moves by less than ``tol`` or ``max_iter`` steps ran.
 
-    Returns the newest ranks (with their iteration) and the convergence log. Rounded runs also write each step as
-    ``node,rank`` text lines. Calling again with the same ``run_dir`` resumes after the last completed step.
+    Returns the newest ranks (with their iteration) and the convergence log. Each step's ranks are a table bucketed
+    by page in ``run_dir``; rounded runs also write them as ``node,rank`` text lines. Calling again with the same
+    ``run_dir`` resumes after the last completed step.
     """
+    n = graph.buckets
+
+    def ranks_at(k: int) -> DataFrame:
+        return open_bucketed(spark, _step_dir(run_dir, "ranks", k), RANKS_SCHEMA, "node", n)
+
     if not path_exists(spark, f"{_step_dir(run_dir, 'ranks', 0)}/_SUCCESS"):
-        G.initial_ranks(graph.similarity).write.mode("overwrite").parquet(_step_dir(run_dir, "ranks", 0))
+        write_bucketed(spark, G.initial_ranks(graph.similarity), _step_dir(run_dir, "ranks", 0), "node", n)
     done = _completed(spark, run_dir)
     k = done[-1] if done else 0
     converged = False
@@ -86,10 +128,9 @@ def iterate_ranks(spark: SparkSession, graph: RankGraph, run_dir: str, tol: floa
         last = spark.read.parquet(_step_dir(run_dir, "log", k)).first()
         converged = last["n_stable"] == last["n_total"]
     while not converged and k < max_iter:
-        prev = spark.read.parquet(_step_dir(run_dir, "ranks", k))
+        prev = ranks_at(k)
         step = G.rank_step(graph.weights, graph.nodes, prev, decimals=2 if rounded else None)
-        step.write.mode("overwrite").parquet(_step_dir(run_dir, "ranks", k + 1))
-        new = spark.read.parquet(_step_dir(run_dir, "ranks", k + 1))
+        new = write_bucketed(spark, step, _step_dir(run_dir, "ranks", k + 1), "node", n)
         if rounded:
             write_lines(new, _step_dir(run_dir, "rank_text", k + 1), G.rank_line(F.col("node"), F.col("rank")))
         stats = G.convergence(prev, new, tol).first()
@@ -97,14 +138,14 @@ def iterate_ranks(spark: SparkSession, graph: RankGraph, run_dir: str, tol: floa
         (spark.createDataFrame([(k, stats["n_stable"], stats["n_total"])], LOG_SCHEMA)
          .coalesce(1).write.mode("overwrite").parquet(_step_dir(run_dir, "log", k)))
         converged = bool(stats["converged"])
-    ranks = spark.read.parquet(_step_dir(run_dir, "ranks", k)).withColumn("iteration", F.lit(k).cast("int"))
+    ranks = ranks_at(k).withColumn("iteration", F.lit(k).cast("int"))
     log = spark.read.schema(LOG_SCHEMA).parquet(*[_step_dir(run_dir, "log", i) for i in range(1, k + 1)]) \
         if k > 0 else spark.createDataFrame([], LOG_SCHEMA)
     return ranks, log
 
 
-def _graph(spark: SparkSession, data_dir: str) -> RankGraph:
-    return build_rank_graph(spark, _lines(spark, data_dir), _vectors(spark, data_dir))
+def _graph(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> RankGraph:
+    return build_rank_graph(spark, _lines(spark, data_dir), _vectors(spark, data_dir), run_dir)
 
 
 def parse_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +208,7 @@ def rank_convergence_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run(spark: SparkSession, data_dir: str, rounded: bool = True) -> tuple[DataFrame, DataFrame]:
     run_dir = new_run_dir(spark, "embedding_pagerank" if rounded else "embedding_pagerank_unrounded")
-    return iterate_ranks(spark, _graph(spark, data_dir), run_dir, rounded=rounded)
+    return iterate_ranks(spark, _graph(spark, data_dir, run_dir), run_dir, rounded=rounded)
 
 
 def embedding_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +248,7 @@ def run_rank_job(spark: SparkSession, lines_path: str, vectors_path: str, run_di
     """The full rank job: quarantines rejected lines and links, then iterates (resuming inside ``run_dir``)."""
     lines = spark.read.parquet(lines_path).select("line")
     vectors = spark.read.parquet(vectors_path).select("node", "embedding")
-    graph = build_rank_graph(spark, lines, vectors)
+    graph = build_rank_graph(spark, lines, vectors, run_dir)
     if not path_exists(spark, f"{run_dir}/quarantine/lines/_SUCCESS"):
         G.rejected_link_lines(lines).write.mode("overwrite").parquet(f"{run_dir}/quarantine/lines")
         G.rejected_edges(graph.edges, graph.validated).write.mode("overwrite").parquet(f"{run_dir}/quarantine/edges")

@@ -13,10 +13,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Reads table ``name`` from ``data_dir``; keeps only ``columns`` when given."""
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalances a scan that yields fewer partitions than the cluster has cores.
+
+    A large table stored as one file or one row group is read by a single task; per-row parsing after such a scan
+    would run on one core. Scans of many files already have enough partitions and are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
+               rebalance: bool = False) -> DataFrame:
+    """Reads table ``name`` from ``data_dir``; keeps only ``columns`` when given.
+
+    ``rebalance`` spreads a scan with too few partitions over all cores (see :func:`spread`).
+    """
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread(df) if rebalance else df
 
 
 def read_text_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -49,7 +49,7 @@ def _sample(spark, extra_lines=()):
 
 def test_sample_first_step_and_convergence(spark, scratch):
     lines, vectors = _sample(spark, ["# comment", "", "   ", "7 x", "1 2 3", "1.5 2"])
-    graph = P.build_rank_graph(spark, lines, vectors)
+    graph = P.build_rank_graph(spark, lines, vectors, f"{scratch}/run")
     sims = {(r.src, r.dst): r.similarity for r in graph.similarity.collect()}
     assert sims[(1, 2)] == pytest.approx(0.412472, abs=1e-6)
     assert sims[(3, 4)] == pytest.approx(-0.066179, abs=1e-6)
@@ -66,7 +66,7 @@ def test_sample_first_step_and_convergence(spark, scratch):
 
 def test_resume_after_a_stop_gives_the_same_result(spark, scratch):
     lines, vectors = _sample(spark)
-    graph = P.build_rank_graph(spark, lines, vectors)
+    graph = P.build_rank_graph(spark, lines, vectors, f"{scratch}/run")
     first, _ = P.iterate_ranks(spark, graph, f"{scratch}/run", max_iter=1)
     assert {r.iteration for r in first.collect()} == {1}
     resumed, log = P.iterate_ranks(spark, graph, f"{scratch}/run")
