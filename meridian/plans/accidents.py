@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meridian.operators import accidents as A
 from meridian.operators import places as P
 from meridian.sources.accidents import read_accidents
-from meridian.sources.tables import read_table, table_path
+from meridian.sources.tables import read_table, spread, table_path
 from meridian.sources.text_sinks import write_lines, write_report
 
 # Radius in degrees used when none is given: about the size of a metro area.
@@ -20,7 +20,7 @@ DEFAULT_RADIUS = 1.0
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_accidents(spark, table_path(data_dir, "accidents"))
+    return spread(read_accidents(spark, table_path(data_dir, "accidents")))
 
 
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.operators import climate as C
-from meridian.sources.tables import read_text_table, table_path
+from meridian.sources.tables import read_text_table, spread, table_path
 from meridian.sources.text_sinks import write_report
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_text_table(spark, table_path(data_dir, "city_readings"), C.CITY_COLUMNS)
+    return spread(read_text_table(spark, table_path(data_dir, "city_readings"), C.CITY_COLUMNS))
 
 
 def _global(spark: SparkSession, data_dir: str) -> DataFrame:

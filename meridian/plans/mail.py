@@ -23,11 +23,11 @@ NUM_BUCKETS = 100
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "mail_corpus", M.CORPUS_COLUMNS)
+    return read_table(spark, data_dir, "mail_corpus", M.CORPUS_COLUMNS, rebalance=True)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "mail_stream", ["line_id", "feed", "sent_at", "envelope"])
+    return read_table(spark, data_dir, "mail_stream", ["line_id", "feed", "sent_at", "envelope"], rebalance=True)
 
 
 def email_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
