@@ -4,18 +4,19 @@ Places and points are keyed by the cell ``(floor(lat / w), floor(lng / w))``. Ea
 places of its own and its eight neighbouring cells, which contain every place within ``w`` of it. A point whose
 best candidate is closer than ``w`` is therefore resolved exactly, ties included. Points left over are searched
 again with the cell width doubled, until every point is resolved; the last width spans the whole extent of points
-and places, so nothing is ever capped or dropped. Each distinct coordinate is searched once.
+and places, so nothing is ever capped or dropped. Each distinct coordinate is searched once per level; a level's
+search is persisted because it yields both the resolved points and the points for the next level.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.operators.joins import bounded_broadcast
-from meridian.session import checkpoint_root
 
 # A gazetteer of up to this many places is shipped to every task; a larger one is joined by shuffling on cells.
 MAX_BROADCAST_PLACES = 1_000_000
@@ -46,11 +47,12 @@ def _neighbour_cells(points: DataFrame, width: float) -> DataFrame:
 
 
 def _best_candidates(points: DataFrame, places: DataFrame, width: float) -> DataFrame:
+    """Per point, the best place among its 3 x 3 cell block; state, city and distance are null without candidates."""
     cells = bounded_broadcast(_place_cells(places, width), MAX_BROADCAST_PLACES)
-    cand = (_neighbour_cells(points, width).join(cells, ["cx", "cy"], "inner")
-            .select("lat", "lng",
-                    F.struct(flat_distance(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng")).alias("distance"),
-                             "state", "city").alias("c")))
+    distance = flat_distance(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))
+    cand = (_neighbour_cells(points, width).join(cells, ["cx", "cy"], "left")
+            .select("lat", "lng", F.when(F.col("p_lat").isNotNull(),
+                                         F.struct(distance.alias("distance"), "state", "city")).alias("c")))
     best = cand.groupBy("lat", "lng").agg(F.min("c").alias("b"))
     return best.select("lat", "lng", "b.state", "b.city", "b.distance")
 
@@ -66,7 +68,6 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     ``places`` has columns ``state, city, lat, lng``. Ties in distance go to the smaller state, then city, by code
     point. Every point gets a place as long as there is one.
     """
-    checkpoint_root(points.sparkSession)
     places = places.select("state", "city", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
     points = points.select("lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).distinct()
     p = _extent(places, "p_lat", "p_lng")
@@ -83,12 +84,13 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     remaining = points
     while True:
         last = width > full_span * (1 + 1e-9) + 1e-9
-        best = _best_candidates(remaining, places, width).checkpoint(eager=True)
-        ok = best if last else best.where(F.col("distance") < width * RESOLVE_MARGIN)
-        resolved_parts.append(ok)
+        best = _best_candidates(remaining, places, width).persist(StorageLevel.MEMORY_AND_DISK)
         if last:
+            resolved_parts.append(best)
             break
-        remaining = remaining.join(ok.select("lat", "lng"), ["lat", "lng"], "left_anti").checkpoint(eager=True)
+        done = F.col("distance") < width * RESOLVE_MARGIN
+        resolved_parts.append(best.where(done))
+        remaining = best.where(F.col("distance").isNull() | ~done).select("lat", "lng")
         if remaining.isEmpty():
             break
         width *= 2.0

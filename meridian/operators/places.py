@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.operators.geo import nearest_places
+from meridian.operators.joins import bounded_broadcast
+
+# Distinct located coordinates small enough to ship to every task when labelling accident rows.
+MAX_BROADCAST_POINTS = 1_000_000
 
 
 def locate(accidents: DataFrame, places: DataFrame) -> DataFrame:
@@ -15,8 +19,8 @@ def locate(accidents: DataFrame, places: DataFrame) -> DataFrame:
     """
     located = accidents.where(F.col("Start_Lat").isNotNull() & F.col("Start_Lng").isNotNull())
     found = nearest_places(located.select(F.col("Start_Lat").alias("lat"), F.col("Start_Lng").alias("lng")), places)
-    return located.join(found.withColumnRenamed("lat", "Start_Lat").withColumnRenamed("lng", "Start_Lng"),
-                        ["Start_Lat", "Start_Lng"], "inner")
+    found = found.withColumnRenamed("lat", "Start_Lat").withColumnRenamed("lng", "Start_Lng")
+    return located.join(bounded_broadcast(found, MAX_BROADCAST_POINTS), ["Start_Lat", "Start_Lng"], "inner")
 
 
 def counts_with_state_totals(located: DataFrame) -> DataFrame:

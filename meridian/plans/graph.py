@@ -38,11 +38,12 @@ class RankGraph:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Every line goes through a pattern match, so a single-file table is first spread over all cores.
     return read_table(spark, data_dir, "link_lines", ["line"], rebalance=True)
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "node_vectors", ["node", "embedding"], rebalance=True)
+    return read_table(spark, data_dir, "node_vectors", ["node", "embedding"])
 
 
 def _table_name(path: str) -> str:
@@ -170,40 +171,45 @@ def validate_node_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.validate_vectors(G.parse_link_lines(lines), _vectors(spark, data_dir)).drop("embedding")
 
 
+def _similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similarity edges of the rank graph, computed directly (single-pass queries need no bucketed tables)."""
+    vectors = _vectors(spark, data_dir)
+    return G.similarity_edges(G.parse_link_lines(_lines(spark, data_dir)), G.usable_vectors(vectors))
+
+
 def edge_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity and multiplicity of every distinct rank-graph link."""
-    return _graph(spark, data_dir).similarity
+    return _similarity(spark, data_dir)
 
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank 1 for every page with an out-link in the rank graph."""
-    return G.initial_ranks(_graph(spark, data_dir).similarity)
+    return G.initial_ranks(_similarity(spark, data_dir))
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each distinct link passes to its target in the first step."""
-    g = _graph(spark, data_dir)
-    return G.contributions(g.weights, G.initial_ranks(g.similarity))
+    sim = _similarity(spark, data_dir)
+    return G.contributions(G.rank_weights(sim), G.initial_ranks(sim))
 
 
 def nodes_without_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked pages that no rank-graph link points to."""
-    g = _graph(spark, data_dir)
-    return G.initial_ranks(g.similarity).select("node").join(
-        g.similarity.select(F.col("dst").alias("node")), "node", "left_anti")
+    sim = _similarity(spark, data_dir)
+    return G.initial_ranks(sim).select("node").join(sim.select(F.col("dst").alias("node")), "node", "left_anti")
 
 
 def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rank step from the starting ranks, rounded to 2 decimals."""
-    g = _graph(spark, data_dir)
-    return G.rank_step(g.weights, g.nodes, G.initial_ranks(g.similarity))
+    sim = _similarity(spark, data_dir)
+    return G.rank_step(G.rank_weights(sim), G.rank_nodes(sim), G.initial_ranks(sim))
 
 
 def rank_convergence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages moved by less than 0.5 in the first step."""
-    g = _graph(spark, data_dir)
-    start = G.initial_ranks(g.similarity)
-    return G.convergence(start, G.rank_step(g.weights, g.nodes, start), 0.5)
+    sim = _similarity(spark, data_dir)
+    start = G.initial_ranks(sim)
+    return G.convergence(start, G.rank_step(G.rank_weights(sim), G.rank_nodes(sim), start), 0.5)
 
 
 def _run(spark: SparkSession, data_dir: str, rounded: bool = True) -> tuple[DataFrame, DataFrame]:
