@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each accident query returns, over ``accidents`` and ``places``.
+"""Check SQL (DuckDB dialect) stating what each accident query returns, over ``accidents`` and ``places``.
 
 DuckDB's ``isnan`` can be folded to false from Parquet column statistics, so NaN is recognised by its text form.
 The nearest place is found here by comparing every located point with every place, which checks the grid join

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each temperature query returns, over tables named as inputs.
+"""Check SQL (DuckDB dialect) stating what each temperature query returns, over tables named as inputs.
 
 Tests run these statements next to the Spark queries and compare the rows.
 """

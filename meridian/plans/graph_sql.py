@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each link-graph query returns, over ``link_lines`` and
+"""Check SQL (DuckDB dialect) stating what each link-graph query returns, over ``link_lines`` and
 ``node_vectors``. The rank iteration is written out as one common table expression per step, with the stop rule
 applied over the per-step convergence rows.
 """

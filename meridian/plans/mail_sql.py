@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the email queries return, over ``mail_corpus`` and ``mail_stream``.
+"""Check SQL (DuckDB dialect) stating what the email queries return, over ``mail_corpus`` and ``mail_stream``.
 
 Queries built on hash buckets have no statement here: DuckDB lacks the MurmurHash3 that places tokens in buckets.
 """

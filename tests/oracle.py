@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the Parquet tables of a data folder and compares with Spark results."""
+"""Runs check SQL in DuckDB over the Parquet tables of a data folder and compares with Spark results."""
 
 from __future__ import annotations
 

@@ -25,11 +25,12 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_root, sf, query, sql):
+def test_matches_check_sql(spark, data_root, sf, query, sql):
     data_dir = f"{data_root}/{sf}"
     assert_same(query(spark, data_dir), data_dir, sql)
 
 
+# A made-up accident record that sits on every bound of the hazard filter and on the radius circle.
 BOUNDARY = {"Severity": 2, "Start_Time": "2020-01-05 23:10:00.000000000", "Start_Lat": 3.0, "Start_Lng": 4.0,
             "Description": "Left LANE BLOCKED", "Visibility(mi)": 10.0, "Precipitation(in)": 0.2,
             "Weather_Condition": " Heavy Rain ", "Sunrise_Sunset": "Night"}

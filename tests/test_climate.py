@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_root, sf, query, sql):
+def test_matches_check_sql(spark, data_root, sf, query, sql):
     data_dir = f"{data_root}/{sf}"
     assert_same(query(spark, data_dir), data_dir, sql)
 
