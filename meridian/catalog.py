@@ -30,6 +30,7 @@ QUERIES = {
     "embedding_pagerank": graph.embedding_pagerank,
     "embedding_pagerank_unrounded": graph.embedding_pagerank_unrounded,
     "hashed_term_frequencies": mail.hashed_term_frequencies,
+    "hazard_accidents_per_city": accidents.hazard_accidents_per_city,
     "hazard_accidents_per_hour": accidents.hazard_accidents_per_hour,
     "hazard_accidents_per_state_hour": accidents.hazard_accidents_per_state_hour,
     "hazardous_accidents": accidents.hazardous_accidents,
@@ -49,6 +50,7 @@ QUERIES = {
     "parse_link_lines": graph.parse_link_lines,
     "rank_contributions": graph.rank_contributions,
     "rank_convergence_check": graph.rank_convergence_check,
+    "rank_delta_report": graph.rank_delta_report,
     "rank_text_lines": graph.rank_text_lines,
     "readings_above_city_mean": climate.readings_above_city_mean,
     "sampled_cluster_silhouette": learning.sampled_cluster_silhouette,

@@ -98,6 +98,13 @@ def hazard_accidents_per_state_hour(spark: SparkSession, data_dir: str) -> DataF
     return located.groupBy("state", F.hour("Start_Time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def hazard_accidents_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hazardous accidents (any start time) with both coordinates, per state and city of the nearest place."""
+    hazardous = A.hazardous_accidents(decode_accidents(spark, data_dir))
+    located = P.locate(hazardous, _places(spark, data_dir))
+    return located.groupBy("state", "city").agg(F.count(F.lit(1)).alias("n"))
+
+
 def run_hour_report(spark: SparkSession, accidents_path: str, out_dir: str) -> DataFrame:
     """The hour job: ``hour n`` lines ascending by hour, and the rows with an unreadable start time."""
     raw = read_accidents(spark, accidents_path)

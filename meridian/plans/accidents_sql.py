@@ -108,3 +108,6 @@ HAZARD_ACCIDENTS_PER_STATE_HOUR = f"""WITH {_DECODED},
 timed AS (SELECT * FROM hazardous WHERE Start_Time IS NOT NULL),
 {_NEAREST.format(source="timed")}
 SELECT state, CAST(hour(Start_Time) AS INTEGER) AS hour, count(*) AS n FROM located GROUP BY 1, 2"""
+
+HAZARD_ACCIDENTS_PER_CITY = f"""WITH {_DECODED}, {_NEAREST.format(source="hazardous")}
+SELECT state, city, count(*) AS n FROM located GROUP BY 1, 2"""

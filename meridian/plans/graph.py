@@ -232,6 +232,20 @@ def embedding_pagerank_unrounded(spark: SparkSession, data_dir: str) -> DataFram
     return _run(spark, data_dir, rounded=False)[0]
 
 
+def rank_delta_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: rank after the first step, final rank, the change between them, and the final iteration.
+
+    Shows which pages the similarity weighting moves most once the iteration settles.
+    """
+    run_dir = new_run_dir(spark, "rank_delta_report")
+    graph = _graph(spark, data_dir, run_dir)
+    final, _ = iterate_ranks(spark, graph, run_dir)
+    first = open_bucketed(spark, _step_dir(run_dir, "ranks", 1), RANKS_SCHEMA, "node", graph.buckets)
+    return (final.join(first.withColumnRenamed("rank", "first_rank"), "node", "inner")
+            .select("node", "first_rank", F.col("rank").alias("final_rank"),
+                    (F.col("rank") - F.col("first_rank")).alias("change"), "iteration"))
+
+
 def rank_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final ranks as ``node,rank`` text."""
     ranks = embedding_pagerank(spark, data_dir)

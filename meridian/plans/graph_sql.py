@@ -94,3 +94,7 @@ SELECT n_stable, n_total, n_stable = n_total AS converged FROM log1"""
 
 RANK_TEXT_LINES = f"""WITH ranks AS ({rank_iteration_sql("ranks")})
 SELECT node, CAST(node AS VARCHAR) || ',' || printf('%.2f', rank) AS line FROM ranks"""
+
+RANK_DELTA_REPORT = f"""WITH final AS ({rank_iteration_sql("ranks")}), first AS ({PAGERANK_STEP})
+SELECT f.node, s.rank AS first_rank, f.rank AS final_rank, f.rank - s.rank AS change, f.iteration
+FROM final f JOIN first s ON f.node = s.node"""

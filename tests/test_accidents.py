@@ -20,6 +20,7 @@ CASES = [
     (P.accidents_near_point_by_city_state, S.ACCIDENTS_NEAR_FIRST_PLACE_BY_CITY_STATE),
     (P.state_city_report_lines, S.STATE_CITY_REPORT_LINES),
     (P.hazard_accidents_per_state_hour, S.HAZARD_ACCIDENTS_PER_STATE_HOUR),
+    (P.hazard_accidents_per_city, S.HAZARD_ACCIDENTS_PER_CITY),
 ]
 
 

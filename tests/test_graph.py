@@ -20,6 +20,7 @@ CASES = [
     (P.embedding_pagerank, S.rank_iteration_sql("ranks", steps=12)),
     (P.pagerank_convergence_log, S.rank_iteration_sql("log", steps=12)),
     (P.embedding_pagerank_unrounded, S.rank_iteration_sql("ranks", steps=12, rounded=False)),
+    (P.rank_delta_report, S.RANK_DELTA_REPORT),
 ]
 
 

@@ -185,3 +185,19 @@ def test_naive_bayes_batch_matches_numpy(spark, data_root):
             assert got[m].score_ham == pytest.approx(scores["ham"][i], rel=1e-9)
             assert got[m].prediction == ("spam" if scores["spam"][i] > scores["ham"][i] else "ham")
     assert len(got) == int((~train).sum())
+
+
+def test_decoding_stream_restart_neither_loses_nor_repeats(spark, data_root, scratch):
+    from meridian.streaming.feed import EMAIL_SCHEMA, decode_feed, read_batches
+    feed = spark.read.parquet(f"{data_root}/sf0.01/mail_stream.parquet")
+    source = f"{scratch}/source"
+    # The feed arrives in two files with a restart between them, then a line is sent again in a third file.
+    parts = [feed.where(F.col("line_id") < 15), feed.where(F.col("line_id") >= 15),
+             feed.where(F.col("line_id") == 3)]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{source}/part{i}")
+        P.run_feed_decoding(spark, f"{source}/part*", f"{scratch}/out", max_files_per_trigger=1)
+    got = read_batches(spark, f"{scratch}/out/emails", EMAIL_SCHEMA)
+    cols = ["line_id", "row_no", "subject", "message", "class", "label"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
+        sorted(tuple(r) for r in decode_feed(feed).select(*cols).collect())
