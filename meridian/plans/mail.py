@@ -40,6 +40,15 @@ def clean_email_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.clean_corpus(_corpus(spark, data_dir))
 
 
+def run_clean_corpus_job(spark: SparkSession, corpus_path: str, out_dir: str) -> DataFrame:
+    """Writes the null count of every column, then the cleaned emails with their train/test part."""
+    corpus = spark.read.parquet(corpus_path).select(*M.CORPUS_COLUMNS)
+    M.null_counts(corpus, M.CORPUS_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/null_counts")
+    clean = M.clean_corpus(corpus).withColumn("part", M.split_part(F.col("message_id")))
+    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
+    return spark.read.parquet(f"{out_dir}/clean")
+
+
 def email_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible 70/30 split of the clean emails by message id (seed 2)."""
     return M.split_train_test(clean_email_corpus(spark, data_dir))

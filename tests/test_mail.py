@@ -201,3 +201,12 @@ def test_decoding_stream_restart_neither_loses_nor_repeats(spark, data_root, scr
     cols = ["line_id", "row_no", "subject", "message", "class", "label"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
         sorted(tuple(r) for r in decode_feed(feed).select(*cols).collect())
+
+
+def test_clean_corpus_job_reports_nulls_first(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    clean = P.run_clean_corpus_job(spark, f"{data_dir}/mail_corpus.parquet", f"{scratch}/out")
+    nulls = {r.column_name: r.n_null for r in spark.read.parquet(f"{scratch}/out/null_counts").collect()}
+    assert nulls == {r.column_name: r.n_null for r in P.email_null_counts(spark, data_dir).collect()}
+    assert clean.count() == P.clean_email_corpus(spark, data_dir).count()
+    assert {r.part for r in clean.select("part").distinct().collect()} <= {"train", "test"}
