@@ -35,9 +35,11 @@ def whitespace_tokens(text: Column) -> Column:
 
 
 def remove_stop_words(tokens: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
-    """Tokens that are not stop words; order, repeats and empty tokens kept."""
-    stop = F.array(*[F.lit(w) for w in stop_words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    """Tokens that are not stop words; order, repeats and empty tokens kept.
+
+    Membership is an ``isin`` over the word list, which Spark turns into a hash-set lookup per token.
+    """
+    return F.filter(tokens, lambda t: ~t.isin(*stop_words))
 
 
 def space_pieces(text: Column) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meridian.operators.vectors import array_sum, as_list, squared_distance
+from meridian.operators.vectors import array_sum, as_list, squared_distance, with_params
 
 
 @dataclass
@@ -26,10 +26,10 @@ class KMeansState:
 
 
 def nearest(x: Column, centroids: list[list[float]]) -> Column:
-    """Index of the nearest centroid (squared Euclidean; ties to the lower index)."""
+    """Index of the nearest centroid (squared Euclidean; ties to the lower index); centroids are columns c0, c1, ..."""
     best_d, best_i = None, None
-    for i, c in enumerate(centroids):
-        d = squared_distance(x, c)
+    for i in range(len(centroids)):
+        d = squared_distance(x, F.col(f"c{i}"))
         if best_d is None:
             best_d, best_i = d, F.lit(i)
         else:
@@ -39,16 +39,22 @@ def nearest(x: Column, centroids: list[list[float]]) -> Column:
     return best_i
 
 
+def with_centroids(df: DataFrame, centroids: list[list[float]]) -> DataFrame:
+    """``df`` with the centroids as columns c0, c1, ... from a one-row broadcast table."""
+    schema = ", ".join(f"c{i} array<double>" for i in range(len(centroids)))
+    return with_params(df, {f"c{i}": [float(v) for v in c] for i, c in enumerate(centroids)}, schema)
+
+
 def seed_centroids(batch: DataFrame, k: int, order: list[str]) -> list[list[float]]:
     """First centroid: the first row by ``order``; each next one: the row farthest from those chosen."""
     first = batch.orderBy(*order).select("x").first()
     centroids = [list(first["x"])]
     while len(centroids) < k:
         dist = None
-        for c in centroids:
-            d = squared_distance(F.col("x"), c)
+        for i in range(len(centroids)):
+            d = squared_distance(F.col("x"), F.col(f"c{i}"))
             dist = d if dist is None else F.least(dist, d)
-        far = batch.orderBy(F.desc(dist), *order).select("x").first()
+        far = with_centroids(batch, centroids).orderBy(F.desc(dist), *order).select("x").first()
         centroids.append(list(far["x"]))
     return centroids
 
@@ -58,7 +64,7 @@ def update(state: KMeansState, batch: DataFrame, k: int = 2, order: list[str] |
     if not state.centroids:
         state.centroids = seed_centroids(batch, k, order or [])
         state.weights = [0.0] * k
-    rows = (batch.withColumn("cluster", nearest(F.col("x"), state.centroids))
+    rows = (with_centroids(batch, state.centroids).withColumn("cluster", nearest(F.col("x"), state.centroids))
             .groupBy("cluster").agg(F.count(F.lit(1)).alias("m"), array_sum(F.col("x")).alias("s")).collect())
     sums = {r["cluster"]: (r["m"], as_list(r["s"])) for r in rows}
     drifts = []
@@ -77,4 +83,6 @@ def update(state: KMeansState, batch: DataFrame, k: int = 2, order: list[str] |
 
 
 def assign(state: KMeansState, df: DataFrame) -> DataFrame:
-    return df.withColumn("cluster", nearest(F.col("x"), state.centroids))
+    """``df`` with the index of the nearest centroid."""
+    assigned = with_centroids(df, state.centroids).withColumn("cluster", nearest(F.col("x"), state.centroids))
+    return assigned.drop(*[f"c{i}" for i in range(len(state.centroids))])

@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.operators.vectors import array_sum, as_list, dot, scaled
+from meridian.operators.vectors import array_sum, as_list, dot, scaled, with_params
 
 
 @dataclass
@@ -48,24 +48,46 @@ def _residual(state: LinearState, margin, label):
     return margin - label
 
 
-def train_batch(states: list[LinearState], batch: DataFrame, epochs: int = 5) -> list[LinearState]:
+def _param_schema(states: list[LinearState]) -> str:
+    return ", ".join(f"w{i} array<double>, b{i} double" for i in range(len(states)))
+
+
+def _params(states: list[LinearState]) -> dict:
+    out = {}
+    for i, st in enumerate(states):
+        out[f"w{i}"] = [float(v) for v in st.weights]
+        out[f"b{i}"] = float(st.intercept)
+    return out
+
+
+def batch_stats(df: DataFrame, keys: list[str]) -> dict:
+    """Per batch: (rows, mean squared row norm), the inputs of the step sizes, for all batches in one pass."""
+    rows = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                 F.avg(F.aggregate("x", F.lit(0.0), lambda acc, v: acc + v * v)).alias("sq")).collect()
+    return {tuple(r[k] for k in keys): (r["n"], float(r["sq"] or 0.0)) for r in rows}
+
+
+def train_batch(states: list[LinearState], batch: DataFrame, epochs: int = 5,
+                stats: tuple[int, float] | None = None) -> list[LinearState]:
     """Updates every state in place from a batch with columns ``x`` (array<double>) and ``label``.
 
-    All models take their step from the same aggregation pass, one pass per epoch.
+    All models take their step from the same aggregation pass, one pass per epoch; the current weights reach the
+    executors as a one-row broadcast table. ``stats`` is the batch's (rows, mean squared norm) when known.
     """
-    stats = batch.agg(F.count(F.lit(1)).alias("n"),
-                      F.avg(F.aggregate("x", F.lit(0.0), lambda acc, v: acc + v * v)).alias("sq")).first()
-    n = stats["n"]
+    if stats is None:
+        stats = next(iter(batch_stats(batch.withColumn("_all", F.lit(0)), ["_all"]).values()), (0, 0.0))
+    n, sq = stats
     if not n:
         return states
-    lipschitz = 1.0 + float(stats["sq"] or 0.0)
+    lipschitz = 1.0 + sq
+    schema = _param_schema(states)
     for _ in range(epochs):
         aggs = []
         for i, state in enumerate(states):
-            margin = dot(F.col("x"), state.weights) + F.lit(state.intercept)
+            margin = dot(F.col("x"), F.col(f"w{i}")) + F.col(f"b{i}")
             r = _residual(state, margin, F.col("label"))
             aggs += [array_sum(scaled(F.col("x"), r)).alias(f"g{i}"), F.sum(r).alias(f"r{i}")]
-        row = batch.agg(*aggs).first()
+        row = with_params(batch, _params(states), schema).agg(*aggs).first()
         for i, state in enumerate(states):
             grad = as_list(row[f"g{i}"]) or [0.0] * state.size
             state.steps += 1
@@ -80,6 +102,6 @@ def train_batch(states: list[LinearState], batch: DataFrame, epochs: int = 5) ->
 
 def predict(state: LinearState, df: DataFrame) -> DataFrame:
     """Adds ``score`` (w.x + b) and ``predicted`` (1.0 when the score is above 0)."""
-    score = dot(F.col("x"), state.weights) + F.lit(state.intercept)
-    return df.withColumn("score", score).withColumn(
-        "predicted", F.when(F.col("score") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+    scored = with_params(df, _params([state]), _param_schema([state]))
+    scored = scored.withColumn("score", dot(F.col("x"), F.col("w0")) + F.col("b0")).drop("w0", "b0")
+    return scored.withColumn("predicted", F.when(F.col("score") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))

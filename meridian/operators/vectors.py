@@ -17,15 +17,25 @@ def dense_features(docs: DataFrame, features: DataFrame, keys: list[str], featur
     return docs.join(packed, keys, "left").withColumn("x", x.cast("array<double>")).drop("_m")
 
 
-def dot(x: Column, weights: list[float]) -> Column:
-    """x . weights with the weights inlined as literals (a model-sized constant)."""
-    w = F.array(*[F.lit(float(v)) for v in weights])
-    return F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+def dot(x: Column, weights: Column) -> Column:
+    """x . weights for two array columns."""
+    return F.aggregate(F.zip_with(x, weights, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def squared_distance(x: Column, centre: list[float]) -> Column:
-    c = F.array(*[F.lit(float(v)) for v in centre])
-    return F.aggregate(F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
+def squared_distance(x: Column, centre: Column) -> Column:
+    """Squared Euclidean distance between two array columns."""
+    return F.aggregate(F.zip_with(x, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def with_params(df: DataFrame, params: dict[str, object], schema: str) -> DataFrame:
+    """``df`` with model parameters as columns, joined from a one-row table.
+
+    Parameters travel as data rather than as literals in the plan, so every step of an iterative fit runs the same
+    plan and reuses its compiled code.
+    """
+    spark = df.sparkSession
+    row = spark.createDataFrame([tuple(params.values())], schema)
+    return df.crossJoin(F.broadcast(row))
 
 
 def scaled(x: Column, factor: Column) -> Column:

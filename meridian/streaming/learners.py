@@ -106,8 +106,10 @@ def train_classifiers(spark: SparkSession, emails: DataFrame, states: dict, feat
                                         states[name]["steps"])
                   for name, kind, alpha in (("linear_classifier", LIN.HINGE, 1e-4),
                                             ("linear_regressor", LIN.SQUARED, 1e-5))}
+        stats = LIN.batch_stats(dense, ["batch"])
         for b in batches:
-            LIN.train_batch(list(linear.values()), dense.where(F.col("batch") == b), epochs=epochs)
+            LIN.train_batch(list(linear.values()), dense.where(F.col("batch") == b), epochs=epochs,
+                            stats=stats[(b,)])
         for name, lin in linear.items():
             states[name].update(weights=lin.weights, intercept=lin.intercept, steps=lin.steps)
         dense.unpersist()
