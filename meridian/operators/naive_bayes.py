@@ -51,10 +51,16 @@ def bernoulli_counts(features: DataFrame, feature: str) -> DataFrame:
 
 
 def _grid(counts: DataFrame, feature_ids: DataFrame) -> DataFrame:
-    """Every class and feature, with the class count and the class's log prior (null for an empty class)."""
+    """Every class and feature, with the class count and the class's log prior (null for an empty class).
+
+    The feature ids (as many as the model has features) are gathered and exploded onto each class row.
+    """
+    column = feature_ids.columns[0]
+    ids = [r[0] for r in feature_ids.orderBy(column).collect()]
     n_all = F.sum("class_count").over(_all())
     priors = counts.withColumn("log_prior", F.when(F.col("class_count") > 0, F.log(F.col("class_count") / n_all)))
-    return priors.crossJoin(F.broadcast(feature_ids))
+    id_type = feature_ids.schema[column].dataType.simpleString()
+    return priors.withColumn(column, F.explode(F.lit(ids).cast(f"array<{id_type}>")))
 
 
 def multinomial_model(sums: DataFrame, counts: DataFrame, feature_ids: DataFrame, feature: str,
@@ -107,24 +113,25 @@ def bernoulli_scores(model: DataFrame, docs: DataFrame, features: DataFrame, key
     """Per document: log prior + sum over present features of log p + sum over absent ones of log(1 - p)."""
     m = bounded_broadcast(model.select("class", feature, (F.col("log_p") - F.col("log_not_p")).alias("delta")),
                           MAX_MODEL_ROWS)
-    base = model.groupBy("class").agg(F.sum("log_not_p").alias("absent"))
+    absent = {r["class"]: r["absent"] for r in
+              model.groupBy("class").agg(F.sum("log_not_p").alias("absent")).collect()}
     sums = (features.where(F.col("x") > 0).select(*keys, feature).join(m, feature, "inner")
             .groupBy(*keys).agg(F.sum(F.when(F.col("class") == "ham", F.col("delta"))).alias("_h"),
                                 F.sum(F.when(F.col("class") == "spam", F.col("delta"))).alias("_s")))
-    absent = base.groupBy().agg(F.max(F.when(F.col("class") == "ham", F.col("absent"))).alias("_ah"),
-                                F.max(F.when(F.col("class") == "spam", F.col("absent"))).alias("_as"))
-    sums = docs.select(*keys).join(sums, keys, "left").crossJoin(F.broadcast(absent)).select(
-        *keys, (F.coalesce(F.col("_h"), F.lit(0.0)) + F.col("_ah")).alias("_h"),
-        (F.coalesce(F.col("_s"), F.lit(0.0)) + F.col("_as")).alias("_s"))
+    sums = docs.select(*keys).join(sums, keys, "left").select(
+        *keys, (F.coalesce(F.col("_h"), F.lit(0.0)) + F.lit(absent.get("ham"))).alias("_h"),
+        (F.coalesce(F.col("_s"), F.lit(0.0)) + F.lit(absent.get("spam"))).alias("_s"))
     return _with_priors(model, docs, sums, keys)
 
 
 def _with_priors(model: DataFrame, docs: DataFrame, sums: DataFrame, keys: list[str]) -> DataFrame:
-    priors = model.groupBy().agg(F.max(F.when(F.col("class") == "ham", F.col("log_prior"))).alias("_ph"),
-                                 F.max(F.when(F.col("class") == "spam", F.col("log_prior"))).alias("_ps"))
-    scored = docs.join(sums, keys, "left").crossJoin(F.broadcast(priors)).select(
+    """Adds the class log priors (two numbers, read from the model) and picks the class."""
+    priors = {r["class"]: r["log_prior"] for r in model.select("class", "log_prior").distinct().collect()}
+    ham = F.lit(priors.get("ham")).cast("double")
+    spam = F.lit(priors.get("spam")).cast("double")
+    scored = docs.join(sums, keys, "left").select(
         *docs.columns,
-        (F.col("_ph") + F.coalesce(F.col("_h"), F.lit(0.0))).alias("score_ham"),
-        (F.col("_ps") + F.coalesce(F.col("_s"), F.lit(0.0))).alias("score_spam"))
+        (ham + F.coalesce(F.col("_h"), F.lit(0.0))).alias("score_ham"),
+        (spam + F.coalesce(F.col("_s"), F.lit(0.0))).alias("score_spam"))
     return scored.withColumn("prediction", F.when(F.col("score_spam") > F.col("score_ham"), F.lit("spam"))
                              .otherwise(F.lit("ham")))

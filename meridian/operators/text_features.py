@@ -38,12 +38,12 @@ def idf_weights(features: DataFrame, docs: DataFrame, group_keys: list[str], fea
     ``docs`` has one row per document (documents without features count in n). ``group_keys`` empty means one
     group over all documents. This is Spark ML's ``IDF`` formula, fitted on each group on its own.
     """
+    df = features.groupBy(*group_keys, feature).agg(F.count(F.lit(1)).alias("_df"))
     if group_keys:
         n = docs.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("_n"))
+        stats = df.join(n, group_keys, "inner")
     else:
-        n = docs.agg(F.count(F.lit(1)).alias("_n"))
-    df = features.groupBy(*group_keys, feature).agg(F.count(F.lit(1)).alias("_df"))
-    stats = df.join(n, group_keys, "inner") if group_keys else df.crossJoin(F.broadcast(n))
+        stats = df.withColumn("_n", F.lit(docs.count()))
     stats = stats.select(*group_keys, feature, F.log((F.col("_n") + 1) / (F.col("_df") + 1)).alias("_idf"))
     return (features.join(stats, [*group_keys, feature], "inner")
             .withColumn("weight", F.col(value) * F.col("_idf")).drop("_idf"))
@@ -69,17 +69,19 @@ def top_terms(counts: DataFrame, group_keys: list[str], doc_keys: list[str], k:
             .where(F.col("term_index") < k).select(*group_keys, "term", "term_index"))
 
 
-def vocabulary_tfidf(tokens: DataFrame, train_ids: DataFrame, key: str = "message_id") -> DataFrame:
+def vocabulary_tfidf(tokens: DataFrame, is_train, key: str = "message_id") -> DataFrame:
     """L2-normalised TF-IDF of every document over the vocabulary of the training documents.
 
-    ``tokens`` has ``key`` and ``words``; ``train_ids`` lists the training keys. With n training documents and
-    df(t) of them holding term t, idf(t) = ln((1+n)/(1+df(t))) + 1; weight = count * idf scaled to unit length.
+    ``tokens`` has ``key`` (one row per document) and ``words``; ``is_train`` is a condition on its columns that
+    marks training documents. With n training documents and df(t) of them holding term t,
+    idf(t) = ln((1+n)/(1+df(t))) + 1; weight = count * idf, scaled to unit length per document.
     """
-    counts = term_counts(tokens, [key], "words")
-    train_counts = counts.join(train_ids.select(key), key, "left_semi")
-    n = train_ids.select(key).distinct().agg(F.count(F.lit(1)).alias("n"))
-    idf = (train_counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")).crossJoin(F.broadcast(n))
-           .select("term", (F.log((F.col("n") + 1) / (F.col("df") + 1)) + 1).alias("idf")))
+    tokens = tokens.withColumn("_train", is_train)
+    n = tokens.where("_train").count()
+    counts = (tokens.select(key, "_train", F.explode("words").alias("term"))
+              .groupBy(key, "_train", "term").agg(F.count(F.lit(1)).cast("double").alias("count")))
+    idf = (counts.where("_train").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+           .select("term", (F.log(F.lit(n + 1.0) / (F.col("df") + 1)) + 1).alias("idf")))
     raw = counts.join(bounded_broadcast(idf, MAX_BROADCAST_TERMS), "term", "inner").select(
         key, "term", (F.col("count") * F.col("idf")).alias("raw"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))

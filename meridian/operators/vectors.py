@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +28,13 @@ def squared_distance(x: Column, centre: Column) -> Column:
 
 
 def with_params(df: DataFrame, params: dict[str, object], schema: str) -> DataFrame:
-    """``df`` with model parameters as columns, joined from a one-row table.
+    """``df`` with model parameters (model-sized values such as weight arrays) as constant columns.
 
-    Parameters travel as data rather than as literals in the plan, so every step of an iterative fit runs the same
-    plan and reuses its compiled code.
+    Each parameter is one literal of its declared type; generated code refers to such literals rather than
+    spelling out their values, so every step of an iterative fit reuses the same compiled code.
     """
-    spark = df.sparkSession
-    row = spark.createDataFrame([tuple(params.values())], schema)
-    return df.crossJoin(F.broadcast(row))
+    types = dict(part.strip().split(" ", 1) for part in schema.split(","))
+    return df.select("*", *[F.lit(v).cast(types[k]).alias(k) for k, v in params.items()])
 
 
 def scaled(x: Column, factor: Column) -> Column:
@@ -49,7 +48,3 @@ def array_sum(values: Column) -> Column:
 
 def as_list(vector) -> list[float]:
     return [float(v) for v in vector.toArray()] if vector is not None else []
-
-
-def to_array(vector_col: Column) -> Column:
-    return vector_to_array(vector_col)

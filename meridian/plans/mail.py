@@ -85,8 +85,8 @@ def _clean_with_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-normalised TF-IDF of the clean emails over the training vocabulary."""
     rows = _clean_with_parts(spark, data_dir)
-    tokens = rows.select("message_id", word_tokens(F.col("message")).alias("words"))
-    return TF.vocabulary_tfidf(tokens, rows.where(F.col("part") == "train").select("message_id"))
+    tokens = rows.select("message_id", "part", word_tokens(F.col("message")).alias("words"))
+    return TF.vocabulary_tfidf(tokens, F.col("part") == "train")
 
 
 def _batch_nb_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
