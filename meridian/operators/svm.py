@@ -15,7 +15,6 @@ from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, IDF, IndexT
                                 RegexTokenizer, StringIndexer)
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meridian.functions.text import WORD_TOKEN
 
