@@ -100,8 +100,11 @@ def train_batch(states: list[LinearState], batch: DataFrame, epochs: int = 5,
     return states
 
 
-def predict(state: LinearState, df: DataFrame) -> DataFrame:
-    """Adds ``score`` (w.x + b) and ``predicted`` (1.0 when the score is above 0)."""
+def predict(state: LinearState, df: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Adds ``score`` (w.x + b) and ``predicted`` (1.0 when the score is above ``threshold``).
+
+    The classifier's margin and the regressor's output are both compared with 0 by default.
+    """
     scored = with_params(df, _params([state]), _param_schema([state]))
     scored = scored.withColumn("score", dot(F.col("x"), F.col("w0")) + F.col("b0")).drop("w0", "b0")
-    return scored.withColumn("predicted", F.when(F.col("score") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+    return scored.withColumn("predicted", F.when(F.col("score") > threshold, F.lit(1.0)).otherwise(F.lit(0.0)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meridian.operators import mail as M
@@ -56,6 +57,21 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path).dropDuplicates(["line_id"])
 
 
+def read_text_feed_stream(spark: SparkSession, fmt: str = "text", feed: str = "train", **options) -> DataFrame:
+    """Envelopes arriving as plain text lines (files with ``fmt='text'``, or ``fmt='socket'`` with host and port).
+
+    Such lines carry no id, so ``line_id`` is a 64-bit hash of the line: a line sent again is recognised as a
+    replay. ``sent_at`` is the arrival time and every line belongs to ``feed``.
+    """
+    reader = spark.readStream.format(fmt)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    lines = reader.load()
+    return (lines.select(F.xxhash64("value").alias("line_id"), F.lit(feed).alias("feed"),
+                         F.localtimestamp().alias("sent_at"), F.col("value").alias("envelope"))
+            .dropDuplicates(["line_id"]))
+
+
 def run_feed(spark: SparkSession, source: str, checkpoint: str,
              handle_batch: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None,
              available_now: bool = True, processing_time: str = "5 seconds"):
