@@ -110,7 +110,7 @@ def run_hour_report(spark: SparkSession, accidents_path: str, out_dir: str) -> D
     raw = read_accidents(spark, accidents_path)
     counts = A.count_per_hour(A.hazardous_accidents(A.decode_accidents(raw)))
     write_report(counts, f"{out_dir}/report", "hour", "n", " ")
-    A.unreadable_start_times(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    A.unreadable_start_times(raw).write.parquet(f"{out_dir}/quarantine")
     return counts
 
 

@@ -79,7 +79,7 @@ def run_city_report(spark: SparkSession, readings_path: str, country: str, out_d
     readings = read_text_table(spark, readings_path, C.CITY_COLUMNS)
     counts = C.count_above_mean(C.filter_country(C.clean_city_readings(readings), country), ["City"])
     write_report(counts, f"{out_dir}/report", "City", "n", "\t")
-    C.quarantined_city_readings(readings).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    C.quarantined_city_readings(readings).write.parquet(f"{out_dir}/quarantine")
     return counts
 
 
@@ -90,6 +90,6 @@ def run_country_report(spark: SparkSession, readings_path: str, global_path: str
     counts = C.count_above_baseline(C.country_monthly_max(C.clean_city_readings(readings)),
                                     C.clean_global_readings(baseline))
     write_report(counts, f"{out_dir}/report", "Country", "n", "\t")
-    C.quarantined_city_readings(readings).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    C.repeated_months(baseline).write.mode("overwrite").parquet(f"{out_dir}/repeated_months")
+    C.quarantined_city_readings(readings).write.parquet(f"{out_dir}/quarantine")
+    C.repeated_months(baseline).write.parquet(f"{out_dir}/repeated_months")
     return counts

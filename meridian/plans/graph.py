@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import graph as G
-from meridian.session import list_dir, new_run_dir, path_exists
+from meridian.attempts import attempt_folder, latest_attempts
+from meridian.session import new_run_dir
 from meridian.sources.tables import read_table
 from meridian.sources.text_sinks import write_lines
 
-LOG_SCHEMA = "iteration int, n_stable bigint, n_total bigint"
+LOG_SCHEMA = "iteration int, n_stable bigint, n_total bigint, ranks_path string"
 
 
 @dataclass
@@ -51,13 +52,13 @@ def _table_name(path: str) -> str:
 
 
 def write_bucketed(spark: SparkSession, df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
-    """Writes ``df`` to ``path`` as a table bucketed and sorted by ``key`` and returns it read back.
+    """Writes ``df`` to the new folder ``path`` as a table bucketed and sorted by ``key`` and returns it read back.
 
     Tables bucketed the same way on their join keys join bucket against bucket, without any shuffle. The data is
     first hash-partitioned by the key so that each task writes one file per bucket.
     """
     name = _table_name(path)
-    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    (df.repartition(buckets, key).write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
      .option("path", path).saveAsTable(name))
     return spark.table(name)
 
@@ -85,64 +86,64 @@ def build_rank_graph(spark: SparkSession, lines: DataFrame, vectors: DataFrame,
     common = G.common_length(vectors)
     validated = G.validate_vectors(edges, vectors, common)
     ok = G.usable_vectors(vectors, common)
-    similarity = write_bucketed(spark, G.similarity_edges(edges, ok), f"{run_dir}/graph/similarity", "src", n)
-    weights = write_bucketed(spark, G.rank_weights(similarity), f"{run_dir}/graph/weights", "src", n)
-    nodes = write_bucketed(spark, G.rank_nodes(similarity), f"{run_dir}/graph/nodes", "node", n)
+    similarity = write_bucketed(spark, G.similarity_edges(edges, ok),
+                                attempt_folder(f"{run_dir}/graph/similarity", 0), "src", n)
+    weights = write_bucketed(spark, G.rank_weights(similarity), attempt_folder(f"{run_dir}/graph/weights", 0),
+                             "src", n)
+    nodes = write_bucketed(spark, G.rank_nodes(similarity), attempt_folder(f"{run_dir}/graph/nodes", 0), "node", n)
     return RankGraph(edges, validated, similarity, weights, nodes, n, run_dir)
 
 
-def _step_dir(run_dir: str, kind: str, k: int) -> str:
-    return f"{run_dir}/{kind}/{k:05d}"
+RANKS_SCHEMA = "node bigint, rank double"
 
 
-def _completed(spark: SparkSession, run_dir: str) -> list[int]:
-    """Iterations whose ranks and log row are both written (the log row is written last)."""
-    done = []
-    for name in list_dir(spark, f"{run_dir}/log"):
-        if name.isdigit() and path_exists(spark, f"{run_dir}/log/{name}/_SUCCESS"):
-            done.append(int(name))
-    return sorted(done)
+def _committed_steps(spark: SparkSession, run_dir: str) -> dict[int, dict]:
+    """Log rows of the completed steps by iteration; a step counts once its log row is written (last)."""
+    return {k: spark.read.schema(LOG_SCHEMA).parquet(path).first().asDict()
+            for k, path in latest_attempts(spark, f"{run_dir}/log").items()}
 
 
-RANKS_SCHEMA = "node bigint, rank double"
+def _commit(spark: SparkSession, run_dir: str, k: int, n_stable, n_total, ranks_path: str) -> dict:
+    row = (k, n_stable, n_total, ranks_path)
+    (spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
+     .parquet(attempt_folder(f"{run_dir}/log", k)))
+    return dict(zip(["iteration", "n_stable", "n_total", "ranks_path"], row))
 
 
 def iterate_ranks(spark: SparkSession, graph: RankGraph, run_dir: str, tol: float = 0.5, max_iter: int = 100,
                   rounded: bool = True) -> tuple[DataFrame, DataFrame]:
     """Applies rank steps until every page moves by less than ``tol`` or ``max_iter`` steps ran.
 
-    Returns the newest ranks (with their iteration) and the convergence log. Each step's ranks are a table bucketed
-    by page in ``run_dir``; rounded runs also write them as ``node,rank`` text lines. Calling again with the same
-    ``run_dir`` resumes after the last completed step.
+    Returns the newest ranks (with their iteration) and the convergence log. Each step's ranks are a new table
+    bucketed by page in ``run_dir``; rounded runs also write them as ``node,rank`` text lines. Calling again with the
+    same ``run_dir`` resumes after the last completed step; a step cut short is simply done again in a new folder.
     """
     n = graph.buckets
 
-    def ranks_at(k: int) -> DataFrame:
-        return open_bucketed(spark, _step_dir(run_dir, "ranks", k), RANKS_SCHEMA, "node", n)
-
-    if not path_exists(spark, f"{_step_dir(run_dir, 'ranks', 0)}/_SUCCESS"):
-        write_bucketed(spark, G.initial_ranks(graph.similarity), _step_dir(run_dir, "ranks", 0), "node", n)
-    done = _completed(spark, run_dir)
-    k = done[-1] if done else 0
-    converged = False
-    if done:
-        last = spark.read.parquet(_step_dir(run_dir, "log", k)).first()
-        converged = last["n_stable"] == last["n_total"]
+    def ranks_at(path: str) -> DataFrame:
+        return open_bucketed(spark, path, RANKS_SCHEMA, "node", n)
+
+    steps = _committed_steps(spark, run_dir)
+    if 0 not in steps:
+        path = attempt_folder(f"{run_dir}/ranks", 0)
+        write_bucketed(spark, G.initial_ranks(graph.similarity), path, "node", n)
+        steps[0] = _commit(spark, run_dir, 0, None, None, path)
+    k = max(steps)
+    converged = k > 0 and steps[k]["n_stable"] == steps[k]["n_total"]
     while not converged and k < max_iter:
-        prev = ranks_at(k)
+        prev = ranks_at(steps[k]["ranks_path"])
         step = G.rank_step(graph.weights, graph.nodes, prev, decimals=2 if rounded else None)
-        new = write_bucketed(spark, step, _step_dir(run_dir, "ranks", k + 1), "node", n)
+        path = attempt_folder(f"{run_dir}/ranks", k + 1)
+        new = write_bucketed(spark, step, path, "node", n)
         if rounded:
-            write_lines(new, _step_dir(run_dir, "rank_text", k + 1), G.rank_line(F.col("node"), F.col("rank")))
+            write_lines(new, attempt_folder(f"{run_dir}/rank_text", k + 1), G.rank_line(F.col("node"), F.col("rank")))
         stats = G.convergence(prev, new, tol).first()
         k += 1
-        (spark.createDataFrame([(k, stats["n_stable"], stats["n_total"])], LOG_SCHEMA)
-         .coalesce(1).write.mode("overwrite").parquet(_step_dir(run_dir, "log", k)))
+        steps[k] = _commit(spark, run_dir, k, stats["n_stable"], stats["n_total"], path)
         converged = bool(stats["converged"])
-    ranks = ranks_at(k).withColumn("iteration", F.lit(k).cast("int"))
-    log = spark.read.schema(LOG_SCHEMA).parquet(*[_step_dir(run_dir, "log", i) for i in range(1, k + 1)]) \
-        if k > 0 else spark.createDataFrame([], LOG_SCHEMA)
-    return ranks, log
+    ranks = ranks_at(steps[k]["ranks_path"]).withColumn("iteration", F.lit(k).cast("int"))
+    rows = [(i, steps[i]["n_stable"], steps[i]["n_total"]) for i in range(1, k + 1)]
+    return ranks, spark.createDataFrame(rows, "iteration int, n_stable bigint, n_total bigint")
 
 
 def _graph(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> RankGraph:
@@ -240,7 +241,8 @@ def rank_delta_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "rank_delta_report")
     graph = _graph(spark, data_dir, run_dir)
     final, _ = iterate_ranks(spark, graph, run_dir)
-    first = open_bucketed(spark, _step_dir(run_dir, "ranks", 1), RANKS_SCHEMA, "node", graph.buckets)
+    first_path = _committed_steps(spark, run_dir)[1]["ranks_path"]
+    first = open_bucketed(spark, first_path, RANKS_SCHEMA, "node", graph.buckets)
     return (final.join(first.withColumnRenamed("rank", "first_rank"), "node", "inner")
             .select("node", "first_rank", F.col("rank").alias("final_rank"),
                     (F.col("rank") - F.col("first_rank")).alias("change"), "iteration"))
@@ -259,7 +261,7 @@ def run_adjacency_job(spark: SparkSession, lines_path: str, out_dir: str) -> Dat
     adj = G.adjacency_lists(G.parse_link_lines(lines))
     write_lines(adj, f"{out_dir}/adjacency", G.adjacency_line(F.col("src"), F.col("dsts")), order=["src"])
     write_lines(adj, f"{out_dir}/start_ranks", F.concat(F.col("src").cast("string"), F.lit(",1")), order=["src"])
-    G.rejected_link_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    G.rejected_link_lines(lines).write.parquet(f"{out_dir}/quarantine")
     return adj
 
 
@@ -269,8 +271,8 @@ def run_rank_job(spark: SparkSession, lines_path: str, vectors_path: str, run_di
     lines = spark.read.parquet(lines_path).select("line")
     vectors = spark.read.parquet(vectors_path).select("node", "embedding")
     graph = build_rank_graph(spark, lines, vectors, run_dir)
-    if not path_exists(spark, f"{run_dir}/quarantine/lines/_SUCCESS"):
-        G.rejected_link_lines(lines).write.mode("overwrite").parquet(f"{run_dir}/quarantine/lines")
-        G.rejected_edges(graph.edges, graph.validated).write.mode("overwrite").parquet(f"{run_dir}/quarantine/edges")
+    if not latest_attempts(spark, f"{run_dir}/quarantine/edges"):
+        G.rejected_link_lines(lines).write.parquet(attempt_folder(f"{run_dir}/quarantine/lines", 0))
+        G.rejected_edges(graph.edges, graph.validated).write.parquet(attempt_folder(f"{run_dir}/quarantine/edges", 0))
     ranks, _ = iterate_ranks(spark, graph, run_dir, tol=tol, max_iter=max_iter)
     return ranks

@@ -43,9 +43,9 @@ def clean_email_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_clean_corpus_job(spark: SparkSession, corpus_path: str, out_dir: str) -> DataFrame:
     """Writes the null count of every column, then the cleaned emails with their train/test part."""
     corpus = spark.read.parquet(corpus_path).select(*M.CORPUS_COLUMNS)
-    M.null_counts(corpus, M.CORPUS_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/null_counts")
+    M.null_counts(corpus, M.CORPUS_COLUMNS).write.parquet(f"{out_dir}/null_counts")
     clean = M.clean_corpus(corpus).withColumn("part", M.split_part(F.col("message_id")))
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
+    clean.write.parquet(f"{out_dir}/clean")
     return spark.read.parquet(f"{out_dir}/clean")
 
 
@@ -144,12 +144,12 @@ def svm_evaluation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def run_svm_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Trains and scores the SVM and writes predictions, confusion matrix and report."""
     pred = svm_spam_classifier(spark, data_dir)
-    pred.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    pred.write.parquet(f"{out_dir}/predictions")
     saved = spark.read.parquet(f"{out_dir}/predictions")
     classes = sorted({r[0] for r in saved.select("label").union(saved.select("prediction")).distinct().collect()})
     confusion = E.confusion_matrix(saved, classes)
-    confusion.write.mode("overwrite").parquet(f"{out_dir}/confusion")
-    E.classification_report(confusion).write.mode("overwrite").parquet(f"{out_dir}/report")
+    confusion.write.parquet(f"{out_dir}/confusion")
+    E.classification_report(confusion).write.parquet(f"{out_dir}/report")
     return saved
 
 

@@ -1,4 +1,4 @@
-"""Text reports: one line per key, written in key order."""
+"""Text reports: one line per key, written in key order. Writers refuse an existing folder rather than replace it."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ def write_report(df: DataFrame, path: str, key: str | list[str], value: str, sep
     """
     keys = [key] if isinstance(key, str) else list(key)
     line = F.concat_ws(sep, *[F.col(k).cast("string") for k in keys], F.col(value).cast("string"))
-    df.orderBy(*keys).select(line.alias("value")).write.mode("overwrite").text(path)
+    df.orderBy(*keys).select(line.alias("value")).write.text(path)
 
 
 def write_lines(df: DataFrame, path: str, line: Column | str = "line", order: list[str] | None = None) -> None:
@@ -21,4 +21,4 @@ def write_lines(df: DataFrame, path: str, line: Column | str = "line", order: li
     if order:
         df = df.orderBy(*order)
     col = F.col(line) if isinstance(line, str) else line
-    df.select(col.alias("value")).write.mode("overwrite").text(path)
+    df.select(col.alias("value")).write.text(path)

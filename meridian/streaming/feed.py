@@ -1,8 +1,9 @@
 """Reading the email feed as a stream and decoding it batch by batch.
 
 Each feed line is one JSON envelope of emails. Lines are de-duplicated by ``line_id`` in the stream's state, so a
-replayed line adds nothing, and every micro-batch is written to a folder named by its batch id: a batch that is
-run again after a failure overwrites its own output instead of adding to it.
+replayed line adds nothing, and every micro-batch is written to a new attempt folder keyed by its batch id: readers
+take the newest complete attempt of each batch, so a batch run again after a failure replaces its earlier output
+instead of adding to it, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meridian.operators import mail as M
-from meridian.session import path_exists
+from meridian.attempts import attempt_folder, latest_attempts
 
 FEED_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -31,11 +32,11 @@ SUMMARY_SCHEMA = ("line_id bigint, feed string, valid_json boolean, n_entries bi
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches written under ``path`` (one folder per batch id), or no rows when no batch was written."""
-    columns = [part.strip().split(" ")[0] for part in schema.split(",")]
-    if not path_exists(spark, path):
+    """The newest complete attempt of every batch written under ``path``; no rows when no batch was written."""
+    folders = sorted(latest_attempts(spark, path).values())
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -99,10 +100,10 @@ def decoded_batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
         entries = M.decode_envelopes(lines.select("line_id", "feed", "envelope")).persist()
         try:
             (M.complete_emails(entries).select(*EMAIL_COLUMNS)
-             .write.mode("overwrite").parquet(f"{out_dir}/emails/micro_batch={batch_id}"))
+             .write.parquet(attempt_folder(f"{out_dir}/emails", batch_id)))
             (entries.where(~entries["valid_json"]).select("line_id", "feed", "envelope").distinct()
-             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/micro_batch={batch_id}"))
-            M.batch_summary(entries).write.mode("overwrite").parquet(f"{out_dir}/summary/micro_batch={batch_id}")
+             .write.parquet(attempt_folder(f"{out_dir}/quarantine", batch_id)))
+            M.batch_summary(entries).write.parquet(attempt_folder(f"{out_dir}/summary", batch_id))
         finally:
             entries.unpersist()
     return handle

@@ -3,7 +3,8 @@
 Every job reads the feed with :func:`meridian.streaming.feed.read_feed_stream` and handles each non-empty
 micro-batch in ``foreachBatch``. Trainers resume their models from the newest stored version below the batch id
 and store a new version under it, so a restarted query neither loses nor repeats training. Scorers write their
-metrics to a folder per batch id, which a replayed batch overwrites.
+metrics to a new attempt folder per batch id; readers take the newest complete attempt, so a replayed batch
+replaces its rows rather than duplicating them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.attempts import attempt_folder
 from meridian.operators import mail as M
 from meridian.streaming import learners as L
 from meridian.streaming import store
@@ -26,7 +28,7 @@ def _emails(lines: DataFrame, feed: str) -> DataFrame:
 
 def _quarantine(lines: DataFrame, out: str, batch_id: int) -> None:
     bad = lines.where(F.from_json("envelope", "map<string,string>").isNull()).select("line_id", "feed", "envelope")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine/micro_batch={batch_id}")
+    bad.write.parquet(attempt_folder(f"{out}/quarantine", batch_id))
 
 
 def run_classifier_training(spark: SparkSession, source: str, root: str, features: str = "tfidf",
@@ -56,7 +58,7 @@ def run_classifier_scoring(spark: SparkSession, source: str, root: str, max_file
         emails = _emails(lines, "test")
         if emails.isEmpty():
             return
-        L.score_classifiers(spark, emails, states).write.mode("overwrite").parquet(f"{root}/metrics/micro_batch={batch_id}")
+        L.score_classifiers(spark, emails, states).write.parquet(attempt_folder(f"{root}/metrics", batch_id))
 
     return run_feed(spark, source, f"{root}/_checkpoint_score", handle, max_files_per_trigger, available_now)
 
@@ -77,7 +79,7 @@ def run_kmeans_training(spark: SparkSession, source: str, root: str, max_files_p
             return
         state, log = L.train_kmeans(spark, emails, state, tol=tol, patience=patience, batch_lines=batch_lines)
         store.save(spark, f"{root}/models", "kmeans", batch_id, state)
-        spark.createDataFrame(log, L.DRIFT_SCHEMA).write.mode("overwrite").parquet(f"{root}/drift/micro_batch={batch_id}")
+        spark.createDataFrame(log, L.DRIFT_SCHEMA).write.parquet(attempt_folder(f"{root}/drift", batch_id))
 
     query = run_feed(spark, source, f"{root}/_checkpoint_kmeans", handle, max_files_per_trigger, available_now,
                      processing_time)
@@ -97,7 +99,6 @@ def run_kmeans_scoring(spark: SparkSession, source: str, root: str, max_files_pe
         emails = _emails(lines, "test")
         if emails.isEmpty() or not state:
             return
-        (L.score_kmeans(spark, emails, state)
-         .write.mode("overwrite").parquet(f"{root}/kmeans_metrics/micro_batch={batch_id}"))
+        L.score_kmeans(spark, emails, state).write.parquet(attempt_folder(f"{root}/kmeans_metrics", batch_id))
 
     return run_feed(spark, source, f"{root}/_checkpoint_kmeans_score", handle, max_files_per_trigger, available_now)

@@ -61,7 +61,8 @@ def test_sample_first_step_and_convergence(spark, scratch):
     assert {r.node: r.rank for r in ranks.collect()} == STEP_2
     assert {r.iteration for r in ranks.collect()} == {2}
     assert sorted(tuple(r) for r in log.collect()) == [(1, 0, 6), (2, 6, 6)]
-    assert sorted(read_parts(f"{scratch}/run/rank_text/00001")) == [
+    from meridian.attempts import latest_attempts
+    assert sorted(read_parts(latest_attempts(spark, f"{scratch}/run/rank_text")[1])) == [
         "1,-0.25", "2,0.27", "3,0.22", "4,-0.03", "5,0.26", "6,0.15"]
 
 

@@ -110,7 +110,8 @@ def test_kmeans_stream_stops_after_small_drift(spark, data_root, scratch):
     J.run_kmeans_training(spark, f"{data_dir}/mail_stream.parquet", scratch, tol=10.0, patience=3, batch_lines=5)
     state = store.load(spark, f"{scratch}/models", "kmeans")
     assert state["stopped"] and state["batches"] == 4
-    log = spark.read.parquet(f"{scratch}/drift").orderBy("batch", "cluster").collect()
+    from meridian.streaming.feed import read_batches
+    log = read_batches(spark, f"{scratch}/drift", L.DRIFT_SCHEMA).orderBy("batch", "cluster").collect()
     assert [r.small_drift_run for r in log if r.cluster == 0] == [0, 1, 2, 3]
 
 
@@ -121,3 +122,14 @@ def test_scoring_queries_run(spark, data_root):
     assert all(r.tp + r.fp + r.fn + r.tn == r.n_emails for r in metrics)
     km = P.stream_score_kmeans(spark, data_dir).collect()
     assert all(0.5 <= r.aligned_accuracy <= 1.0 for r in km)
+
+
+def test_newest_attempt_of_a_batch_replaces_the_older(spark, scratch):
+    from meridian.attempts import attempt_folder
+    from meridian.streaming.feed import read_batches
+    schema = "line_id bigint, v string"
+    spark.createDataFrame([(1, "first try")], schema).write.parquet(attempt_folder(f"{scratch}/out", 7))
+    spark.createDataFrame([(1, "second try")], schema).write.parquet(attempt_folder(f"{scratch}/out", 7))
+    spark.createDataFrame([(2, "other batch")], schema).write.parquet(attempt_folder(f"{scratch}/out", 8))
+    rows = sorted(tuple(r) for r in read_batches(spark, f"{scratch}/out", schema).collect())
+    assert rows == [(1, "second try"), (2, "other batch")]
