@@ -71,19 +71,18 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     places = places.select("state", "city", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
     points = points.select("lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).distinct()
     p = _extent(places, "p_lat", "p_lng")
-    q = _extent(points, "lat", "lng")
-    if not p["n"] or not q["n"]:
+    if not p["n"]:
         return points.limit(0).select("lat", "lng", F.lit(None).cast("string").alias("state"),
                                       F.lit(None).cast("string").alias("city"),
                                       F.lit(None).cast("double").alias("distance"))
     span_lat, span_lng = p["a1"] - p["a0"], p["b1"] - p["b0"]
     width = max(math.sqrt(max(span_lat, 1e-6) * max(span_lng, 1e-6) / p["n"]) * 1.5, 1e-6)
-    # Once a 3 x 3 block spans points and places together, every place is a candidate of every point.
-    full_span = max(max(p["a1"], q["a1"]) - min(p["a0"], q["a0"]), max(p["b1"], q["b1"]) - min(p["b0"], q["b0"]))
     resolved_parts = []
     remaining = points
+    full_span = None
     while True:
-        last = width > full_span * (1 + 1e-9) + 1e-9
+        # Once a 3 x 3 block spans points and places together, every place is a candidate of every point.
+        last = full_span is not None and width > full_span * (1 + 1e-9) + 1e-9
         best = _best_candidates(remaining, places, width).persist(StorageLevel.MEMORY_AND_DISK)
         if last:
             resolved_parts.append(best)
@@ -93,6 +92,10 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
         remaining = best.where(F.col("distance").isNull() | ~done).select("lat", "lng")
         if remaining.isEmpty():
             break
+        if full_span is None:
+            q = _extent(remaining, "lat", "lng")
+            full_span = max(max(p["a1"], q["a1"]) - min(p["a0"], q["a0"]),
+                            max(p["b1"], q["b1"]) - min(p["b0"], q["b0"]))
         width *= 2.0
     result = resolved_parts[0]
     for part in resolved_parts[1:]:
