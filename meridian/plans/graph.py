@@ -8,6 +8,7 @@ a stopped run resumes from its last completed step with the same result.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 from dataclasses import dataclass
 
@@ -22,7 +23,8 @@ from meridian.session import new_run_dir
 from meridian.sources.tables import read_table
 from meridian.sources.text_sinks import write_lines
 
-LOG_SCHEMA = "iteration int, n_stable bigint, n_total bigint, ranks_path string"
+LOG_SCHEMA = ("iteration int, n_stable bigint, n_total bigint, ranks_path string, started_at timestamp_ntz, "
+              "finished_at timestamp_ntz")
 
 
 @dataclass
@@ -103,18 +105,21 @@ def _committed_steps(spark: SparkSession, run_dir: str) -> dict[int, dict]:
             for k, path in latest_attempts(spark, f"{run_dir}/log").items()}
 
 
-def _commit(spark: SparkSession, run_dir: str, k: int, n_stable, n_total, ranks_path: str) -> dict:
-    row = (k, n_stable, n_total, ranks_path)
+def _commit(spark: SparkSession, run_dir: str, k: int, n_stable, n_total, ranks_path: str,
+            started_at: datetime.datetime) -> dict:
+    """Writes step ``k``'s log row (with its wall-clock start and end), which marks the step as complete."""
+    row = (k, n_stable, n_total, ranks_path, started_at, datetime.datetime.now())
     (spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("errorifexists")
      .parquet(attempt_folder(f"{run_dir}/log", k)))
-    return dict(zip(["iteration", "n_stable", "n_total", "ranks_path"], row))
+    return dict(zip(["iteration", "n_stable", "n_total", "ranks_path", "started_at", "finished_at"], row))
 
 
 def iterate_ranks(spark: SparkSession, graph: RankGraph, run_dir: str, tol: float = 0.5, max_iter: int = 100,
                   rounded: bool = True) -> tuple[DataFrame, DataFrame]:
     """Applies rank steps until every page moves by less than ``tol`` or ``max_iter`` steps ran.
 
-    Returns the newest ranks (with their iteration) and the convergence log. Each step's ranks are a new table
+    Returns the newest ranks (with their iteration) and the convergence log (the stored log rows also keep each
+    step's wall-clock start and end, which the returned rows leave out). Each step's ranks are a new table
     bucketed by page in ``run_dir``; rounded runs also write them as ``node,rank`` text lines. Calling again with the
     same ``run_dir`` resumes after the last completed step; a step cut short is simply done again in a new folder.
     """
@@ -125,12 +130,14 @@ def iterate_ranks(spark: SparkSession, graph: RankGraph, run_dir: str, tol: floa
 
     steps = _committed_steps(spark, run_dir)
     if 0 not in steps:
+        started = datetime.datetime.now()
         path = attempt_folder(f"{run_dir}/ranks", 0)
         write_bucketed(spark, G.initial_ranks(graph.similarity), path, "node", n)
-        steps[0] = _commit(spark, run_dir, 0, None, None, path)
+        steps[0] = _commit(spark, run_dir, 0, None, None, path, started)
     k = max(steps)
     converged = k > 0 and steps[k]["n_stable"] == steps[k]["n_total"]
     while not converged and k < max_iter:
+        started = datetime.datetime.now()
         prev = ranks_at(steps[k]["ranks_path"])
         step = G.rank_step(graph.weights, graph.nodes, prev, decimals=2 if rounded else None)
         path = attempt_folder(f"{run_dir}/ranks", k + 1)
@@ -139,7 +146,7 @@ def iterate_ranks(spark: SparkSession, graph: RankGraph, run_dir: str, tol: floa
             write_lines(new, attempt_folder(f"{run_dir}/rank_text", k + 1), G.rank_line(F.col("node"), F.col("rank")))
         stats = G.convergence(prev, new, tol).first()
         k += 1
-        steps[k] = _commit(spark, run_dir, k, stats["n_stable"], stats["n_total"], path)
+        steps[k] = _commit(spark, run_dir, k, stats["n_stable"], stats["n_total"], path, started)
         converged = bool(stats["converged"])
     ranks = ranks_at(steps[k]["ranks_path"]).withColumn("iteration", F.lit(k).cast("int"))
     rows = [(i, steps[i]["n_stable"], steps[i]["n_total"]) for i in range(1, k + 1)]
