@@ -170,11 +170,11 @@ def round2(value: Column) -> Column:
     return F.call_function("format_number", value, F.lit("0.00")).cast("double")
 
 
-def rank_step(weights: DataFrame, nodes: DataFrame, ranks: DataFrame, decimals: int | None = 2) -> DataFrame:
+def rank_step(weights: DataFrame, nodes: DataFrame, ranks: DataFrame, rounded: bool = True) -> DataFrame:
     """One application of the rank formula; pages without in-links get the base rank."""
     summed = contributions(weights, ranks).groupBy("dst").agg(F.sum("contribution").alias("s"))
     raw = F.lit(BASE) + F.lit(DAMPING) * F.coalesce(F.col("s"), F.lit(0.0))
-    rank = round2(raw) if decimals == 2 else (F.round(raw, decimals) if decimals is not None else raw)
+    rank = round2(raw) if rounded else raw
     return nodes.join(summed.withColumnRenamed("dst", "node"), "node", "left").select("node", rank.alias("rank"))
 
 

@@ -139,7 +139,7 @@ def iterate_ranks(spark: SparkSession, graph: RankGraph, run_dir: str, tol: floa
     while not converged and k < max_iter:
         started = datetime.datetime.now()
         prev = ranks_at(steps[k]["ranks_path"])
-        step = G.rank_step(graph.weights, graph.nodes, prev, decimals=2 if rounded else None)
+        step = G.rank_step(graph.weights, graph.nodes, prev, rounded=rounded)
         path = attempt_folder(f"{run_dir}/ranks", k + 1)
         new = write_bucketed(spark, step, path, "node", n)
         if rounded:

@@ -58,7 +58,7 @@ def test_hub_page(spark):
     v = spark.createDataFrame(list(vec.items()), "node bigint, embedding array<double>")
     sim = G.similarity_edges(e, G.usable_vectors(v))
     got = {r.node: r.rank for r in G.rank_step(G.rank_weights(sim), G.rank_nodes(sim), G.initial_ranks(sim),
-                                               decimals=None).collect()}
+                                               rounded=False).collect()}
     out = {}
     for s, _ in edges:
         out[s] = out.get(s, 0) + 1
