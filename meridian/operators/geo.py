@@ -3,8 +3,9 @@
 Places and points are keyed by the cell ``(floor(lat / w), floor(lng / w))``. Each point is joined with the
 places of its own and its eight neighbouring cells, which contain every place within ``w`` of it. A point whose
 best candidate is closer than ``w`` is therefore resolved exactly, ties included. Points left over are searched
-again with the cell width doubled, until every point is resolved; the last width spans the whole extent of points
-and places, so nothing is ever capped or dropped. Each distinct coordinate is searched once per level; a level's
+again with the cell width doubled, a few times; a last level then takes a width no smaller than any remaining
+point's distance to one fixed place, which bounds its distance to the nearest place, so every point is resolved
+exactly in at most a handful of levels and nothing is ever capped or dropped. Each distinct coordinate is searched once per level; a level's
 search is persisted because it yields both the resolved points and the points for the next level.
 """
 
@@ -24,6 +25,9 @@ MAX_BROADCAST_PLACES = 1_000_000
 # Share of the cell width below which a best distance counts as resolved; absorbs rounding of the cell keys.
 RESOLVE_MARGIN = 1.0 - 1e-9
 
+# Levels that double the cell width before the last level, whose width covers every remaining point.
+DOUBLINGS = 4
+
 
 def flat_distance(lat1, lng1, lat2, lng2):
     dlat = lat1 - lat2
@@ -31,19 +35,24 @@ def flat_distance(lat1, lng1, lat2, lng2):
     return F.sqrt(dlat * dlat + dlng * dlng)
 
 
+def _cell(value, width: float):
+    """floor(value / width) kept as a double, so that no coordinate can overflow an integer key."""
+    scaled = value / F.lit(width)
+    return scaled - F.pmod(scaled, F.lit(1.0))
+
+
 def _place_cells(places: DataFrame, width: float) -> DataFrame:
-    return places.select(
-        F.floor(F.col("p_lat") / width).alias("cx"), F.floor(F.col("p_lng") / width).alias("cy"),
-        "p_lat", "p_lng", "state", "city")
+    return places.select(_cell(F.col("p_lat"), width).alias("cx"), _cell(F.col("p_lng"), width).alias("cy"),
+                         "p_lat", "p_lng", "state", "city")
 
 
 def _neighbour_cells(points: DataFrame, width: float) -> DataFrame:
-    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    steps = F.array(F.lit(-1.0), F.lit(0.0), F.lit(1.0))
     return (points
             .withColumn("dx", F.explode(steps)).withColumn("dy", F.explode(steps))
             .select("lat", "lng",
-                    (F.floor(F.col("lat") / width) + F.col("dx")).alias("cx"),
-                    (F.floor(F.col("lng") / width) + F.col("dy")).alias("cy")))
+                    (_cell(F.col("lat"), width) + F.col("dx")).alias("cx"),
+                    (_cell(F.col("lng"), width) + F.col("dy")).alias("cy")))
 
 
 def _best_candidates(points: DataFrame, places: DataFrame, width: float) -> DataFrame:
@@ -75,14 +84,20 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
         return points.limit(0).select("lat", "lng", F.lit(None).cast("string").alias("state"),
                                       F.lit(None).cast("string").alias("city"),
                                       F.lit(None).cast("double").alias("distance"))
+    # An infinite coordinate is infinitely far from every place: all places tie, the smallest names win.
+    infinite = F.abs(F.col("lat")) == float("inf")
+    infinite = infinite | (F.abs(F.col("lng")) == float("inf"))
+    first = places.orderBy("state", "city").select("state", "city", "p_lat", "p_lng").first()
+    far = points.where(infinite).select("lat", "lng", F.lit(first["state"]).alias("state"),
+                                        F.lit(first["city"]).alias("city"),
+                                        F.lit(float("inf")).alias("distance"))
+    points = points.where(~infinite)
     span_lat, span_lng = p["a1"] - p["a0"], p["b1"] - p["b0"]
     width = max(math.sqrt(max(span_lat, 1e-6) * max(span_lng, 1e-6) / p["n"]) * 1.5, 1e-6)
     resolved_parts = []
     remaining = points
-    full_span = None
+    level, last = 0, False
     while True:
-        # Once a 3 x 3 block spans points and places together, every place is a candidate of every point.
-        last = full_span is not None and width > full_span * (1 + 1e-9) + 1e-9
         best = _best_candidates(remaining, places, width).persist(StorageLevel.MEMORY_AND_DISK)
         if last:
             resolved_parts.append(best)
@@ -92,12 +107,17 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
         remaining = best.where(F.col("distance").isNull() | ~done).select("lat", "lng")
         if remaining.isEmpty():
             break
-        if full_span is None:
-            q = _extent(remaining, "lat", "lng")
-            full_span = max(max(p["a1"], q["a1"]) - min(p["a0"], q["a0"]),
-                            max(p["b1"], q["b1"]) - min(p["b0"], q["b0"]))
-        width *= 2.0
-    result = resolved_parts[0]
-    for part in resolved_parts[1:]:
+        level += 1
+        if level < DOUBLINGS:
+            width *= 2.0
+        else:
+            # Every remaining point is at most as far from its nearest place as from this one place, so a block
+            # of this width holds the nearest place of every remaining point: the last level resolves them all.
+            bound = remaining.agg(F.max(flat_distance(F.col("lat"), F.col("lng"), F.lit(first["p_lat"]),
+                                                      F.lit(first["p_lng"])))).first()[0]
+            width = max(width * 2.0, bound * (1 + 1e-9) + 1e-9)
+            last = True
+    result = far
+    for part in resolved_parts:
         result = result.unionByName(part)
     return result

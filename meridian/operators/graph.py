@@ -127,8 +127,8 @@ def similarity_edges(edges: DataFrame, ok: DataFrame) -> DataFrame:
     d = ok.select(F.col("node").alias("dst"), F.col("embedding").alias("y"), F.col("sq").alias("sy"))
     joined = pairs.join(d, "dst", "inner").join(s, "src", "inner")
     dot = _sum_of(F.zip_with("x", "y", lambda a, b: a * b))
-    return joined.select("src", "dst", (dot / F.sqrt(F.col("sx") * F.col("sy"))).alias("similarity"),
-                         "multiplicity")
+    similarity = F.try_divide(dot, F.sqrt(F.col("sx") * F.col("sy")))
+    return joined.select("src", "dst", similarity.alias("similarity"), "multiplicity")
 
 
 def rejected_edges(edges: DataFrame, validated: DataFrame) -> DataFrame:

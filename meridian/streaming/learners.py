@@ -256,7 +256,9 @@ def line_silhouette(assigned: DataFrame, k: int = 2) -> DataFrame:
                         lambda s, e: s + e["sum"]) / (same_n - 1)
         others = F.filter(per_cluster, lambda e: (e["c"] != p["cluster"]) & (e["n"] > 0))
         b = F.array_min(F.transform(others, lambda e: e["sum"] / e["n"]))
-        return F.when(same_n <= 1, F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+        # Coincident points give a = b = 0, whose score is 0.
+        return F.when(same_n <= 1, F.lit(0.0)).otherwise(F.coalesce(F.try_divide(b - a, F.greatest(a, b)),
+                                                                     F.lit(0.0)))
 
     n_clusters = F.size(F.array_distinct(F.transform("p", lambda q: q["cluster"])))
     sil = F.aggregate(F.transform("p", score), F.lit(0.0), lambda s, v: s + F.coalesce(v, F.lit(0.0))) / F.size("p")

@@ -114,3 +114,14 @@ def test_state_report_job(spark, scratch, data_root):
     lines = read_parts(f"{scratch}/out/report")
     n_states = counts.where("is_total").count()
     assert len(lines) == counts.count() + n_states
+
+
+def test_extreme_coordinates_get_a_place(spark):
+    # Made-up points: one absurdly far, one infinite.
+    places = spark.createDataFrame([("S1", "a", 0.0, 0.0), ("S2", "b", 1.0, 1.0)],
+                                   "state string, city string, lat double, lng double")
+    acc = spark.createDataFrame([("1", 1e6, 1e6), ("2", float("inf"), 0.0), ("3", 0.9, 0.9), ("4", 1e300, 5.0)],
+                                "ID string, Start_Lat double, Start_Lng double")
+    got = {r.ID: (r.state, r.city) for r in PL.locate(acc, places).collect()}
+    # Squares of 1e300 overflow, so every distance of point 4 is infinite and the smallest names win.
+    assert got == {"1": ("S2", "b"), "2": ("S1", "a"), "3": ("S2", "b"), "4": ("S1", "a")}
