@@ -39,8 +39,9 @@ def split_part(key, seed: int = 2, test_size: float = 0.3):
     over consecutive keys; keys below ``test_size`` go to test. No other row and no partitioning affects a row's
     part, and the rule is plain integer arithmetic, so any engine can reproduce it.
     """
-    mixed = F.pmod(F.pmod(key + F.lit(seed * 7919), F.lit(SPLIT_MODULUS)) * F.lit(SPLIT_MULTIPLIER),
-                   F.lit(SPLIT_MODULUS))
+    modulus = F.lit(SPLIT_MODULUS).cast("bigint")
+    shifted = F.pmod(F.pmod(key, modulus) + F.lit(seed * 7919 % SPLIT_MODULUS), modulus)
+    mixed = F.pmod(shifted * F.lit(SPLIT_MULTIPLIER).cast("bigint"), modulus)
     return F.when(mixed / F.lit(float(SPLIT_MODULUS)) < test_size, F.lit("test")).otherwise(F.lit("train"))
 
 

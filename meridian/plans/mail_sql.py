@@ -15,7 +15,8 @@ clean AS (
   WHERE subject IS NOT NULL AND message IS NOT NULL AND spam_ham IS NOT NULL
     AND NOT regexp_full_match(subject, '{_WS}+')),
 parts AS (
-  SELECT *, CASE WHEN ((((message_id + 15838) % 2147483648) * 1327217885) % 2147483648) / 2147483648.0 < 0.3
+  SELECT *, CASE WHEN (((((message_id % 2147483648) + 2147483648) % 2147483648 + 15838) % 2147483648)
+                       * 1327217885 % 2147483648) / 2147483648.0 < 0.3
                  THEN 'test' ELSE 'train' END AS part
   FROM clean)
 """

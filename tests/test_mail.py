@@ -210,3 +210,9 @@ def test_clean_corpus_job_reports_nulls_first(spark, data_root, scratch):
     assert nulls == {r.column_name: r.n_null for r in P.email_null_counts(spark, data_dir).collect()}
     assert clean.count() == P.clean_email_corpus(spark, data_dir).count()
     assert {r.part for r in clean.select("part").distinct().collect()} <= {"train", "test"}
+
+
+def test_split_of_extreme_ids(spark):
+    ids = spark.createDataFrame([(9223372036854775807,), (-9223372036854775808,), (0,), (-5,)], "message_id bigint")
+    parts = [r.part for r in M.split_train_test(ids).collect()]
+    assert set(parts) <= {"train", "test"} and len(parts) == 4
