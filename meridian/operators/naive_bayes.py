@@ -33,13 +33,6 @@ def class_counts(docs: DataFrame) -> DataFrame:
     return _classes(docs.sparkSession).join(counts, "class", "left").fillna(0, ["class_count"])
 
 
-def add_counts(a: DataFrame, b: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Row-wise sum of two additive states on ``keys``."""
-    j = a.alias("a").join(b.alias("b"), keys, "full_outer")
-    return j.select(*keys, *[(F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c)
-                             for c in cols])
-
-
 def multinomial_sums(features: DataFrame, feature: str) -> DataFrame:
     """(class, feature, feature_sum) from long-form features (class, feature, x)."""
     return features.groupBy("class", feature).agg(F.sum("x").alias("feature_sum"))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meridian.session import list_dir
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -36,9 +38,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return spread(df) if rebalance else df
 
 
+CSV_SUFFIXES = (".csv", ".csv.gz", ".txt")
+
+
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a CSV file, or a folder whose data files are CSV."""
+    if path.lower().endswith(CSV_SUFFIXES):
+        return True
+    names = [n for n in list_dir(spark, path) if not n.startswith(("_", "."))]
+    return bool(names) and all(n.lower().endswith(CSV_SUFFIXES) for n in names)
+
+
 def read_text_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Reads a table by header name with every column as text: header CSV, or Parquet with string columns."""
-    if path.lower().endswith((".csv", ".csv.gz", ".txt")):
+    if is_csv(spark, path):
         df = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
         df = spark.read.parquet(path)

@@ -62,3 +62,13 @@ def test_report_is_sorted_by_code_point(spark, scratch):
     P.run_city_report(spark, path, "G", f"{scratch}/out")
     lines = read_parts(f"{scratch}/out/report")
     assert lines == ["Ludwigshafen\t1", "Lübeck\t1"]
+
+
+def test_country_report_job(spark, scratch):
+    readings, baseline = _frames(spark)
+    readings.write.option("header", True).csv(f"{scratch}/city_csv")
+    baseline.write.parquet(f"{scratch}/global.parquet")
+    P.run_country_report(spark, f"{scratch}/city_csv", f"{scratch}/global.parquet", f"{scratch}/out")
+    assert read_parts(f"{scratch}/out/report") == ["X\t1", "Y\t1"]
+    assert spark.read.parquet(f"{scratch}/out/repeated_months").count() == 0
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 5

@@ -107,3 +107,19 @@ def test_adjacency_job_writes_outputs(spark, scratch, data_root):
     lines = read_parts(f"{scratch}/out/adjacency")
     assert len(lines) == adj.count()
     assert all(x.endswith(",1") for x in read_parts(f"{scratch}/out/start_ranks"))
+
+
+def test_rank_job_quarantines_and_resumes(spark, scratch):
+    lines, vectors = _sample(spark, ["# header", "7 x", "1 9"])
+    lines.write.parquet(f"{scratch}/lines.parquet")
+    vectors.write.parquet(f"{scratch}/vectors.parquet")
+    first = P.run_rank_job(spark, f"{scratch}/lines.parquet", f"{scratch}/vectors.parquet", f"{scratch}/run",
+                           max_iter=1)
+    assert {r.iteration for r in first.collect()} == {1}
+    final = P.run_rank_job(spark, f"{scratch}/lines.parquet", f"{scratch}/vectors.parquet", f"{scratch}/run")
+    assert {r.node: r.rank for r in final.collect()} == STEP_2
+    from meridian.attempts import latest_attempts
+    rejected = spark.read.parquet(latest_attempts(spark, f"{scratch}/run/quarantine/lines")[0]).collect()
+    assert [r.line for r in rejected] == ["7 x"]
+    edges = spark.read.parquet(latest_attempts(spark, f"{scratch}/run/quarantine/edges")[0]).collect()
+    assert [(r.src, r.dst, r.dst_status) for r in edges] == [(1, 9, "missing")]

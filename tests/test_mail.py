@@ -216,3 +216,11 @@ def test_split_of_extreme_ids(spark):
     ids = spark.createDataFrame([(9223372036854775807,), (-9223372036854775808,), (0,), (-5,)], "message_id bigint")
     parts = [r.part for r in M.split_train_test(ids).collect()]
     assert set(parts) <= {"train", "test"} and len(parts) == 4
+
+
+def test_svm_job_writes_its_outputs(spark, data_root, scratch):
+    pred = P.run_svm_job(spark, f"{data_root}/sf0.001", f"{scratch}/out")
+    confusion = spark.read.parquet(f"{scratch}/out/confusion").collect()
+    assert sum(r.n for r in confusion) == pred.count()
+    report = {r.row_name for r in spark.read.parquet(f"{scratch}/out/report").collect()}
+    assert {"macro avg", "weighted avg", "accuracy"} <= report
