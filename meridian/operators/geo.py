@@ -17,7 +17,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.operators.joins import bounded_broadcast
 
 # A gazetteer of up to this many places is shipped to every task; a larger one is joined by shuffling on cells.
 MAX_BROADCAST_PLACES = 1_000_000
@@ -55,9 +54,13 @@ def _neighbour_cells(points: DataFrame, width: float) -> DataFrame:
                     (_cell(F.col("lng"), width) + F.col("dy")).alias("cy")))
 
 
-def _best_candidates(points: DataFrame, places: DataFrame, width: float) -> DataFrame:
-    """Per point, the best place among its 3 x 3 cell block; state, city and distance are null without candidates."""
-    cells = bounded_broadcast(_place_cells(places, width), MAX_BROADCAST_PLACES)
+def _best_candidates(points: DataFrame, places: DataFrame, width: float, n_places: int) -> DataFrame:
+    """Per point, the best place among its 3 x 3 cell block; state, city and distance are null without candidates.
+
+    The cell table has one row per place, so its size is the known place count.
+    """
+    cells = _place_cells(places, width)
+    cells = F.broadcast(cells) if n_places <= MAX_BROADCAST_PLACES else cells
     distance = flat_distance(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))
     cand = (_neighbour_cells(points, width).join(cells, ["cx", "cy"], "left")
             .select("lat", "lng", F.when(F.col("p_lat").isNotNull(),
@@ -66,9 +69,9 @@ def _best_candidates(points: DataFrame, places: DataFrame, width: float) -> Data
     return best.select("lat", "lng", "b.state", "b.city", "b.distance")
 
 
-def _extent(df: DataFrame, lat: str, lng: str):
+def _extent(df: DataFrame, lat: str, lng: str, *extra):
     return df.agg(F.count(F.lit(1)).alias("n"), F.min(lat).alias("a0"), F.max(lat).alias("a1"),
-                  F.min(lng).alias("b0"), F.max(lng).alias("b1")).first()
+                  F.min(lng).alias("b0"), F.max(lng).alias("b1"), *extra).first()
 
 
 def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     """
     places = places.select("state", "city", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
     points = points.select("lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).distinct()
-    p = _extent(places, "p_lat", "p_lng")
+    p = _extent(places, "p_lat", "p_lng", F.min(F.struct("state", "city", "p_lat", "p_lng")).alias("first"))
     if not p["n"]:
         return points.limit(0).select("lat", "lng", F.lit(None).cast("string").alias("state"),
                                       F.lit(None).cast("string").alias("city"),
@@ -87,7 +90,7 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     # An infinite coordinate is infinitely far from every place: all places tie, the smallest names win.
     infinite = F.abs(F.col("lat")) == float("inf")
     infinite = infinite | (F.abs(F.col("lng")) == float("inf"))
-    first = places.orderBy("state", "city").select("state", "city", "p_lat", "p_lng").first()
+    first = p["first"]
     far = points.where(infinite).select("lat", "lng", F.lit(first["state"]).alias("state"),
                                         F.lit(first["city"]).alias("city"),
                                         F.lit(float("inf")).alias("distance"))
@@ -98,7 +101,7 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     remaining = points
     level, last = 0, False
     while True:
-        best = _best_candidates(remaining, places, width).persist(StorageLevel.MEMORY_AND_DISK)
+        best = _best_candidates(remaining, places, width, p["n"]).persist(StorageLevel.MEMORY_AND_DISK)
         if last:
             resolved_parts.append(best)
             break
