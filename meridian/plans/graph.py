@@ -78,6 +78,8 @@ def build_rank_graph(spark: SparkSession, lines: DataFrame, vectors: DataFrame,
                      buckets: int | None = None) -> RankGraph:
     """Parses and validates once, then writes the weight table bucketed by source page.
 
+    The similarity of each distinct link is read from the weight table, which holds it next to the out-degree.
+
     The weight table (similarity, multiplicity and the source's out-degree per distinct link) is bucketed by
     ``src`` and the page list by ``node``, with the same bucket count as the rank tables. Every rank step then joins
     weights and ranks bucket against bucket, and the per-source out-degrees are summed without a shuffle.
@@ -88,10 +90,9 @@ def build_rank_graph(spark: SparkSession, lines: DataFrame, vectors: DataFrame,
     common = G.common_length(vectors)
     validated = G.validate_vectors(edges, vectors, common)
     ok = G.usable_vectors(vectors, common)
-    similarity = write_bucketed(spark, G.similarity_edges(edges, ok),
-                                attempt_folder(f"{run_dir}/graph/similarity", 0), "src", n)
-    weights = write_bucketed(spark, G.rank_weights(similarity), attempt_folder(f"{run_dir}/graph/weights", 0),
-                             "src", n)
+    weights = write_bucketed(spark, G.rank_weights(G.similarity_edges(edges, ok)),
+                             attempt_folder(f"{run_dir}/graph/weights", 0), "src", n)
+    similarity = weights.select("src", "dst", "similarity", "multiplicity")
     nodes = write_bucketed(spark, G.rank_nodes(similarity), attempt_folder(f"{run_dir}/graph/nodes", 0), "node", n)
     return RankGraph(edges, validated, similarity, weights, nodes, n, run_dir)
 
