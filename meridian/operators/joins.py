@@ -14,9 +14,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Marks ``df`` for a broadcast join when it has at most ``max_rows`` rows, else leaves it to a shuffle join.
 
     The side is persisted and counted first, so the decision rests on its real size and the rows are computed
-    once. A side above the bound is returned unmarked and Spark plans a shuffle join (with skew handling under
-    adaptive execution).
+    once. A side above the bound is released from the cache and returned unmarked, and Spark plans a shuffle join
+    (with skew handling under adaptive execution).
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if n <= max_rows:
+        return F.broadcast(df)
+    df.unpersist()
+    return df

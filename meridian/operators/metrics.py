@@ -25,8 +25,10 @@ def _safe_div(a, b):
 def classification_report(confusion: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, their macro and support-weighted means, and accuracy.
 
-    Each value is 0 where its denominator is 0. Works from the confusion counts, so it reads no documents.
+    Each value is 0 where its denominator is 0. Works from the confusion counts (classes x classes rows, kept in
+    the cache because three branches read them), so it reads no documents.
     """
+    confusion = confusion.persist()
     tp = confusion.where(F.col("label") == F.col("prediction")).select(F.col("label").alias("row_name"),
                                                                         F.col("n").alias("tp"))
     support = confusion.groupBy(F.col("label").alias("row_name")).agg(F.sum("n").alias("support"))
