@@ -1,0 +1,37 @@
+"""Connected components of a graph whose edges are spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meridian.llm.tables import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b: long) that is not itself the smallest of its component.
+
+    Alternates two steps until nothing changes: every node links its larger neighbours to the smallest node it
+    knows, then its smaller neighbours and itself. Both are a minimum per node joined back to the edges, so a node
+    with very many neighbours is aggregated before the shuffle and its edges can be split over tasks. Self-links,
+    repeated links and links with a null end are allowed and change nothing.
+    """
+    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "components")
+    state = _state(links)
+    while state[0]:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        upward = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = upward.groupBy("a").agg(F.min("b").alias("low"))
+        downward = upward.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = stored(downward.union(lowest).distinct(), "components")
+        before, state = state, _state(links)
+        if state == before:
+            break
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _state(links: DataFrame) -> tuple:
+    """Size and order-free digest of the links, equal for two rounds only when nothing moved."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
