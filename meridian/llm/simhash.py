@@ -24,6 +24,10 @@ from meridian.llm.tables import stored, texts
 BITS = 64
 HASH_SEED = 42
 SLICE = 1 << 16
+#: Buckets of more fingerprints are searched from member to member.
+CROWD = 32
+#: Candidate pairs that take as long to compare as one bucket row takes to shuffle and sort.
+PAIRS_PER_ROW = 500
 
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
@@ -71,7 +75,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
         "doc_id", "fp", "component_id")
 
 
-def bit_links(distinct: DataFrame, max_bits: int, bucket_rows: int = 2048) -> DataFrame:
+def bit_links(distinct: DataFrame, max_bits: int, bucket_rows: int = 1 << 16) -> DataFrame:
     """Links (a, b) that join exactly the distinct fingerprints ``fp`` within ``max_bits`` bits of each other, directly
     or over others of the same bucket.
 
@@ -105,19 +109,39 @@ def _verified(frames, max_bits: int):
 
 
 def _unit_links(unit: np.ndarray, fp: np.ndarray, max_bits: int) -> pd.DataFrame:
-    root, waiting = np.arange(len(fp)), []
-    at, step = np.arange(len(fp)), 0
-    while len(at):
-        step += 1
+    """Spanning links of units that lie one after the other. Small units are compared together, pair by pair."""
+    first = np.flatnonzero(np.append(True, unit[1:] != unit[:-1])) if len(unit) else np.zeros(0, np.int64)
+    size = np.diff(np.append(first, len(unit)))
+    crowds = [_crowd_links(fp[at:at + n], max_bits) for at, n in zip(first, size) if n > CROWD]
+    small = np.repeat(size <= CROWD, size)
+    unit, fp = unit[small], fp[small]
+    root, at, left, right = np.arange(len(fp)), np.arange(len(fp)), [], []
+    for step in range(1, CROWD):
         at = at[at + step < len(fp)]
         at = at[unit[at] == unit[at + step]]
         near = at[np.bitwise_count(fp[at] ^ fp[at + step]) <= max_bits]
-        waiting.append((near, near + step))
-        if step % 256 == 0 or not len(at):
-            root = _merge(root, *(np.concatenate(ends) for ends in zip(*waiting)))
-            waiting = []
+        left.append(near)
+        right.append(near + step)
+    root = _merge(root, np.concatenate(left), np.concatenate(right))
     moved = np.flatnonzero(root != np.arange(len(fp)))
-    return pd.DataFrame({"a": fp[moved], "b": fp[root[moved]]})
+    return pd.concat([pd.DataFrame({"a": fp[moved], "b": fp[root[moved]]}), *crowds])
+
+
+def _crowd_links(fp: np.ndarray, max_bits: int) -> pd.DataFrame:
+    """Spanning links of one large unit. Each fingerprint is compared only with those that nothing has reached yet, so
+    a crowd of near copies takes far fewer steps than it has pairs."""
+    found, by = [], []
+    while len(fp):
+        waiting, fp = [fp[0]], fp[1:]
+        while waiting and len(fp):
+            one = waiting.pop()
+            near = np.bitwise_count(fp ^ one) <= max_bits
+            if near.any():
+                found.append(fp[near])
+                by.append(np.full(len(found[-1]), one))
+                waiting.extend(found[-1])
+                fp = fp[~near]
+    return pd.DataFrame({"a": np.concatenate(found), "b": np.concatenate(by)} if found else {"a": [], "b": []}, dtype=np.int64)
 
 
 def _merge(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -154,7 +178,7 @@ def plan_masks(distinct: DataFrame, max_bits: int) -> list[int]:
 
 
 def partition_costs(bits: list[int], agree: np.ndarray, pairs: float, total: int, max_bits: int) -> dict[int, float]:
-    """Expected bucket rows and candidate pairs of one partition for every threshold; -1 leaves the partition out.
+    """Expected work of one partition for every threshold, in bucket rows; -1 leaves the partition out.
 
     The constant beside ``total`` is the price of planning one more mask, which matters for small tables only."""
     ways, costs = np.zeros(max_bits + 1), {-1: 0.0}
@@ -162,7 +186,7 @@ def partition_costs(bits: list[int], agree: np.ndarray, pairs: float, total: int
     for bit in bits:  # sums of products of the odds that a pair differs, by number of differing bits
         ways[1:] += ways[:-1] * (1 - agree[bit]) / agree[bit]
     for t in range(min(max_bits, len(bits) - 1) + 1):
-        costs[t] = (total + 1000) * comb(len(bits), t) + pairs * ways[:t + 1].sum()
+        costs[t] = (total + 1000) * comb(len(bits), t) + pairs * ways[:t + 1].sum() / PAIRS_PER_ROW
     return costs
 
 

@@ -36,7 +36,8 @@ def test_fingerprint_follows_the_definition(text):
 def test_links_are_complete_and_exact(spark):
     rng = random.Random(5)
     centres = [rng.getrandbits(64) for _ in range(12)]
-    values = list({c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 6))) for c in centres for _ in range(12)})
+    values = list({c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 6))) for c in centres for _ in range(12)}
+                  | {centres[0] ^ 1 << a ^ 1 << b for a in range(12) for b in range(12)})
     signed = [int(np.uint64(v).astype(np.int64)) for v in values]
     frame = spark.createDataFrame([(v,) for v in signed], "fp long")
     for bucket_rows in (2048, 3):
@@ -56,8 +57,8 @@ def test_odd_rows(spark):
 
 def test_thresholds_are_the_cheapest_that_suffice():
     costs = [{-1: 0, 0: 5, 1: 50}, {-1: 0, 0: 1, 1: 2}, {-1: 0, 0: 40, 1: 400}]
-    assert simhash.allocate(costs, 1) == (92.0 - 40 + 0 + 0, (1, 1, -1)) or simhash.allocate(costs, 1)[1] == (0, 1, 0)
-    assert simhash.allocate(costs, 1)[0] == min(5 + 2 + 40, 50 + 2)
+    assert simhash.allocate(costs, 0) == (7, (0, 1, -1))
+    assert simhash.allocate(costs, 1) == (47, (0, 1, 0))
 
 
 def test_query_matches_brute_force(spark, data_root):
