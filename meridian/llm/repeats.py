@@ -4,11 +4,14 @@ Every start of a ``length``-byte string gets an anchor: the position among its f
 bytes have the smallest hash. Equal strings have their anchor at the same place, so neighbouring starts with one anchor
 form a span that is compared as a whole. All starts of a span share a core, the bytes from the anchor on that each of
 their strings holds. Spans whose core occurs once hold no repeat. Spans that occur again with all their bytes are
-repeated throughout. Where only cores agree, the strings are compared one by one.
+repeated throughout. Where only cores agree, the span's bytes are set aside and compared again with a smaller reach, so
+with shorter spans and longer cores, and at last string by string.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 from meridian.llm.tables import stored, text_runs
 
 BASE = 0x9E3779B97F4A7C15
-SPAN_SCHEMA = "text_key long, at int, starts int, core long, whole long"
+SPAN_SCHEMA = "text_key long, region int, at int, starts int, core long, whole long"
+REGION_SCHEMA = "text_key long, region int, text binary"
 
 
 class RollingHash:
@@ -73,30 +77,26 @@ def spans(texts: list[bytes], length: int, reach: int) -> tuple[np.ndarray, ...]
     return owner[first], begin - offsets[owner[first]], end - begin + 1, hashes.of(anchor, anchor + length - reach + 1), whole
 
 
-def without_repeats(docs: DataFrame, length: int = 400, reach: int = 256) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, reaches: tuple[int, ...] = (256, 16, 1)) -> DataFrame:
     """``docs`` with ``kept`` (binary: the bytes that stay), ``n_removed`` and ``n_spans`` (runs of removed bytes).
 
     A byte of the UTF-8 text goes when a ``length``-byte string over it also starts anywhere else, in the same document
     or another; strings are judged on the texts as given and do not cross documents. So no copy of a repeated passage
     stays. All other columns are kept, a null text counts as empty, and repeated rows are repeats of each other.
+    ``reaches`` only decides how the work is divided; they fall to 1 and stay below ``length``.
     """
     docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("text_key_", F.xxhash64("text"))
-    keyed = docs.select(F.col("text_key_").alias("text_key"), "text")
-
-    def find(frames):
-        for frame in frames:
-            for run in text_runs(frame, 1 << 21):
-                owner, *found = spans([text.encode() for text in run["text"]], length, reach)
-                yield pd.DataFrame(dict(zip(("at", "starts", "core", "whole"), found))).assign(
-                    text_key=run["text_key"].to_numpy()[owner])[["text_key", "at", "starts", "core", "whole"]]
-
-    found = stored(keyed.mapInPandas(find, SPAN_SCHEMA), "spans")
-    wholes = found.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.max(F.struct("text_key", "at", "starts")).alias("one"))
-    cores = wholes.groupBy("core").agg(F.count("*").alias("forms"), F.sum("copies").alias("total")).where("total > 1")
-    shared = stored(wholes.join(cores, "core").select("core", "whole", "copies", "forms", "one.*"), "shared-spans")
-    again = found.join(shared.where("copies > 1").select("core", "whole"), ["core", "whole"]).select("text_key", "at", "starts")
-    single = _single_strings(keyed, shared.where("forms > 1"), length)
-    marks = again.union(single).distinct().groupBy("text_key").agg(
+    regions = docs.select(F.col("text_key_").alias("text_key"), F.lit(0).alias("region"), F.encode("text", "UTF-8").alias("text"))
+    repeated = []
+    for reach in reaches:
+        found = stored(_find_spans(regions, length, reach), "spans")
+        wholes = found.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.max(F.struct("text_key", "region", "at", "starts")).alias("one"))
+        cores = wholes.groupBy("core").agg(F.count("*").alias("forms"), F.sum("copies").alias("total")).where("total > 1")
+        shared = stored(wholes.join(cores, "core").select("core", "whole", "copies", "forms", "one.*"), "shared-spans")
+        repeated.append(found.join(shared.where("copies > 1").select("core", "whole"), ["core", "whole"]).select("text_key", "at", "starts"))
+        if reach > 1:
+            regions = stored(_set_aside(regions, shared.where("forms > 1"), length), "regions")
+    marks = reduce(DataFrame.union, repeated).distinct().groupBy("text_key").agg(
         F.collect_list("at").alias("ats_"), F.collect_list("starts").alias("starts_"))
     marked = docs.join(marks.withColumnRenamed("text_key", "text_key_"), "text_key_", "left").drop("text_key_")
 
@@ -119,19 +119,29 @@ def _cut(text: str, ats: np.ndarray | None, starts: np.ndarray | None, length: i
     return data[~gone].tobytes(), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
 
-def _single_strings(keyed: DataFrame, contested: DataFrame, length: int) -> DataFrame:
-    """(text_key, at, starts) of the strings that occur again, among spans that share a core but not all bytes."""
-    wanted = contested.groupBy("text_key").agg(F.collect_list(F.struct("at", "starts")).alias("spans"))
-    texts = keyed.join(wanted, "text_key").dropDuplicates(["text_key"])
+def _find_spans(regions: DataFrame, length: int, reach: int) -> DataFrame:
+    """The spans of every region (text_key, region: its place in the text, text: its bytes)."""
+    def find(frames):
+        for frame in frames:
+            for run in text_runs(frame, 1 << 21):
+                owner, at, *found = spans(run["text"].tolist(), length, reach)
+                region = run["region"].to_numpy()[owner]
+                yield pd.DataFrame({"text_key": run["text_key"].to_numpy()[owner], "region": region, "at": at + region}
+                                   | dict(zip(("starts", "core", "whole"), found)))
+
+    return regions.mapInPandas(find, SPAN_SCHEMA)
 
-    def strings(frames):
+
+def _set_aside(regions: DataFrame, contested: DataFrame, length: int) -> DataFrame:
+    """The bytes of one span of each form, where several forms share a core."""
+    wanted = contested.groupBy("text_key", "region").agg(F.collect_list("at").alias("ats"), F.collect_list("starts").alias("starts"))
+    holders = regions.join(wanted, ["text_key", "region"]).dropDuplicates(["text_key", "region"])
+
+    def cut(frames):
         for frame in frames:
             for run in text_runs(frame, 1 << 21):
-                for key, text, spans_ in zip(run["text_key"], run["text"], run["spans"]):
-                    hashes = RollingHash(np.frombuffer(text.encode(), np.uint8))
-                    at = np.concatenate([np.arange(s["at"], s["at"] + s["starts"]) for s in spans_])
-                    yield pd.DataFrame({"text_key": key, "at": at, "string": hashes.of(at, at + length)})
-
-    listed = stored(texts.mapInPandas(strings, "text_key long, at int, string long"), "strings")
-    repeated = listed.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
-    return listed.join(repeated, "string").select("text_key", "at", F.lit(1).alias("starts"))
+                yield pd.DataFrame([(row.text_key, at, row.text[at - row.region:at - row.region + starts + length - 1])
+                                    for row in run.itertuples() for at, starts in zip(row.ats, row.starts)],
+                                   columns=["text_key", "region", "text"])
+
+    return holders.mapInPandas(cut, REGION_SCHEMA)

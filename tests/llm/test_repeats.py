@@ -29,7 +29,7 @@ def test_matches_brute_force(spark):
     texts += [texts[4]] * 3 + [texts[10][:90] + "!" + texts[10][90:]] + [texts[10][i:i + 47] for i in (0, 3, 100)]
     texts += [passage[:i] + text(8) + passage[i:] for i in range(0, 120, 7)]
     docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, at string")
-    for length, reach in ((48, 32), (41, 17)):
-        found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in repeats.without_repeats(docs, length, reach).collect()}
+    for length, reaches in ((48, (32, 8, 1)), (41, (17, 1))):
+        found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in repeats.without_repeats(docs, length, reaches).collect()}
         assert [found[i] for i in range(len(texts))] == slow(texts, length)
     assert repeats.without_repeats(docs.limit(0)).count() == 0
