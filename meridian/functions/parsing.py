@@ -49,7 +49,7 @@ def nan_text_to_null(col: Column) -> Column:
 
 
 # A local date-time ``yyyy-MM-dd HH:mm:ss`` with an optional fraction of 1 to 9 digits.
-LOCAL_DATE_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?$"
+LOCAL_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?\z"
 
 
 def strict_timestamp_ntz(text: Column) -> Column:

@@ -24,9 +24,9 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def clean_corpus(corpus: DataFrame, blank_col: str = "subject") -> DataFrame:
     """Rows with subject, message and label present and a ``blank_col`` that is not white space only.
 
-    An empty ``blank_col`` stays; one made only of white-space characters is dropped.
+    An empty ``blank_col`` stays; one made only of Unicode white space is dropped.
     """
-    blank = F.col(blank_col).rlike(f"^{WHITE_SPACE}+$")
+    blank = F.col(blank_col).rlike(r"(?U)^[\s\x1c-\x1f]+\z")
     return (corpus.where(F.col("subject").isNotNull() & F.col("message").isNotNull()
                          & F.col("spam_ham").isNotNull() & ~blank)
             .select("message_id", "subject", "message", "spam_ham"))
@@ -55,6 +55,15 @@ def spam_label(cls):
     return F.when(cls == F.lit("spam"), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
+def envelope_entries(envelope):
+    """The entries of a line that is exactly one JSON object; null for any other line.
+
+    The line is read as the only element of an array, because parsing stops silently after the first object otherwise.
+    """
+    objects = F.from_json(F.concat(F.lit("["), envelope, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(objects) == 1, F.get(objects, 0))
+
+
 def decode_envelopes(lines: DataFrame) -> DataFrame:
     """One row per entry of each line's JSON envelope, before dropping incomplete emails.
 
@@ -62,7 +71,7 @@ def decode_envelopes(lines: DataFrame) -> DataFrame:
     null for lines without entries), ``subject``, ``message`` (lower-cased) and ``class`` taken as the first, second
     and third values of the entry in document order whatever their keys, and ``label``.
     """
-    parsed = lines.withColumn("_map", F.from_json("envelope", "map<string,string>"))
+    parsed = lines.withColumn("_map", envelope_entries(F.col("envelope")))
     entries = parsed.select(
         *lines.columns, F.col("_map").isNotNull().alias("valid_json"),
         F.size(F.coalesce(F.col("_map"), F.create_map().cast("map<string,string>"))).cast("bigint").alias("n_entries"),

@@ -76,8 +76,9 @@ def bernoulli_model(present: DataFrame, counts: DataFrame, feature_ids: DataFram
     """(class, feature, n_present, log_p, log_not_p, class_count, log_prior); p = (N + alpha)/(n_c + 2 alpha)."""
     grid = _grid(counts, feature_ids).join(present, ["class", feature], "left").fillna(0, ["n_present"])
     p = (F.col("n_present") + alpha) / (F.col("class_count") + 2 * alpha)
+    not_p = (F.col("class_count") - F.col("n_present") + alpha) / (F.col("class_count") + 2 * alpha)
     return grid.select(
-        "class", feature, F.col("n_present").cast("bigint"), F.log(p).alias("log_p"), F.log(1 - p).alias("log_not_p"),
+        "class", feature, F.col("n_present").cast("bigint"), F.log(p).alias("log_p"), F.log(not_p).alias("log_not_p"),
         "class_count", "log_prior")
 
 
@@ -118,10 +119,11 @@ def bernoulli_scores(model: DataFrame, docs: DataFrame, features: DataFrame, key
 
 
 def _with_priors(model: DataFrame, docs: DataFrame, sums: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds the class log priors (two numbers, read from the model) and picks the class."""
+    """Adds the class log priors (two numbers, read from the model) and picks the class.
+
+    A class that training never saw has a score of minus infinity."""
     priors = {r["class"]: r["log_prior"] for r in model.select("class", "log_prior").distinct().collect()}
-    ham = F.lit(priors.get("ham")).cast("double")
-    spam = F.lit(priors.get("spam")).cast("double")
+    ham, spam = (F.lit(float("-inf") if priors.get(c) is None else priors[c]) for c in ("ham", "spam"))
     scored = docs.join(sums, keys, "left").select(
         *docs.columns,
         (ham + F.coalesce(F.col("_h"), F.lit(0.0))).alias("score_ham"),

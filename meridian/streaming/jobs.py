@@ -27,7 +27,7 @@ def _emails(lines: DataFrame, feed: str) -> DataFrame:
 
 
 def _quarantine(lines: DataFrame, out: str, batch_id: int) -> None:
-    bad = lines.where(F.from_json("envelope", "map<string,string>").isNull()).select("line_id", "feed", "envelope")
+    bad = lines.where(M.envelope_entries(F.col("envelope")).isNull()).select("line_id", "feed", "envelope")
     bad.write.parquet(attempt_folder(f"{out}/quarantine", batch_id))
 
 

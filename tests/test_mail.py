@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.text import ENGLISH_STOP_WORDS, remove_stop_words, whitespace_tokens
 from meridian.operators import mail as M
+from meridian.operators import naive_bayes
 from meridian.operators import text_features as TF
 from meridian.plans import mail as P
 from meridian.plans import mail_sql as S
@@ -224,3 +225,26 @@ def test_svm_job_writes_its_outputs(spark, data_root, scratch):
     assert sum(r.n for r in confusion) == pred.count()
     report = {r.row_name for r in spark.read.parquet(f"{scratch}/out/report").collect()}
     assert {"macro avg", "weighted avg", "accuracy"} <= report
+
+
+def test_only_a_single_json_object_is_an_envelope(spark):
+    # Lines made up for the test.
+    good = ['{"0": {"a": "x"}}', "{}", ' {"0": {}} ']
+    bad = ['{"0": {}} x', '{"0": {}}{"1": {}}', "{'0': {}}", '{"0": {}}, {"1": {}}', "", "[]", "null", '{"0"', None]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "envelope string")
+    found = [r[0] for r in lines.select(M.envelope_entries(F.col("envelope")).isNotNull()).collect()]
+    assert found == [True] * len(good) + [False] * len(bad)
+
+
+def test_unicode_white_space_is_a_blank_subject(spark):
+    rows = [(i, s, "m", "ham") for i, s in enumerate(["", "a", "   \n", "　", "\n"])]
+    corpus = spark.createDataFrame(rows, "message_id long, subject string, message string, spam_ham string")
+    assert sorted(r.message_id for r in M.clean_corpus(corpus).collect()) == [0, 1]
+
+
+def test_a_class_without_training_emails_never_wins(spark):
+    model = spark.createDataFrame([("spam", 1, -2.0, 0.0)], "class string, feature int, log_theta double, log_prior double")
+    docs = spark.createDataFrame([(1,)], "doc long")
+    words = spark.createDataFrame([(1, 1, 3.0)], "doc long, feature int, x double")
+    scored = naive_bayes.multinomial_scores(model, docs, words, ["doc"], "feature").first()
+    assert scored.prediction == "spam" and scored.score_ham == float("-inf")
