@@ -1,22 +1,40 @@
-"""Command-line runner: ``python -m meridian QUERY DATA_DIR [--out PATH] [--show N] [--master URL]``.
+"""Command-line runner: ``python -m meridian QUERY DATA_DIR [--set NAME=VALUE ...] [--out PATH]``.
 
 Runs one named query over a folder of Parquet tables and writes the result as Parquet (or shows its first rows).
+``--set`` passes the query's own parameters, such as ``--set country=India`` or ``--set lat=40.5 lng=-74 d=0.5``.
 ``python -m meridian --list`` prints the query names.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from meridian.catalog import QUERIES
 from meridian.session import build_session
 
 
+def parameters(query, settings: list[str]) -> dict[str, str | float]:
+    """Keyword arguments of a query from NAME=VALUE texts; numbers are read as such. Unknown names are an error."""
+    known = list(inspect.signature(query).parameters)[2:]
+    found: dict[str, str | float] = {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in known:
+            raise ValueError(f"unknown parameter {name!r}; this query takes: {', '.join(known) or 'none'}")
+        try:
+            found[name] = int(value) if value.lstrip("-").isdigit() else float(value)
+        except ValueError:
+            found[name] = value
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="meridian", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("data_dir", nargs="?")
+    parser.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="parameters of the query")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; defaults to the submit settings")
@@ -27,8 +45,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.query not in QUERIES or not args.data_dir:
         parser.error("give a known query name and a data folder")
+    try:
+        chosen = parameters(QUERIES[args.query], args.set)
+    except ValueError as unknown:
+        parser.error(str(unknown))
     spark = build_session(f"meridian-{args.query}", master=args.master)
-    result = QUERIES[args.query](spark, args.data_dir)
+    result = QUERIES[args.query](spark, args.data_dir, **chosen)
     if args.out:
         result.write.parquet(args.out)
     else:

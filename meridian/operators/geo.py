@@ -3,20 +3,21 @@
 Places and points are keyed by the cell ``(floor(lat / w), floor(lng / w))``. Each point is joined with the
 places of its own and its eight neighbouring cells, which contain every place within ``w`` of it. A point whose
 best candidate is closer than ``w`` is therefore resolved exactly, ties included. Points left over are searched
-again with the cell width doubled, a few times; a last level then takes a width no smaller than any remaining
-point's distance to one fixed place, which bounds its distance to the nearest place, so every point is resolved
-exactly in at most a handful of levels and nothing is ever capped or dropped. Each distinct coordinate is searched once per level; a level's
-search is persisted because it yields both the resolved points and the points for the next level.
+again with the cell width doubled, twice. What then remains lies far from every place: such a point is compared with the
+bounding boxes of a coarse grid over the places, and only with the places of boxes that can hold its nearest one. No
+point is dropped and no candidate list is capped. Each distinct coordinate is searched once per level; a level's result
+is written, because it yields both the resolved points and the points for the next level.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meridian.operators.vectors import with_params
+from meridian.session import stored
 
 # A gazetteer of up to this many places is shipped to every task; a larger one is joined by shuffling on cells.
 MAX_BROADCAST_PLACES = 1_000_000
@@ -24,8 +25,11 @@ MAX_BROADCAST_PLACES = 1_000_000
 # Share of the cell width below which a best distance counts as resolved; absorbs rounding of the cell keys.
 RESOLVE_MARGIN = 1.0 - 1e-9
 
-# Levels that double the cell width before the last level, whose width covers every remaining point.
-DOUBLINGS = 4
+# Cell widths tried, each twice the one before, until points count as far from every place.
+CELL_LEVELS = 3
+
+# Rows and columns of the coarse grid whose boxes far points are compared with.
+BOX_GRID = 16
 
 
 def flat_distance(lat1, lng1, lat2, lng2):
@@ -69,9 +73,41 @@ def _best_candidates(points: DataFrame, places: DataFrame, width: float, n_place
     return best.select("lat", "lng", "b.state", "b.city", "b.distance")
 
 
-def _extent(df: DataFrame, lat: str, lng: str, *extra):
-    return df.agg(F.count(F.lit(1)).alias("n"), F.min(lat).alias("a0"), F.max(lat).alias("a1"),
-                  F.min(lng).alias("b0"), F.max(lng).alias("b1"), *extra).first()
+def _extent(*extra) -> list:
+    return [F.min("p_lat").alias("a0"), F.max("p_lat").alias("a1"), F.min("p_lng").alias("b0"),
+            F.max("p_lng").alias("b1"), *extra]
+
+
+def _nearest_in_boxes(points: DataFrame, places: DataFrame, extent) -> DataFrame:
+    """Per point, the best of all places, reading only those of boxes that are not farther than another box's far corner.
+
+    The boxes (at most ``BOX_GRID`` squared) are part of the plan. Rounding cannot drop a place: a box's bounds are computed
+    like the distances and round the same way.
+    """
+    def strip(value, low, high):
+        width = (high - low) / BOX_GRID or 1.0
+        return F.least(F.floor((value - F.lit(low)) / F.lit(width)), F.lit(BOX_GRID - 1))
+
+    box = strip(F.col("p_lat"), extent["a0"], extent["a1"]) * BOX_GRID + strip(F.col("p_lng"), extent["b0"], extent["b1"])
+    boxed = places.withColumn("box", box.cast("double"))
+    boxes = [[float(v) for v in row] for row in boxed.groupBy("box").agg(*_extent()).collect()]
+
+    def nearest_corner(b):
+        return flat_distance(F.greatest(b[1] - F.col("lat"), F.col("lat") - b[2], F.lit(0.0)),
+                             F.greatest(b[3] - F.col("lng"), F.col("lng") - b[4], F.lit(0.0)), F.lit(0.0), F.lit(0.0))
+
+    def farthest_corner(b):
+        return flat_distance(F.greatest(F.abs(b[1] - F.col("lat")), F.abs(b[2] - F.col("lat"))),
+                             F.greatest(F.abs(b[3] - F.col("lng")), F.abs(b[4] - F.col("lng"))), F.lit(0.0), F.lit(0.0))
+
+    near = with_params(points, {"boxes": boxes}, "boxes array<array<double>>").withColumn(
+        "reach", F.array_min(F.transform("boxes", farthest_corner)))
+    near = near.select("lat", "lng", F.explode(F.filter("boxes", lambda b: nearest_corner(b) <= F.col("reach"))).alias("b"))
+    boxed = F.broadcast(boxed) if extent["n"] <= MAX_BROADCAST_PLACES else boxed
+    distance = flat_distance(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))
+    best = near.select("lat", "lng", F.col("b")[0].alias("box")).join(boxed, "box").groupBy("lat", "lng").agg(
+        F.min(F.struct(distance.alias("distance"), "state", "city")).alias("b"))
+    return best.select("lat", "lng", "b.state", "b.city", "b.distance")
 
 
 def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
@@ -82,7 +118,7 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     """
     places = places.select("state", "city", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
     points = points.select("lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).distinct()
-    p = _extent(places, "p_lat", "p_lng", F.min(F.struct("state", "city", "p_lat", "p_lng")).alias("first"))
+    p = places.agg(*_extent(F.count(F.lit(1)).alias("n"), F.min(F.struct("state", "city")).alias("first"))).first()
     if not p["n"]:
         return points.limit(0).select("lat", "lng", F.lit(None).cast("string").alias("state"),
                                       F.lit(None).cast("string").alias("city"),
@@ -97,30 +133,13 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     points = points.where(~infinite)
     span_lat, span_lng = p["a1"] - p["a0"], p["b1"] - p["b0"]
     width = max(math.sqrt(max(span_lat, 1e-6) * max(span_lng, 1e-6) / p["n"]) * 1.5, 1e-6)
-    resolved_parts = []
-    remaining = points
-    level, last = 0, False
-    while True:
-        best = _best_candidates(remaining, places, width, p["n"]).persist(StorageLevel.MEMORY_AND_DISK)
-        if last:
-            resolved_parts.append(best)
-            break
-        done = F.col("distance") < width * RESOLVE_MARGIN
-        resolved_parts.append(best.where(done))
-        remaining = best.where(F.col("distance").isNull() | ~done).select("lat", "lng")
+    result, remaining = far, points
+    for _ in range(CELL_LEVELS):
+        best = stored(_best_candidates(remaining, places, width, p["n"]), "nearest-places")
+        done = F.coalesce(F.col("distance") < width * RESOLVE_MARGIN, F.lit(False))
+        result = result.unionByName(best.where(done))
+        remaining = best.where(~done).select("lat", "lng")
         if remaining.isEmpty():
-            break
-        level += 1
-        if level < DOUBLINGS:
-            width *= 2.0
-        else:
-            # Every remaining point is at most as far from its nearest place as from this one place, so a block
-            # of this width holds the nearest place of every remaining point: the last level resolves them all.
-            bound = remaining.agg(F.max(flat_distance(F.col("lat"), F.col("lng"), F.lit(first["p_lat"]),
-                                                      F.lit(first["p_lng"])))).first()[0]
-            width = max(width * 2.0, bound * (1 + 1e-9) + 1e-9)
-            last = True
-    result = far
-    for part in resolved_parts:
-        result = result.unionByName(part)
-    return result
+            return result
+        width *= 2.0
+    return result.unionByName(_nearest_in_boxes(remaining, places, p))

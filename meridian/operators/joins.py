@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meridian.session import stored
+
 # Largest number of rows a side may have to be shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -13,13 +14,8 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Marks ``df`` for a broadcast join when it has at most ``max_rows`` rows, else leaves it to a shuffle join.
 
-    The side is persisted and counted first, so the decision rests on its real size and the rows are computed
-    once. A side above the bound is released from the cache and returned unmarked, and Spark plans a shuffle join
-    (with skew handling under adaptive execution).
+    The side is written once and counted from the written table, so the decision rests on its real size, nothing is
+    computed twice and no cache is left behind. Above the bound Spark plans the join from the table's size in bytes.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    df.unpersist()
-    return df
+    df = stored(df, "join-sides")
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -9,10 +9,6 @@ from meridian.functions.parsing import WHITE_SPACE
 
 CORPUS_COLUMNS = ["message_id", "subject", "message", "spam_ham", "sent_date"]
 
-# Multiplier of the split's hash: the odd integer nearest 2^31 times the golden-ratio fraction.
-SPLIT_MULTIPLIER = 1327217885
-SPLIT_MODULUS = 2 ** 31
-
 
 def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per column with its number of nulls, from a single aggregation pass."""
@@ -35,14 +31,12 @@ def clean_corpus(corpus: DataFrame, blank_col: str = "subject") -> DataFrame:
 def split_part(key, seed: int = 2, test_size: float = 0.3):
     """'test' or 'train' from the key and the seed alone.
 
-    The key is spread over [0, 1) by a multiplicative (golden-ratio) hash, which is uniform and has low discrepancy
-    over consecutive keys; keys below ``test_size`` go to test. No other row and no partitioning affects a row's
-    part, and the rule is plain integer arithmetic, so any engine can reproduce it.
+    The first 32 bits of the MD5 digest of ``key:seed`` are read as a fraction of 1; fractions below ``test_size`` go
+    to test. No other row and no partitioning affects a row's part, whatever pattern the keys follow.
     """
-    modulus = F.lit(SPLIT_MODULUS).cast("bigint")
-    shifted = F.pmod(F.pmod(key, modulus) + F.lit(seed * 7919 % SPLIT_MODULUS), modulus)
-    mixed = F.pmod(shifted * F.lit(SPLIT_MULTIPLIER).cast("bigint"), modulus)
-    return F.when(mixed / F.lit(float(SPLIT_MODULUS)) < test_size, F.lit("test")).otherwise(F.lit("train"))
+    digest = F.md5(F.concat_ws(":", key.cast("string"), F.lit(str(seed))).cast("binary"))
+    fraction = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(2.0 ** 32)
+    return F.when(fraction < test_size, F.lit("test")).otherwise(F.lit("train"))
 
 
 def split_train_test(clean: DataFrame, key: str = "message_id", seed: int = 2, test_size: float = 0.3) -> DataFrame:

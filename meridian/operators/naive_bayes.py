@@ -57,12 +57,13 @@ def _grid(counts: DataFrame, feature_ids: DataFrame) -> DataFrame:
 
 
 def multinomial_model(sums: DataFrame, counts: DataFrame, feature_ids: DataFrame, feature: str,
-                      alpha: float = 1e-4) -> DataFrame:
+                      alpha: float = 1e-4, n_features: int | None = None) -> DataFrame:
     """(class, feature, feature_sum, log_theta, class_count, log_prior) for every class and feature.
 
-    theta = (S + alpha) / (sum of S over features + d * alpha), d the number of features; prior = share of documents.
+    theta = (S + alpha) / (sum of S over features + d * alpha), d the number of features (``n_features`` where the
+    model has room for more than ``feature_ids`` lists); prior = share of documents.
     """
-    d = feature_ids.count()
+    d = n_features or feature_ids.count()
     grid = _grid(counts, feature_ids).join(sums, ["class", feature], "left").fillna(0.0, ["feature_sum"])
     total = F.sum("feature_sum").over(_per_class())
     return grid.select(

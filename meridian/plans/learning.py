@@ -36,13 +36,13 @@ def _linear_rows(spark: SparkSession, states: dict, name: str) -> DataFrame:
 
 def sgd_classifier_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights (one row per hash bucket, the intercept with a null feature) of the hinge-loss classifier."""
-    states = L.train_classifiers(spark, _train_emails(spark, data_dir), L.load_classifiers(spark, "", "tfidf"))
+    states = L.train_classifiers(spark, _train_emails(spark, data_dir), L.new_classifiers("tfidf"))
     return _linear_rows(spark, states, "linear_classifier")
 
 
 def sgd_regressor_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the squared-loss regressor on the 0/1 spam label."""
-    states = L.train_classifiers(spark, _train_emails(spark, data_dir), L.load_classifiers(spark, "", "tfidf"))
+    states = L.train_classifiers(spark, _train_emails(spark, data_dir), L.new_classifiers("tfidf"))
     return _linear_rows(spark, states, "linear_regressor")
 
 

@@ -15,11 +15,13 @@ from meridian.operators import mail as M
 from meridian.operators import metrics as E
 from meridian.operators import naive_bayes as NB
 from meridian.operators import text_features as TF
-from meridian.session import new_run_dir
+from meridian.session import new_run_dir, stored
 from meridian.sources.tables import read_table, table_path
 from meridian.streaming import feed as FEED
 
 NUM_BUCKETS = 100
+# Words in the vocabulary of the count vectors.
+COUNTED_WORDS = 3
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +195,7 @@ def batch_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_tfidf(decoded_feed(spark, data_dir)).select("line_id", "row_no", "bucket", "weight")
 
 
-def line_count_vectors(emails: DataFrame, k: int = 3, min_df: int = 2) -> DataFrame:
+def line_count_vectors(emails: DataFrame, k: int = COUNTED_WORDS, min_df: int = 2) -> DataFrame:
     """(line_id, row_no, term, term_index, count) over each line's own top-``k`` vocabulary."""
     tokens = tokens_of(emails.select("line_id", "row_no", "message"))
     counts = TF.term_counts(tokens, ["line_id", "row_no"], "words")
@@ -208,8 +210,9 @@ def count_vector_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training emails, decoded once and written: every step of a model reads them again."""
     emails = decoded_feed(spark, data_dir).where(F.col("feed") == "train")
-    return emails.withColumn("class", NB.class_name(F.col("label"))).drop("subject")
+    return stored(emails.withColumn("class", NB.class_name(F.col("label"))).drop("subject"), "train-emails")
 
 
 def _bucket_ids(spark: SparkSession) -> DataFrame:
@@ -235,22 +238,26 @@ def bernoulli_nb_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
                               "bucket", alpha=1e-5)
 
 
-def frozen_vocabulary(train_emails: DataFrame, k: int = 3) -> DataFrame:
-    """(term, term_index) of the first training line (by line_id) whose count vocabulary is not empty."""
+def frozen_vocabulary(train_emails: DataFrame, k: int = COUNTED_WORDS) -> DataFrame:
+    """(line_id, term, term_index) of the first training line (by line_id) whose count vocabulary is not empty."""
     vocab = TF.top_terms(TF.term_counts(tokens_of(train_emails.select("line_id", "row_no", "message")),
                                         ["line_id", "row_no"], "words"), ["line_id"], ["row_no"], k=k)
     first = vocab.agg(F.min("line_id").alias("line_id"))
-    return vocab.join(first, "line_id", "inner").select("term", "term_index")
+    return vocab.join(first, "line_id", "inner").select("line_id", "term", "term_index")
 
 
 def multinomial_nb_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multinomial naive Bayes over the training feed with three-word count vectors, vocabulary frozen early."""
+    """Multinomial naive Bayes over the training feed with three-word count vectors.
+
+    The vocabulary is that of the first line that yields one; emails of earlier lines count as documents without words.
+    """
     emails = _train_emails(spark, data_dir)
-    vocab = F.broadcast(frozen_vocabulary(emails))
+    frozen = stored(frozen_vocabulary(emails), "frozen-vocabulary")
+    vocab = F.broadcast(frozen.withColumnRenamed("line_id", "first_line"))
     counts = TF.term_counts(tokens_of(emails.select("line_id", "row_no", "message")), ["line_id", "row_no"], "words")
-    x = (counts.join(vocab, "term", "inner").join(emails.select("line_id", "row_no", "class"), ["line_id", "row_no"])
+    x = (counts.join(vocab, "term", "inner").where("line_id >= first_line").join(emails.select("line_id", "row_no", "class"), ["line_id", "row_no"])
          .select("class", "term_index", F.col("count").alias("x")))
     model = NB.multinomial_model(NB.multinomial_sums(x, "term_index"), NB.class_counts(emails),
-                                 frozen_vocabulary(emails).select("term_index"), "term_index", alpha=1e-4)
+                                 frozen.select("term_index"), "term_index", alpha=1e-4, n_features=COUNTED_WORDS)
     return model.join(vocab, "term_index", "inner").select("class", "term_index", "term", "feature_sum", "log_theta",
                                                            "class_count", "log_prior")

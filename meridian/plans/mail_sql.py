@@ -15,8 +15,7 @@ clean AS (
   WHERE subject IS NOT NULL AND message IS NOT NULL AND spam_ham IS NOT NULL
     AND NOT regexp_full_match(subject, '{_WS}+')),
 parts AS (
-  SELECT *, CASE WHEN (((((message_id % 2147483648) + 2147483648) % 2147483648 + 15838) % 2147483648)
-                       * 1327217885 % 2147483648) / 2147483648.0 < 0.3
+  SELECT *, CASE WHEN CAST('0x' || substr(md5(concat_ws(':', message_id, 2)), 1, 8) AS BIGINT) / 4294967296.0 < 0.3
                  THEN 'test' ELSE 'train' END AS part
   FROM clean)
 """
@@ -111,20 +110,20 @@ FROM counts c JOIN vocab v ON c.line_id = v.line_id AND c.term = v.term"""
 MULTINOMIAL_NB_COUNT_VECTORS = f"""WITH {_FEED}, {_COUNT_VECTORS},
 train AS (SELECT line_id, row_no, CASE WHEN label = 1.0 THEN 'spam' ELSE 'ham' END AS class FROM kept
           WHERE feed = 'train'),
-train_vocab AS (SELECT term, term_index FROM vocab
+train_vocab AS (SELECT line_id, term, term_index FROM vocab
                 WHERE line_id = (SELECT min(v.line_id) FROM vocab v JOIN train t ON v.line_id = t.line_id)),
 classes AS (SELECT * FROM (VALUES ('ham'), ('spam')) AS c(class)),
 class_counts AS (SELECT c.class, count(t.row_no) AS class_count FROM classes c LEFT JOIN train t
                  ON c.class = t.class GROUP BY c.class),
 x AS (SELECT t.class, v.term_index, CAST(c.c AS DOUBLE) AS x
       FROM train t JOIN counts c ON t.line_id = c.line_id AND t.row_no = c.row_no
-      JOIN train_vocab v ON c.term = v.term),
+      JOIN train_vocab v ON c.term = v.term AND t.line_id >= v.line_id),
 grid AS (SELECT cc.class, v.term_index, v.term, cc.class_count FROM class_counts cc, train_vocab v),
 sums AS (SELECT g.class, g.term_index, g.term, g.class_count, coalesce(sum(x.x), 0.0) AS feature_sum
          FROM grid g LEFT JOIN x ON g.class = x.class AND g.term_index = x.term_index GROUP BY ALL)
 SELECT class, term_index, term, feature_sum,
        ln((feature_sum + 1e-4) / (sum(feature_sum) OVER (PARTITION BY class)
-                                  + (SELECT count(*) FROM train_vocab) * 1e-4)) AS log_theta,
+                                  + 3 * 1e-4)) AS log_theta,
        class_count,
        CASE WHEN class_count > 0 THEN ln(class_count / (SELECT sum(class_count) FROM class_counts)) END AS log_prior
 FROM sums"""

@@ -33,8 +33,9 @@ def _quarantine(lines: DataFrame, out: str, batch_id: int) -> None:
 
 def run_classifier_training(spark: SparkSession, source: str, root: str, features: str = "tfidf",
                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                            batch_lines: int = L.DEFAULT_BATCH_LINES):
-    """Trains the four classifiers on the training lines of the feed; models live in ``root/models``."""
+                            groups: int = L.TRAINING_GROUPS):
+    """Trains the four classifiers on the training lines of the feed; models live in ``root/models``, those of each kind
+    of features (``tfidf`` or ``cv``) apart, with their own progress through the feed."""
     models = f"{root}/models"
 
     def handle(lines: DataFrame, batch_id: int) -> None:
@@ -43,16 +44,16 @@ def run_classifier_training(spark: SparkSession, source: str, root: str, feature
         if emails.isEmpty():
             return
         states = L.load_classifiers(spark, models, features, below=batch_id)
-        states = L.train_classifiers(spark, emails, states, features, batch_lines=batch_lines)
+        states = L.train_classifiers(spark, emails, states, features, groups=groups)
         L.save_classifiers(spark, models, batch_id, states)
 
-    return run_feed(spark, source, f"{root}/_checkpoint_train", handle, max_files_per_trigger, available_now)
+    return run_feed(spark, source, f"{root}/_checkpoint_train_{features}", handle, max_files_per_trigger, available_now)
 
 
 def run_classifier_scoring(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
-                           available_now: bool = True):
+                           available_now: bool = True, features: str = "tfidf"):
     """Scores the stored classifiers on every test line; metrics per batch in ``root/metrics``."""
-    states = L.load_classifiers(spark, f"{root}/models", "tfidf")
+    states = L.load_classifiers(spark, f"{root}/models", features)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         emails = _emails(lines, "test")

@@ -1,8 +1,9 @@
 """Per-batch learning on the email feed, shared by the streaming jobs and their batch replays.
 
-A training batch is ``line_id div batch_lines``: consecutive feed lines grouped by their ids. Because the grouping
-depends only on the data, a stream that receives the feed in any micro-batches and a batch replay of the same feed
-apply the same updates in the same order.
+The naive Bayes states are sums, so they end up the same however the feed is cut into micro-batches. The linear models
+take their gradient steps on ``TRAINING_GROUPS`` equal ranges of line ids within each micro-batch, in order: the number of
+steps does not grow with a micro-batch, and another cut of the feed gives other, similar weights. Clustering steps take
+``batch_lines`` consecutive line ids each.
 
 Models kept per batch, each resumed from its stored state:
 
@@ -23,13 +24,15 @@ from meridian.operators import metrics as E
 from meridian.operators import naive_bayes as NB
 from meridian.operators import text_features as TF
 from meridian.operators.vectors import dense_features
-from meridian.plans.mail import line_count_vectors, line_tfidf, tokens_of
+from meridian.plans.mail import COUNTED_WORDS, line_count_vectors, line_tfidf, tokens_of
 from meridian.streaming import store
 
 CLASSIFIERS = ("multinomial_nb", "bernoulli_nb", "linear_classifier", "linear_regressor")
 NUM_BUCKETS = 100
 KMEANS_BUCKETS = 5
-# Feed lines per training batch: about 1,000 emails at the feed's usual 20 emails per line.
+# Ranges of line ids that the linear models step through within one micro-batch.
+TRAINING_GROUPS = 4
+# Feed lines per clustering batch: about 1,000 emails at the feed's usual 20 emails per line.
 DEFAULT_BATCH_LINES = 50
 
 
@@ -52,7 +55,8 @@ def featurize(emails: DataFrame, features: str, vocab: list[str] | None) -> tupl
         w = line_tfidf(emails, NUM_BUCKETS).select("line_id", "row_no", F.col("bucket").alias("feature"),
                                                    F.col("weight").alias("x"))
         return w, NUM_BUCKETS, None
-    if vocab is None:
+    first = None
+    if not vocab:
         cv = line_count_vectors(emails)
         first = cv.agg(F.min("line_id")).first()[0]
         if first is not None:
@@ -60,28 +64,29 @@ def featurize(emails: DataFrame, features: str, vocab: list[str] | None) -> tupl
                      .distinct().orderBy("term_index").collect()]
     if not vocab:
         empty = emails.sparkSession.createDataFrame([], "line_id bigint, row_no bigint, feature int, x double")
-        return empty, 3, vocab
+        return empty, COUNTED_WORDS, vocab
     terms = emails.sparkSession.createDataFrame([(t, i) for i, t in enumerate(vocab)], "term string, feature int")
     counts = TF.term_counts(tokens_of(emails.select("line_id", "row_no", "message")), ["line_id", "row_no"], "words")
+    if first is not None:
+        counts = counts.where(F.col("line_id") >= first)
     x = counts.join(F.broadcast(terms), "term", "inner").select("line_id", "row_no", "feature",
                                                                 F.col("count").alias("x"))
-    return x, len(vocab), vocab
+    return x, COUNTED_WORDS, vocab
 
 
 def train_classifiers(spark: SparkSession, emails: DataFrame, states: dict, features: str = "tfidf",
-                      batch_lines: int = DEFAULT_BATCH_LINES, epochs: int = 5) -> dict:
+                      groups: int = TRAINING_GROUPS, epochs: int = 3) -> dict:
     """Updates the four classifier states with training emails (line_id, row_no, message, label)."""
-    emails = emails.withColumn("class", NB.class_name(F.col("label"))).withColumn("batch", batch_key(batch_lines))
+    emails = emails.withColumn("class", NB.class_name(F.col("label")))
     emails = emails.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         vocab = states["multinomial_nb"].get("vocab")
         x, size, vocab = featurize(emails, features, vocab)
-        x = x.join(emails.select("line_id", "row_no", "class", "label", "batch"), ["line_id", "row_no"])
+        x = x.join(emails.select("line_id", "row_no", "class"), ["line_id", "row_no"])
         x = x.persist(StorageLevel.MEMORY_AND_DISK)
-        per_class = {r["class"]: (r["n"], r["spam"], r["lines"]) for r in emails.groupBy("class").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("spam"),
-            F.countDistinct("line_id").alias("lines")).collect()}
-        n_lines = emails.select("line_id").distinct().count()
+        per_class = {r["class"]: (r["n"], r["spam"]) for r in emails.groupBy("class").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("spam")).collect()}
+        n_lines, low, high = emails.agg(F.countDistinct("line_id"), F.min("line_id"), F.max("line_id")).first()
         n_emails = sum(v[0] for v in per_class.values())
         n_spam = sum(v[1] for v in per_class.values())
         sums = {(r["class"], r["feature"]): (r["s"], r["p"]) for r in x.groupBy("class", "feature").agg(
@@ -92,24 +97,22 @@ def train_classifiers(spark: SparkSession, emails: DataFrame, states: dict, feat
             st["batches_trained"] += n_lines
             st["emails_trained"] += n_emails
             st["spam_trained"] += n_spam
-            st["class_count"] = [st["class_count"][i] + per_class.get(c, (0, 0, 0))[0]
+            st["class_count"] = [st["class_count"][i] + per_class.get(c, (0, 0))[0]
                                  for i, c in enumerate(NB.CLASSES)]
         for name, idx in (("multinomial_nb", 0), ("bernoulli_nb", 1)):
             st = states[name]
             old = st["sums"] or [[0.0] * size for _ in NB.CLASSES]
             st["sums"] = [[old[ci][f] + float(sums.get((c, f), (0.0, 0))[idx]) for f in range(size)]
                           for ci, c in enumerate(NB.CLASSES)]
-        dense = dense_features(emails.select("line_id", "row_no", "label", "batch"), x, ["line_id", "row_no"],
+        group = F.floor((F.col("line_id") - F.lit(low)) * groups / F.lit((high or 0) - (low or 0) + 1)).alias("group")
+        dense = dense_features(emails.select("line_id", "row_no", "label", group), x, ["line_id", "row_no"],
                                "feature", "x", size).persist(StorageLevel.MEMORY_AND_DISK)
-        batches = [r["batch"] for r in dense.select("batch").distinct().orderBy("batch").collect()]
         linear = {name: LIN.LinearState(kind, size, alpha, states[name]["weights"] or [], states[name]["intercept"],
                                         states[name]["steps"])
                   for name, kind, alpha in (("linear_classifier", LIN.HINGE, 1e-4),
                                             ("linear_regressor", LIN.SQUARED, 1e-5))}
-        stats = LIN.batch_stats(dense, ["batch"])
-        for b in batches:
-            LIN.train_batch(list(linear.values()), dense.where(F.col("batch") == b), epochs=epochs,
-                            stats=stats[(b,)])
+        for (number,), stats in sorted(LIN.batch_stats(dense, ["group"]).items()):
+            LIN.train_batch(list(linear.values()), dense.where(F.col("group") == number), epochs=epochs, stats=stats)
         for name, lin in linear.items():
             states[name].update(weights=lin.weights, intercept=lin.intercept, steps=lin.steps)
         dense.unpersist()
@@ -119,14 +122,19 @@ def train_classifiers(spark: SparkSession, emails: DataFrame, states: dict, feat
         emails.unpersist()
 
 
+def new_classifiers(features: str) -> dict:
+    return {name: _new_classifier_state(name, features) for name in CLASSIFIERS}
+
+
 def load_classifiers(spark: SparkSession, root: str, features: str, below: int | None = None) -> dict:
-    return {name: (store.load(spark, root, name, below) or _new_classifier_state(name, features))
-            for name in CLASSIFIERS}
+    """The newest stored states of one kind of features; new states where none are stored."""
+    return {name: store.load(spark, f"{root}/{features}", name, below) or new
+            for name, new in new_classifiers(features).items()}
 
 
 def save_classifiers(spark: SparkSession, root: str, version: int, states: dict) -> None:
     for name, st in states.items():
-        store.save(spark, root, name, version, st)
+        store.save(spark, f"{root}/{st['features']}", name, version, st)
 
 
 def classifier_summary(spark: SparkSession, states: dict) -> DataFrame:

@@ -1,8 +1,11 @@
 import json
+import math
+import random
 
 import pytest
 
 from meridian.operators import accidents as A
+from meridian.operators import geo
 from meridian.operators import places as PL
 from meridian.plans import accidents as P
 from meridian.plans import accidents_sql as S
@@ -125,3 +128,14 @@ def test_extreme_coordinates_get_a_place(spark):
     got = {r.ID: (r.state, r.city) for r in PL.locate(acc, places).collect()}
     # Squares of 1e300 overflow, so every distance of point 4 is infinite and the smallest names win.
     assert got == {"1": ("S2", "b"), "2": ("S1", "a"), "3": ("S2", "b"), "4": ("S1", "a")}
+
+
+def test_far_points_are_compared_with_few_places(spark):
+    rng = random.Random(5)
+    places = [(f"S{i % 9}", f"c{i}", rng.uniform(30, 40), rng.uniform(-100, -90)) for i in range(1000)]
+    points = [(rng.uniform(60, 80), rng.uniform(-40, -20)) for _ in range(100)] + [(1e9, -1e9), (35.0, -95.0)]
+    gazetteer = spark.createDataFrame(places, "state string, city string, lat double, lng double")
+    frame = spark.createDataFrame(points, "lat double, lng double")
+    found = {(r.lat, r.lng): (r.distance, r.state, r.city) for r in geo.nearest_places(frame, gazetteer).collect()}
+    assert found == {(a, b): min((math.sqrt((a - p[2]) ** 2 + (b - p[3]) ** 2), p[0], p[1]) for p in places)
+                     for a, b in points}

@@ -133,3 +133,19 @@ def test_newest_attempt_of_a_batch_replaces_the_older(spark, scratch):
     spark.createDataFrame([(2, "other batch")], schema).write.parquet(attempt_folder(f"{scratch}/out", 8))
     rows = sorted(tuple(r) for r in read_batches(spark, f"{scratch}/out", schema).collect())
     assert rows == [(1, "second try"), (2, "other batch")]
+
+
+def test_models_of_each_kind_of_features_are_kept_apart(spark, data_root, scratch):
+    feed = f"{data_root}/sf0.001/mail_stream.parquet"
+    for features in ("tfidf", "cv"):
+        J.run_classifier_training(spark, feed, scratch, features)
+    sizes = {f: len(L.load_classifiers(spark, f"{scratch}/models", f)["multinomial_nb"]["sums"][0]) for f in ("tfidf", "cv")}
+    assert sizes == {"tfidf": 100, "cv": 3}
+
+
+def test_repeated_queries_leave_no_cache(spark, data_root):
+    from meridian.plans import accidents, climate
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    climate.city_above_mean_counts_all_countries(spark, f"{data_root}/sf0.001").count()
+    accidents.accidents_per_state_city(spark, f"{data_root}/sf0.001").count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before

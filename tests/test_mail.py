@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,6 +215,11 @@ def test_clean_corpus_job_reports_nulls_first(spark, data_root, scratch):
     assert {r.part for r in clean.select("part").distinct().collect()} <= {"train", "test"}
 
 
+def test_split_share_of_ids_with_a_common_factor(spark):
+    ids = spark.range(2000).select((F.col("id") * 2 ** 33).alias("message_id"))
+    assert 0.26 < M.split_train_test(ids).where("part = 'test'").count() / 2000 < 0.34
+
+
 def test_split_of_extreme_ids(spark):
     ids = spark.createDataFrame([(9223372036854775807,), (-9223372036854775808,), (0,), (-5,)], "message_id bigint")
     parts = [r.part for r in M.split_train_test(ids).collect()]
@@ -248,3 +255,14 @@ def test_a_class_without_training_emails_never_wins(spark):
     words = spark.createDataFrame([(1, 1, 3.0)], "doc long, feature int, x double")
     scored = naive_bayes.multinomial_scores(model, docs, words, ["doc"], "feature").first()
     assert scored.prediction == "spam" and scored.score_ham == float("-inf")
+
+
+def test_lines_before_the_vocabulary_count_as_empty(spark, scratch):
+    # Feed lines made up for the test: only the second has words that two of its emails share.
+    lines = [(1, "train", '{"0": {"s": "x", "m": "apple", "c": "ham"}}'),
+             (2, "train", '{"0": {"s": "x", "m": "apple", "c": "ham"}, "1": {"s": "x", "m": "apple", "c": "spam"}}')]
+    feed = spark.createDataFrame(lines, "line_id long, feed string, envelope string")
+    feed.withColumn("sent_at", F.lit("2024-01-01").cast("timestamp_ntz")).write.parquet(f"{scratch}/mail_stream.parquet")
+    rows = {r["class"]: r for r in P.multinomial_nb_count_vectors(spark, scratch).collect()}
+    assert (rows["ham"].feature_sum, rows["ham"].class_count, rows["spam"].feature_sum) == (1.0, 2, 1.0)
+    assert rows["ham"].log_theta == pytest.approx(math.log((1 + 1e-4) / (1 + 3e-4)))
