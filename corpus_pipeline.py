@@ -10,10 +10,15 @@ from meridian.llm.queries import toxicity_model, vocabulary
 from meridian.llm.tables import stored, texts
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """The texts, each with its whole row in ``document``, where no operator's result can clash with the row's columns."""
+    return docs.select("text", F.struct(*docs.columns).alias("document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents less likely toxic than not, by a model learned from the folder's labels."""
-    scored = toxicity.with_score(docs, toxicity_model(texts(docs), spark, folder))
-    return scored.where("toxicity < 0.5").drop("toxicity")
+    scored = toxicity.with_score(_wrapped(docs), toxicity_model(texts(docs), spark, folder))
+    return scored.where("toxicity < 0.5").select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,11 +32,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the 400-byte strings that occur again; those with nothing left go. A character that a cut
     splits is dropped."""
-    found = repeats.without_repeats(docs, length=400)
+    found = repeats.without_repeats(_wrapped(docs), length=400)
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(rest)
-    return found.withColumn("text", text).where("n_removed = 0 or text <> ''").withColumn(
-        "n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return found.withColumn("text", text).where("n_removed = 0 or text <> ''").select(
+        *(changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

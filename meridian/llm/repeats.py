@@ -82,7 +82,7 @@ def without_repeats(docs: DataFrame, length: int = 400, reaches: tuple[int, ...]
 
     A byte of the UTF-8 text goes when a ``length``-byte string over it also starts anywhere else, in the same document
     or another; strings are judged on the texts as given and do not cross documents. So no copy of a repeated passage
-    stays. All other columns are kept, a null text counts as empty, and repeated rows are repeats of each other.
+    stays. All other columns are kept, but for those that bear the name of a result, a null text counts as empty, and repeated rows are repeats of each other.
     ``reaches`` only decides how the work is divided; they fall to 1 and stay below ``length``.
     """
     docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("text_key_", F.xxhash64("text"))
@@ -104,7 +104,8 @@ def without_repeats(docs: DataFrame, length: int = 400, reaches: tuple[int, ...]
     def cut(text: pd.Series, ats: pd.Series, starts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_cut(*row, length) for row in zip(text, ats, starts)], columns=["kept", "n_removed", "n_spans"])
 
-    return marked.withColumn("cut_", cut("text", "ats_", "starts_")).select("*", "cut_.*").drop("cut_", "ats_", "starts_")
+    return marked.withColumn("cut_", cut("text", "ats_", "starts_")).drop(
+        "kept", "n_removed", "n_spans").select("*", "cut_.*").drop("cut_", "ats_", "starts_")
 
 
 def _cut(text: str, ats: np.ndarray | None, starts: np.ndarray | None, length: int) -> tuple[bytes, int, int]:

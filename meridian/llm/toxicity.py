@@ -187,8 +187,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 30
 
 
 def with_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a ``toxicity`` column, the probability that the text is toxic. All other columns stay; a null text
-    scores as an empty one."""
+    """``docs`` with a ``toxicity`` column, the probability that the text is toxic; it replaces a column of that name. All
+    other columns stay; a null text scores as an empty one."""
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hits = WordHits(StemAutomaton(model.stems))

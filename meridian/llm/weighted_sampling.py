@@ -30,7 +30,9 @@ def fingerprints(rows: DataFrame, columns: list[str], samples: int = 128) -> Dat
     that of the empty word. Repeated rows each stay, and an empty table gives an empty one. Rows that are already
     partitioned by one of their other columns are not shuffled again.
     """
-    others = [name for name in rows.columns if name not in columns]
+    named = {f"column_{i}_": name for i, name in enumerate(rows.columns) if name not in columns}
+    rows = rows.select(*columns, *(F.col(name).alias(other) for other, name in named.items()))
+    others = list(named)
     keys = [*others, "row_number_", "which_"]
     words = rows.withColumn("row_number_", F.monotonically_increasing_id()).select(
         *others, "row_number_", F.posexplode(F.array(*(F.coalesce(name, F.lit("")) for name in columns))).alias("which_", "text_"))
@@ -49,7 +51,8 @@ def fingerprints(rows: DataFrame, columns: list[str], samples: int = 128) -> Dat
         *keys, "bin").agg(F.min("ranked").alias("ranked"))
     entry = F.shiftleft("bin", SAMPLE_BITS).bitwiseOR(F.col("ranked").bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))).cast("int")
     return lowest.groupBy(*keys[:-1]).agg(*(
-        F.sort_array(F.collect_list(F.when(F.col("which_") == i, entry))).alias(name) for i, name in enumerate(columns))).drop("row_number_")
+        F.sort_array(F.collect_list(F.when(F.col("which_") == i, entry))).alias(name) for i, name in enumerate(columns))).select(
+            *(F.col(other).alias(name) for other, name in named.items()), *columns)
 
 
 def likeness(left: Column, right: Column) -> Column:
