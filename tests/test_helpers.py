@@ -1,4 +1,8 @@
+import pytest
+
+from meridian.__main__ import parameters
 from meridian.operators.joins import bounded_broadcast
+from meridian.plans import accidents, climate
 from meridian.sources.tables import spread
 
 
@@ -19,3 +23,10 @@ def test_spread_only_rebalances_thin_scans(spark, scratch):
     assert spread(thin).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     wide = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
     assert spread(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 2
+
+
+def test_command_line_parameters_are_those_of_the_query():
+    assert parameters(accidents.accidents_within_radius, ["lat=40.5", "lng=-74", "d=1"]) == {"lat": 40.5, "lng": -74, "d": 1}
+    assert parameters(climate.city_above_mean_counts, ["country=Côte d'Or"]) == {"country": "Côte d'Or"}
+    with pytest.raises(ValueError):
+        parameters(climate.city_above_mean_counts, ["town=x"])
