@@ -7,7 +7,8 @@ The rank of a page after one step is
 with links counted with their multiplicity, no division by the number of pages and nothing redistributed from pages
 without out-links. Similarities and out-degrees do not change between steps, so they are computed once into a
 weight table that is partitioned by source page; each step joins it with the current ranks on the source page and
-sums the contributions per target page.
+sums the contributions per target page. A page with very many links has them dealt over several parts, each of which
+meets a copy of the page's rank.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from meridian.functions.parsing import WHITE_SPACE, strip_white_space
 
 BASE = 0.15
 DAMPING = 0.85
+# Distinct links of one source page that a rank step joins together; a page with more is split into parts.
+LINKS_PER_PART = 100_000
 
 
 # A link line: optional white space, two runs of ASCII digits separated by white space, optional white space.
@@ -140,17 +143,31 @@ def rejected_edges(edges: DataFrame, validated: DataFrame) -> DataFrame:
             .select("src", "dst", "src_status", "dst_status"))
 
 
-def rank_weights(similarity: DataFrame) -> DataFrame:
-    """Similarity edges with the source's out-degree (rank-graph links leaving it, repeats counted)."""
-    out_degree = similarity.groupBy("src").agg(F.sum("multiplicity").alias("out_degree"))
-    return similarity.join(out_degree, "src", "inner").select("src", "dst", "multiplicity", "similarity",
-                                                              "out_degree")
+def _sources(similarity: DataFrame, links_per_part: int) -> DataFrame:
+    return similarity.groupBy("src").agg(F.sum("multiplicity").alias("out_degree"),
+                                         F.ceil(F.count(F.lit(1)) / links_per_part).alias("parts"))
 
 
-def rank_nodes(similarity: DataFrame) -> DataFrame:
-    """Every page that is a source or target of a rank-graph link."""
-    return (similarity.select(F.col("src").alias("node"))
-            .unionByName(similarity.select(F.col("dst").alias("node"))).distinct())
+def rank_weights(similarity: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
+    """Similarity edges with the source's out-degree (rank-graph links leaving it, repeats counted) and the part of the
+    source's links that each belongs to."""
+    part = F.pmod(F.xxhash64("dst"), F.col("parts")).alias("part")
+    return similarity.join(_sources(similarity, links_per_part), "src", "inner").select(
+        "src", "dst", "multiplicity", "similarity", "out_degree", part)
+
+
+def rank_nodes(similarity: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
+    """Every page that is a source or target of a rank-graph link, with the number of parts its links are dealt over
+    (0 without out-links)."""
+    sources = _sources(similarity, links_per_part).select(F.col("src").alias("node"), "parts")
+    targets = similarity.select(F.col("dst").alias("node"), F.lit(0).cast("bigint").alias("parts"))
+    return sources.unionByName(targets).groupBy("node").agg(F.max("parts").alias("parts"))
+
+
+def rank_copies(nodes: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The rank of each page with out-links, once per part of its links."""
+    part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")
+    return nodes.where("parts > 0").join(ranks, "node", "inner").select("node", "rank", part)
 
 
 def initial_ranks(similarity: DataFrame) -> DataFrame:
@@ -159,8 +176,12 @@ def initial_ranks(similarity: DataFrame) -> DataFrame:
 
 
 def contributions(weights: DataFrame, ranks: DataFrame) -> DataFrame:
-    """What each distinct link passes to its target: multiplicity * rank(src) * similarity / out_degree(src)."""
-    return (weights.join(ranks.select(F.col("node").alias("src"), "rank"), "src", "inner")
+    """What each distinct link passes to its target: multiplicity * rank(src) * similarity / out_degree(src).
+
+    ``ranks`` has one row per page, or one per page and part (:func:`rank_copies`).
+    """
+    keys = ["src", "part"] if "part" in ranks.columns else ["src"]
+    return (weights.join(ranks.withColumnRenamed("node", "src").select(*keys, "rank"), keys, "inner")
             .select("dst", "src", (F.col("multiplicity") * F.col("rank") * F.col("similarity")
                                    / F.col("out_degree")).alias("contribution")))
 
@@ -172,7 +193,7 @@ def round2(value: Column) -> Column:
 
 def rank_step(weights: DataFrame, nodes: DataFrame, ranks: DataFrame, rounded: bool = True) -> DataFrame:
     """One application of the rank formula; pages without in-links get the base rank."""
-    summed = contributions(weights, ranks).groupBy("dst").agg(F.sum("contribution").alias("s"))
+    summed = contributions(weights, rank_copies(nodes, ranks)).groupBy("dst").agg(F.sum("contribution").alias("s"))
     raw = F.lit(BASE) + F.lit(DAMPING) * F.coalesce(F.col("s"), F.lit(0.0))
     rank = round2(raw) if rounded else raw
     return nodes.join(summed.withColumnRenamed("dst", "node"), "node", "left").select("node", rank.alias("rank"))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from meridian.operators import graph as G
 from meridian.attempts import attempt_folder, latest_attempts
-from meridian.session import new_run_dir
+from meridian.session import new_run_dir, stored
+from meridian.sources.graph_files import read_embeddings_json
 from meridian.sources.tables import read_table
 from meridian.sources.text_sinks import write_lines
 
@@ -53,14 +54,14 @@ def _table_name(path: str) -> str:
     return "meridian_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
 
 
-def write_bucketed(spark: SparkSession, df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
-    """Writes ``df`` to the new folder ``path`` as a table bucketed and sorted by ``key`` and returns it read back.
+def write_bucketed(spark: SparkSession, df: DataFrame, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Writes ``df`` to the new folder ``path`` as a table bucketed and sorted by ``keys`` and returns it read back.
 
     Tables bucketed the same way on their join keys join bucket against bucket, without any shuffle. The data is
-    first hash-partitioned by the key so that each task writes one file per bucket.
+    first hash-partitioned by the keys so that each task writes one file per bucket.
     """
     name = _table_name(path)
-    (df.repartition(buckets, key).write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+    (df.repartition(buckets, *keys).write.mode("errorifexists").bucketBy(buckets, *keys).sortBy(*keys)
      .option("path", path).saveAsTable(name))
     return spark.table(name)
 
@@ -76,13 +77,11 @@ def open_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets
 
 def build_rank_graph(spark: SparkSession, lines: DataFrame, vectors: DataFrame, run_dir: str | None = None,
                      buckets: int | None = None) -> RankGraph:
-    """Parses and validates once, then writes the weight table bucketed by source page.
+    """Parses and validates once, computes the similarity of each distinct link once, then writes the weight table.
 
-    The similarity of each distinct link is read from the weight table, which holds it next to the out-degree.
-
-    The weight table (similarity, multiplicity and the source's out-degree per distinct link) is bucketed by
-    ``src`` and the page list by ``node``, with the same bucket count as the rank tables. Every rank step then joins
-    weights and ranks bucket against bucket, and the per-source out-degrees are summed without a shuffle.
+    The weight table (similarity, multiplicity and the source's out-degree per distinct link) is bucketed by source
+    page and part of its links, the page list by page, with the same bucket count as the rank tables. In a rank step
+    the links therefore stay where they are; only ranks, one row per page and part, are shuffled to them.
     """
     run_dir = run_dir or new_run_dir(spark, "rank_graph")
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -90,10 +89,10 @@ def build_rank_graph(spark: SparkSession, lines: DataFrame, vectors: DataFrame,
     common = G.common_length(vectors)
     validated = G.validate_vectors(edges, vectors, common)
     ok = G.usable_vectors(vectors, common)
-    weights = write_bucketed(spark, G.rank_weights(G.similarity_edges(edges, ok)),
-                             attempt_folder(f"{run_dir}/graph/weights", 0), "src", n)
-    similarity = weights.select("src", "dst", "similarity", "multiplicity")
-    nodes = write_bucketed(spark, G.rank_nodes(similarity), attempt_folder(f"{run_dir}/graph/nodes", 0), "node", n)
+    similarity = stored(G.similarity_edges(edges, ok), "rank-similarity")
+    weights = write_bucketed(spark, G.rank_weights(similarity), attempt_folder(f"{run_dir}/graph/weights", 0),
+                             ["src", "part"], n)
+    nodes = write_bucketed(spark, G.rank_nodes(similarity), attempt_folder(f"{run_dir}/graph/nodes", 0), ["node"], n)
     return RankGraph(edges, validated, similarity, weights, nodes, n, run_dir)
 
 
@@ -133,7 +132,7 @@ def iterate_ranks(spark: SparkSession, graph: RankGraph, run_dir: str, tol: floa
     if 0 not in steps:
         started = datetime.datetime.now()
         path = attempt_folder(f"{run_dir}/ranks", 0)
-        write_bucketed(spark, G.initial_ranks(graph.similarity), path, "node", n)
+        write_bucketed(spark, G.initial_ranks(graph.similarity), path, ["node"], n)
         steps[0] = _commit(spark, run_dir, 0, None, None, path, started)
     k = max(steps)
     converged = k > 0 and steps[k]["n_stable"] == steps[k]["n_total"]
@@ -142,10 +141,12 @@ def iterate_ranks(spark: SparkSession, graph: RankGraph, run_dir: str, tol: floa
         prev = ranks_at(steps[k]["ranks_path"])
         step = G.rank_step(graph.weights, graph.nodes, prev, rounded=rounded)
         path = attempt_folder(f"{run_dir}/ranks", k + 1)
-        new = write_bucketed(spark, step, path, "node", n)
+        new = write_bucketed(spark, step, path, ["node"], n)
         if rounded:
             write_lines(new, attempt_folder(f"{run_dir}/rank_text", k + 1), G.rank_line(F.col("node"), F.col("rank")))
         stats = G.convergence(prev, new, tol).first()
+        # The files stay; only the catalog's entry of the step before goes, so that entries do not pile up.
+        spark.sql(f"DROP TABLE IF EXISTS {_table_name(steps[k]['ranks_path'])}")
         k += 1
         steps[k] = _commit(spark, run_dir, k, stats["n_stable"], stats["n_total"], path, started)
         converged = bool(stats["converged"])
@@ -181,19 +182,19 @@ def validate_node_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similarity edges of the rank graph, computed directly (single-pass queries need no bucketed tables)."""
-    vectors = _vectors(spark, data_dir)
-    return G.similarity_edges(G.parse_link_lines(_lines(spark, data_dir)), G.usable_vectors(vectors))
+    """Similarity edges of the rank graph, written once for queries that read them several times."""
+    return stored(edge_cosine_similarity(spark, data_dir), "similarity")
 
 
 def edge_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity and multiplicity of every distinct rank-graph link."""
-    return _similarity(spark, data_dir)
+    vectors = _vectors(spark, data_dir)
+    return G.similarity_edges(G.parse_link_lines(_lines(spark, data_dir)), G.usable_vectors(vectors))
 
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank 1 for every page with an out-link in the rank graph."""
-    return G.initial_ranks(_similarity(spark, data_dir))
+    return G.initial_ranks(edge_cosine_similarity(spark, data_dir))
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,10 +263,15 @@ def rank_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.select("node", G.rank_line(F.col("node"), F.col("rank")).alias("line"))
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select("line")
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def run_adjacency_job(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Parses link lines, writes adjacency text, starting ranks (``src,1``) and the rejected lines."""
-    lines = spark.read.parquet(lines_path).select("line") if lines_path.endswith(".parquet") \
-        else spark.read.text(lines_path).withColumnRenamed("value", "line")
+    lines = _read_lines(spark, lines_path)
     adj = G.adjacency_lists(G.parse_link_lines(lines))
     write_lines(adj, f"{out_dir}/adjacency", G.adjacency_line(F.col("src"), F.col("dsts")), order=["src"])
     write_lines(adj, f"{out_dir}/start_ranks", F.concat(F.col("src").cast("string"), F.lit(",1")), order=["src"])
@@ -275,9 +281,13 @@ def run_adjacency_job(spark: SparkSession, lines_path: str, out_dir: str) -> Dat
 
 def run_rank_job(spark: SparkSession, lines_path: str, vectors_path: str, run_dir: str, tol: float = 0.5,
                  max_iter: int = 100) -> DataFrame:
-    """The full rank job: quarantines rejected lines and links, then iterates (resuming inside ``run_dir``)."""
-    lines = spark.read.parquet(lines_path).select("line")
-    vectors = spark.read.parquet(vectors_path).select("node", "embedding")
+    """The full rank job: quarantines rejected lines and links, then iterates (resuming inside ``run_dir``).
+
+    Links come as a Parquet table with ``line`` or as text, vectors as a Parquet table or as JSON (``.json``).
+    """
+    lines = _read_lines(spark, lines_path)
+    vectors = (read_embeddings_json(spark, vectors_path) if vectors_path.endswith(".json")
+               else spark.read.parquet(vectors_path).select("node", "embedding"))
     graph = build_rank_graph(spark, lines, vectors, run_dir)
     if not latest_attempts(spark, f"{run_dir}/quarantine/edges"):
         G.rejected_link_lines(lines).write.parquet(attempt_folder(f"{run_dir}/quarantine/lines", 0))

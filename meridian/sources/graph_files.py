@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A page id with the start of its list up to the record's end, and a page id without a list.
+LISTED = r'"([0-9]+)"\s*:\s*(\[[^\[]*)$'
+NULL_VALUE = r'"([0-9]+)"\s*:\s*null'
+
 
 def read_embeddings_json(spark: SparkSession, path: str) -> DataFrame:
     """(node, embedding) from files that each hold one JSON object mapping a page id to its list of numbers.
 
-    A file is read whole by one task, so large inputs should come as many files (and be converted to Parquet once).
+    Records end at a list's closing bracket, so one large file is read by many tasks. Page ids are quoted digits; a
+    page whose value is null gets a null embedding.
     """
-    files = spark.read.text(path, wholetext=True)
-    entries = files.select(F.explode(F.from_json("value", "map<string,array<double>>")).alias("k", "v"))
-    return entries.select(F.col("k").try_cast("bigint").alias("node"), F.col("v").alias("embedding"))
+    pieces = spark.read.text(path, lineSep="]")
+    lists = pieces.select(F.regexp_extract("value", LISTED, 1).alias("node"),
+                          F.from_json(F.concat(F.regexp_extract("value", LISTED, 2), F.lit("]")),
+                                      "array<double>").alias("embedding")).where("node <> ''")
+    nulls = pieces.select(F.explode(F.regexp_extract_all("value", F.lit(NULL_VALUE), 1)).alias("node"),
+                          F.lit(None).cast("array<double>").alias("embedding"))
+    return lists.unionByName(nulls).select(F.col("node").try_cast("bigint").alias("node"), "embedding")
 
 
 def parse_rank_lines(lines: DataFrame) -> DataFrame:

@@ -123,3 +123,16 @@ def test_rank_job_quarantines_and_resumes(spark, scratch):
     assert [r.line for r in rejected] == ["7 x"]
     edges = spark.read.parquet(latest_attempts(spark, f"{scratch}/run/quarantine/edges")[0]).collect()
     assert [(r.src, r.dst, r.dst_status) for r in edges] == [(1, 9, "missing")]
+
+
+def test_single_steps_read_the_link_table_once(spark, data_root):
+    for query in (P.pagerank_step, P.rank_convergence_check, P.rank_contributions, P.nodes_without_inlinks):
+        # The similarities are computed once and stored; the result reads only those.
+        assert not [f for f in query(spark, f"{data_root}/sf0.001").inputFiles() if "link_lines" in f]
+
+
+def test_rank_steps_leave_few_catalog_entries(spark, data_root):
+    before = len(spark.catalog.listTables())
+    P.embedding_pagerank(spark, f"{data_root}/sf0.001").count()
+    # The weights, the pages and the newest ranks.
+    assert len(spark.catalog.listTables()) - before == 3

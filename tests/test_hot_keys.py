@@ -57,7 +57,7 @@ def test_hub_page(spark):
     e = spark.createDataFrame(edges, "src bigint, dst bigint")
     v = spark.createDataFrame(list(vec.items()), "node bigint, embedding array<double>")
     sim = G.similarity_edges(e, G.usable_vectors(v))
-    got = {r.node: r.rank for r in G.rank_step(G.rank_weights(sim), G.rank_nodes(sim), G.initial_ranks(sim),
+    got = {r.node: r.rank for r in G.rank_step(G.rank_weights(sim, 50), G.rank_nodes(sim, 50), G.initial_ranks(sim),
                                                rounded=False).collect()}
     out = {}
     for s, _ in edges:
