@@ -9,42 +9,54 @@ soft-margin SVM with C = 1 on n training rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, IDF, IndexToString, Normalizer,
                                 RegexTokenizer, StringIndexer)
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meridian.functions.text import WORD_TOKEN
 
-# Upper bound on the vocabulary size, far above any real vocabulary: every training term is kept.
-ALL_TERMS = 1 << 30
+# Training rows that the model is fitted on at most (about; rows are chosen by hash). This bounds the vocabulary and the
+# weights, which Spark ML keeps on the driver.
+FIT_ROWS = 100_000
 
 
-def tfidf_vectors(train: DataFrame, rows: DataFrame, text: str = "message") -> tuple[DataFrame, list[str]]:
-    """Sparse, unit-length TF-IDF vectors ``features`` for ``rows``, fitted on ``train``; also the vocabulary."""
+def fit_tfidf(train: DataFrame, text: str = "message") -> PipelineModel:
+    """The steps from ``text`` to sparse, unit-length TF-IDF vectors ``features``, fitted on ``train``.
+
+    The second step holds the vocabulary, which is every term of ``train``.
+    """
     tokens = RegexTokenizer(inputCol=text, outputCol="_words", pattern=WORD_TOKEN, gaps=False, toLowercase=True)
-    counts = CountVectorizer(inputCol="_words", outputCol="_tf", minDF=1.0, vocabSize=ALL_TERMS)
-    fitted = Pipeline(stages=[tokens, counts]).fit(train)
-    train_tf = fitted.transform(train)
-    idf = IDF(inputCol="_tf", outputCol="_unused", minDocFreq=0).fit(train_tf)
+    words = tokens.transform(train).select("_words")
+    n_terms = words.select(F.explode("_words")).distinct().count()
+    counts = CountVectorizer(inputCol="_words", outputCol="_tf", minDF=1.0, vocabSize=max(n_terms, 1)).fit(words)
+    idf = IDF(inputCol="_tf", outputCol="_unused", minDocFreq=0).fit(counts.transform(words))
     smooth = ElementwiseProduct(inputCol="_tf", outputCol="_tfidf",
                                 scalingVec=DenseVector([v + 1.0 for v in idf.idf.toArray()]))
     norm = Normalizer(inputCol="_tfidf", outputCol="features", p=2.0)
-    out = norm.transform(smooth.transform(fitted.transform(rows))).drop("_words", "_tf", "_tfidf")
-    return out, fitted.stages[-1].vocabulary
-
-
-def train_and_predict(train: DataFrame, test: DataFrame, label: str = "spam_ham", max_iter: int = 100) -> DataFrame:
-    """Fits one-vs-rest linear SVMs on ``train`` and returns ``test`` with ``prediction`` (a training class)."""
-    n = train.count()
-    train_x, _ = tfidf_vectors(train, train)
-    test_x, _ = tfidf_vectors(train, test)
-    indexer = StringIndexer(inputCol=label, outputCol="_label").fit(train_x)
-    svm = LinearSVC(featuresCol="features", labelCol="_label", regParam=1.0 / max(n, 1), standardization=False,
-                    maxIter=max_iter)
+    return PipelineModel([tokens, counts, smooth, norm])
+
+
+def bounded_rows(rows: DataFrame, about: int) -> DataFrame:
+    """All ``rows``, or ``about`` so many chosen by a hash of their values where there are more."""
+    n = rows.count()
+    return rows if n <= about else rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(n)) < about)
+
+
+def train_and_predict(train: DataFrame, test: DataFrame, label: str = "spam_ham", max_iter: int = 100,
+                      fit_rows: int = FIT_ROWS) -> DataFrame:
+    """Fits one-vs-rest linear SVMs on at most about ``fit_rows`` rows of ``train`` and returns every row of ``test``
+    with ``prediction`` (a training class)."""
+    train = bounded_rows(train, fit_rows)
+    vectors = fit_tfidf(train)
+    train_x = vectors.transform(train)
+    indexer = StringIndexer(inputCol=label, outputCol="_label").fit(train)
+    svm = LinearSVC(featuresCol="features", labelCol="_label", regParam=1.0 / max(train.count(), 1),
+                    standardization=False, maxIter=max_iter)
     model = OneVsRest(classifier=svm, featuresCol="features", labelCol="_label",
                       predictionCol="_prediction", parallelism=min(len(indexer.labels), 4)).fit(indexer.transform(train_x))
     back = IndexToString(inputCol="_prediction", outputCol="prediction", labels=indexer.labels)
-    return back.transform(model.transform(test_x)).drop("_prediction", "features", "rawPrediction")
+    return back.transform(model.transform(vectors.transform(test))).select(*test.columns, "prediction")

@@ -148,10 +148,11 @@ def test_svm_quality_and_report(spark, data_root):
 
 
 def test_svm_features_equal_vocabulary_tfidf(spark, data_root):
-    from meridian.operators.svm import tfidf_vectors
+    from meridian.operators.svm import fit_tfidf
     data_dir = f"{data_root}/sf0.001"
     rows = P._clean_with_parts(spark, data_dir)
-    vectors, vocab = tfidf_vectors(rows.where(F.col("part") == "train"), rows)
+    model = fit_tfidf(rows.where(F.col("part") == "train"))
+    vectors, vocab = model.transform(rows), model.stages[1].vocabulary
     got = {}
     for r in vectors.select("message_id", "features").collect():
         for i, v in zip(r.features.indices, r.features.values):
