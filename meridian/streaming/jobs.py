@@ -66,7 +66,7 @@ def run_classifier_scoring(spark: SparkSession, source: str, root: str, max_file
 
 def run_kmeans_training(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True, processing_time: str = "5 seconds", tol: float = 0.01,
-                        patience: int = 3, batch_lines: int = L.DEFAULT_BATCH_LINES):
+                        patience: int = 3, groups: int = L.CLUSTER_GROUPS):
     """Trains the two centroids until the small-drift rule holds; the first batch after that stops the query."""
     stop = threading.Event()
 
@@ -78,7 +78,7 @@ def run_kmeans_training(spark: SparkSession, source: str, root: str, max_files_p
         emails = _emails(lines, "train")
         if emails.isEmpty():
             return
-        state, log = L.train_kmeans(spark, emails, state, tol=tol, patience=patience, batch_lines=batch_lines)
+        state, log = L.train_kmeans(spark, emails, state, tol=tol, patience=patience, groups=groups)
         store.save(spark, f"{root}/models", "kmeans", batch_id, state)
         spark.createDataFrame(log, L.DRIFT_SCHEMA).write.parquet(attempt_folder(f"{root}/drift", batch_id))
 

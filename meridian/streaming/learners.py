@@ -2,8 +2,8 @@
 
 The naive Bayes states are sums, so they end up the same however the feed is cut into micro-batches. The linear models
 take their gradient steps on ``TRAINING_GROUPS`` equal ranges of line ids within each micro-batch, in order: the number of
-steps does not grow with a micro-batch, and another cut of the feed gives other, similar weights. Clustering steps take
-``batch_lines`` consecutive line ids each.
+steps does not grow with a micro-batch, and another cut of the feed gives other, similar weights. Clustering takes its
+steps in the same way, on ``CLUSTER_GROUPS`` ranges.
 
 Models kept per batch, each resumed from its stored state:
 
@@ -15,7 +15,7 @@ Models kept per batch, each resumed from its stored state:
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.operators import kmeans as KM
@@ -32,12 +32,13 @@ NUM_BUCKETS = 100
 KMEANS_BUCKETS = 5
 # Ranges of line ids that the linear models step through within one micro-batch.
 TRAINING_GROUPS = 4
-# Feed lines per clustering batch: about 1,000 emails at the feed's usual 20 emails per line.
-DEFAULT_BATCH_LINES = 50
+# Ranges for clustering: more, as its stop rule needs several steps in a row.
+CLUSTER_GROUPS = 8
 
 
-def batch_key(batch_lines: int = DEFAULT_BATCH_LINES):
-    return F.floor(F.col("line_id") / F.lit(batch_lines)).cast("bigint")
+def line_group(low: int | None, high: int | None, groups: int) -> Column:
+    """Which of ``groups`` equal ranges between the smallest and the largest line id a row belongs to, from 0."""
+    return F.floor((F.col("line_id") - F.lit(low)) * groups / F.lit((high or 0) - (low or 0) + 1))
 
 
 def _new_classifier_state(model: str, features: str) -> dict:
@@ -104,7 +105,7 @@ def train_classifiers(spark: SparkSession, emails: DataFrame, states: dict, feat
             old = st["sums"] or [[0.0] * size for _ in NB.CLASSES]
             st["sums"] = [[old[ci][f] + float(sums.get((c, f), (0.0, 0))[idx]) for f in range(size)]
                           for ci, c in enumerate(NB.CLASSES)]
-        group = F.floor((F.col("line_id") - F.lit(low)) * groups / F.lit((high or 0) - (low or 0) + 1)).alias("group")
+        group = line_group(low, high, groups).alias("group")
         dense = dense_features(emails.select("line_id", "row_no", "label", group), x, ["line_id", "row_no"],
                                "feature", "x", size).persist(StorageLevel.MEMORY_AND_DISK)
         linear = {name: LIN.LinearState(kind, size, alpha, states[name]["weights"] or [], states[name]["intercept"],
@@ -205,26 +206,28 @@ def _kmeans_state(d: dict | None) -> KM.KMeansState:
 
 
 def train_kmeans(spark: SparkSession, emails: DataFrame, state: dict | None, k: int = 2, tol: float = 0.01,
-                 patience: int = 3, batch_lines: int = DEFAULT_BATCH_LINES) -> tuple[dict, list[tuple]]:
-    """Mini-batch k-means over the training emails' batches in order; returns the state and drift rows.
+                 patience: int = 3, groups: int = CLUSTER_GROUPS) -> tuple[dict, list[tuple]]:
+    """Mini-batch k-means over ``groups`` ranges of the training emails' line ids in order; returns the state and drift
+    rows, whose ``batch`` counts the steps since training began.
 
     Stops after ``patience`` consecutive batches in which every centroid moved less than ``tol``; the first batch
     has no earlier centroids and so no drift. Once stopped, later batches are not trained on.
     """
     st = _kmeans_state(state)
-    feats = kmeans_features(emails).withColumn("batch", batch_key(batch_lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = kmeans_features(emails).persist(StorageLevel.MEMORY_AND_DISK)
     log = []
     try:
-        for b in [r["batch"] for r in feats.select("batch").distinct().orderBy("batch").collect()]:
+        group = line_group(*feats.agg(F.min("line_id"), F.max("line_id")).first(), groups)
+        for g in sorted(r[0] for r in feats.select(group).distinct().collect()):
             if st.stopped:
                 break
-            first = not st.centroids
-            drifts = KM.update(st, feats.where(F.col("batch") == b), k=k, order=["line_id", "row_no"])
+            first, b = not st.centroids, st.batches
+            drifts = KM.update(st, feats.where(group == g), k=k, order=["line_id", "row_no"])
             if first:
-                log.extend((int(b), i, None, 0) for i in range(k))
+                log.extend((b, i, None, 0) for i in range(k))
                 continue
             st.small_drift_run = st.small_drift_run + 1 if all(d < tol for d in drifts) else 0
-            log.extend((int(b), i, float(d), st.small_drift_run) for i, d in enumerate(drifts))
+            log.extend((b, i, float(d), st.small_drift_run) for i, d in enumerate(drifts))
             if st.small_drift_run >= patience:
                 st.stopped = True
     finally:

@@ -107,7 +107,7 @@ def test_silhouettes_match_brute_force(spark):
 
 def test_kmeans_stream_stops_after_small_drift(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.01"
-    J.run_kmeans_training(spark, f"{data_dir}/mail_stream.parquet", scratch, tol=10.0, patience=3, batch_lines=5)
+    J.run_kmeans_training(spark, f"{data_dir}/mail_stream.parquet", scratch, tol=10.0, patience=3, groups=8)
     state = store.load(spark, f"{scratch}/models", "kmeans")
     assert state["stopped"] and state["batches"] == 4
     from meridian.streaming.feed import read_batches
@@ -149,3 +149,36 @@ def test_repeated_queries_leave_no_cache(spark, data_root):
     climate.city_above_mean_counts_all_countries(spark, f"{data_root}/sf0.001").count()
     accidents.accidents_per_state_city(spark, f"{data_root}/sf0.001").count()
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_classification_report_by_hand(spark):
+    from meridian.operators import metrics as E
+    # Nobody is predicted b, and no row is labelled c.
+    pairs = [("a", "a")] * 3 + [("a", "c")] + [("b", "a")] * 2
+    confusion = E.confusion_matrix(spark.createDataFrame(pairs, "label string, prediction string"), ["a", "b", "c"])
+    assert {(r.label, r.prediction): r.n for r in confusion.collect()} == {
+        ("a", "a"): 3, ("a", "b"): 0, ("a", "c"): 1, ("b", "a"): 2, ("b", "b"): 0, ("b", "c"): 0,
+        ("c", "a"): 0, ("c", "b"): 0, ("c", "c"): 0}
+    got = {r.row_name: tuple(r)[1:] for r in E.classification_report(confusion).collect()}
+    want = {"a": (3 / 5, 3 / 4, 2 / 3, 4), "b": (0, 0, 0, 2), "c": (0, 0, 0, 0), "macro avg": (1 / 5, 1 / 4, 2 / 9, 6),
+            "weighted avg": (2 / 5, 1 / 2, 4 / 9, 6), "accuracy": (1 / 2, 1 / 2, 1 / 2, 6)}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_cluster_accuracy_and_binary_counts_by_hand(spark):
+    from meridian.operators import metrics as E
+    rows = [(1, 1, 0.0), (1, 1, 0.0), (1, 0, 1.0), (1, 1, 1.0), (2, 0, 0.0)]
+    df = spark.createDataFrame(rows, "line_id bigint, cluster int, label double")
+    got = {r.line_id: (r.raw_accuracy, r.aligned_accuracy) for r in E.cluster_accuracy(df, ["line_id"]).collect()}
+    assert got == {1: (0.25, 0.75), 2: (1.0, 1.0)}
+    counts = E.binary_counts(df.withColumn("predicted", F.col("cluster").cast("double")), ["line_id"])
+    assert {tuple(r) for r in counts.collect()} == {(1, 4, 0.25, 1, 2, 1, 0), (2, 1, 1.0, 0, 0, 0, 1)}
+
+
+def test_clustering_steps_do_not_grow_with_the_feed(spark):
+    emails = spark.range(400).selectExpr("id as line_id", "0L as row_no", "concat('word', id % 7, ' other') as message",
+                                         "cast(id % 2 as double) as label")
+    state, log = L.train_kmeans(spark, emails, None, patience=10 ** 9)
+    assert state["batches"] == L.CLUSTER_GROUPS
+    assert [row[0] for row in log if row[1] == 0] == list(range(L.CLUSTER_GROUPS))
