@@ -1,32 +1,49 @@
-"""Command-line runner: ``python -m meridian QUERY DATA_DIR [--set NAME=VALUE ...] [--out PATH]``.
+"""Command-line runner: ``python -m meridian QUERY DATA_DIR [--set NAME=VALUE ...] [--out PATH]`` or
+``python -m meridian JOB --set NAME=VALUE ...``.
 
 Runs one named query over a folder of Parquet tables and writes the result as Parquet (or shows its first rows).
 ``--set`` passes the query's own parameters, such as ``--set country=India`` or ``--set lat=40.5 lng=-74 d=0.5``.
-``python -m meridian --list`` prints the query names.
+A job (``run_...``) takes all its paths and settings that way and writes its own results:
+``run_rank_job --set lines_path=links.txt vectors_path=vectors.json run_dir=ranks``.
+``python -m meridian --list`` prints the names of queries and jobs with their parameters.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
-from meridian.catalog import QUERIES
+from meridian.catalog import JOBS, QUERIES
 from meridian.session import build_session
 
 
-def parameters(query, settings: list[str]) -> dict[str, str | float]:
-    """Keyword arguments of a query from NAME=VALUE texts; numbers are read as such. Unknown names are an error."""
-    known = list(inspect.signature(query).parameters)[2:]
+def settable(function) -> list[str]:
+    """The parameters of a query or job beside the session and, for a query, the data folder."""
+    return [name for name in inspect.signature(function).parameters
+            if name != "spark" and (name != "data_dir" or function.__name__ in JOBS)]
+
+
+def parameters(function, settings: list[str]) -> dict[str, str | float]:
+    """Keyword arguments of a query or job from NAME=VALUE texts; numbers, true and false are read as such.
+
+    Unknown names are an error, and so are missing ones.
+    """
+    known = settable(function)
     found: dict[str, str | float] = {}
     for setting in settings:
         name, _, value = setting.partition("=")
         if name not in known:
-            raise ValueError(f"unknown parameter {name!r}; this query takes: {', '.join(known) or 'none'}")
+            raise ValueError(f"unknown parameter {name!r}; it takes: {', '.join(known) or 'none'}")
         try:
-            found[name] = int(value) if value.lstrip("-").isdigit() else float(value)
+            found[name] = json.loads(value)
         except ValueError:
             found[name] = value
+    missing = [name for name in known if name not in found
+               and inspect.signature(function).parameters[name].default is inspect.Parameter.empty]
+    if missing:
+        raise ValueError(f"missing parameters: {', '.join(missing)}")
     return found
 
 
@@ -41,15 +58,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the query names")
     args = parser.parse_args(argv)
     if args.list or not args.query:
-        print("\n".join(sorted(QUERIES)))
+        for name, function in sorted((QUERIES | JOBS).items()):
+            print(name, *settable(function))
         return 0
-    if args.query not in QUERIES or not args.data_dir:
-        parser.error("give a known query name and a data folder")
+    if args.query not in JOBS and (args.query not in QUERIES or not args.data_dir):
+        parser.error("give a job, or a query and a data folder")
     try:
-        chosen = parameters(QUERIES[args.query], args.set)
+        chosen = parameters((QUERIES | JOBS)[args.query], args.set)
     except ValueError as unknown:
         parser.error(str(unknown))
     spark = build_session(f"meridian-{args.query}", master=args.master)
+    if args.query in JOBS:
+        JOBS[args.query](spark, **chosen)
+        return 0
     result = QUERIES[args.query](spark, args.data_dir, **chosen)
     if args.out:
         result.write.parquet(args.out)

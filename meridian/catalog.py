@@ -1,68 +1,25 @@
-"""Every query of the library by name; each takes a session and a data folder and returns a DataFrame."""
+"""The library's queries and jobs by name, as the command line offers them.
+
+A query is a public function of a plan module that takes a session and a data folder and returns a DataFrame. A job is
+one named ``run_...``: it takes a session and its own paths and settings, and writes its results.
+"""
+
+import inspect
 
 from meridian.plans import accidents, climate, graph, learning, mail
+from meridian.streaming import jobs
+
+
+def _functions(*modules) -> dict:
+    return {name: f for module in modules for name, f in inspect.getmembers(module, inspect.isfunction)
+            if f.__module__ == module.__name__ and not name.startswith("_")}
+
+
+def _is_query(function) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+
 
-QUERIES = {
-    "accidents_near_point_by_city_state": accidents.accidents_near_point_by_city_state,
-    "accidents_per_state_city": accidents.accidents_per_state_city,
-    "accidents_within_radius": accidents.accidents_within_radius,
-    "adjacency_text_lines": graph.adjacency_text_lines,
-    "batch_tfidf_features": mail.batch_tfidf_features,
-    "bernoulli_nb_incremental": mail.bernoulli_nb_incremental,
-    "centroid_drift_log": learning.centroid_drift_log,
-    "city_above_mean_counts": climate.city_above_mean_counts,
-    "city_above_mean_counts_all_countries": climate.city_above_mean_counts_all_countries,
-    "city_mean_temperature": climate.city_mean_temperature,
-    "clean_city_readings": climate.clean_city_readings,
-    "clean_email_corpus": mail.clean_email_corpus,
-    "clean_global_readings": climate.clean_global_readings,
-    "complete_accidents": accidents.complete_accidents,
-    "count_vector_features": mail.count_vector_features,
-    "country_above_global_counts": climate.country_above_global_counts,
-    "country_max_vs_global": climate.country_max_vs_global,
-    "country_monthly_max": climate.country_monthly_max,
-    "decode_accidents": accidents.decode_accidents,
-    "decode_email_stream": mail.decode_email_stream,
-    "edge_cosine_similarity": graph.edge_cosine_similarity,
-    "email_batch_summary": mail.email_batch_summary,
-    "email_null_counts": mail.email_null_counts,
-    "email_train_test_split": mail.email_train_test_split,
-    "embedding_pagerank": graph.embedding_pagerank,
-    "embedding_pagerank_unrounded": graph.embedding_pagerank_unrounded,
-    "hashed_term_frequencies": mail.hashed_term_frequencies,
-    "hazard_accidents_per_city": accidents.hazard_accidents_per_city,
-    "hazard_accidents_per_hour": accidents.hazard_accidents_per_hour,
-    "hazard_accidents_per_state_hour": accidents.hazard_accidents_per_state_hour,
-    "hazardous_accidents": accidents.hazardous_accidents,
-    "initial_ranks": graph.initial_ranks,
-    "link_adjacency_lists": graph.link_adjacency_lists,
-    "message_tokens": mail.message_tokens,
-    "minibatch_kmeans_emails": learning.minibatch_kmeans_emails,
-    "multinomial_nb_count_vectors": mail.multinomial_nb_count_vectors,
-    "multinomial_nb_incremental": mail.multinomial_nb_incremental,
-    "nb_classification_report": mail.nb_classification_report,
-    "nb_confusion_matrix": mail.nb_confusion_matrix,
-    "nb_spam_classifier_batch": mail.nb_spam_classifier_batch,
-    "nearest_place_for_accidents": accidents.nearest_place_for_accidents,
-    "nodes_without_inlinks": graph.nodes_without_inlinks,
-    "pagerank_convergence_log": graph.pagerank_convergence_log,
-    "pagerank_step": graph.pagerank_step,
-    "parse_link_lines": graph.parse_link_lines,
-    "rank_contributions": graph.rank_contributions,
-    "rank_convergence_check": graph.rank_convergence_check,
-    "rank_delta_report": graph.rank_delta_report,
-    "rank_text_lines": graph.rank_text_lines,
-    "readings_above_city_mean": climate.readings_above_city_mean,
-    "sampled_cluster_silhouette": learning.sampled_cluster_silhouette,
-    "sgd_classifier_incremental": learning.sgd_classifier_incremental,
-    "sgd_regressor_incremental": learning.sgd_regressor_incremental,
-    "state_city_report_lines": accidents.state_city_report_lines,
-    "stream_score_classifiers": learning.stream_score_classifiers,
-    "stream_score_kmeans": learning.stream_score_kmeans,
-    "stream_train_classifiers": learning.stream_train_classifiers,
-    "stream_train_kmeans": learning.stream_train_kmeans,
-    "subject_words": mail.subject_words,
-    "svm_spam_classifier": mail.svm_spam_classifier,
-    "validate_node_vectors": graph.validate_node_vectors,
-    "vocabulary_tfidf": mail.vocabulary_tfidf,
-}
+JOBS = {name: f for name, f in _functions(accidents, climate, graph, mail, jobs).items() if name.startswith("run_")}
+QUERIES = {name: f for name, f in _functions(accidents, climate, graph, learning, mail).items()
+           if _is_query(f) and name not in JOBS}

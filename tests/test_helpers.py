@@ -30,3 +30,19 @@ def test_command_line_parameters_are_those_of_the_query():
     assert parameters(climate.city_above_mean_counts, ["country=Côte d'Or"]) == {"country": "Côte d'Or"}
     with pytest.raises(ValueError):
         parameters(climate.city_above_mean_counts, ["town=x"])
+
+
+def test_rank_job_from_the_command_line_reads_text_and_json(spark, scratch, monkeypatch):
+    from meridian import __main__ as command
+    from meridian.sources.graph_files import parse_rank_lines
+    with open(f"{scratch}/links.txt", "w", encoding="utf-8") as handle:
+        handle.write("# made-up links\n1 2\n2 1\n2 3\n")
+    with open(f"{scratch}/vectors.json", "w", encoding="utf-8") as handle:
+        handle.write('{"1": [1, 0], "2": [1, 0], "3": [0, 1]}')
+    monkeypatch.setattr(command, "build_session", lambda *_, **__: spark)
+    assert command.main(["run_rank_job", "--set", f"lines_path={scratch}/links.txt", f"run_dir={scratch}/run",
+                         f"vectors_path={scratch}/vectors.json", "max_iter=1"]) == 0
+    lines = spark.read.option("recursiveFileLookup", True).text(f"{scratch}/run/rank_text").withColumnRenamed("value", "line")
+    assert {r.node: r.rank for r in parse_rank_lines(lines).collect()} == {1: 0.57, 2: 1.0, 3: 0.15}
+    with pytest.raises(SystemExit):
+        command.main(["run_rank_job", "--set", "run_dir=x"])

@@ -1,4 +1,5 @@
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,10 @@ def test_embeddings_json_object(spark, scratch):
         handle.write(json.dumps({"1": [0.5, -0.25], "12": [0.0, 1.0]}, indent=2))
     got = sorted((r.node, r.embedding) for r in read_embeddings_json(spark, path).collect())
     assert got == [(1, [0.5, -0.25]), (12, [0.0, 1.0])]
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write('{"5": null, "6": [], "7": [1e-3, null], "8": null}')
+    got = {r.node: r.embedding for r in read_embeddings_json(spark, path).collect()}
+    assert got == {5: None, 6: [], 7: [0.001, None], 8: None}
 
 
 def test_rank_lines_round_trip(spark):
@@ -32,12 +37,18 @@ def test_emails_csv_multiline(spark, scratch):
         handle.write('Subject,Message,Spam/Ham\nhello,"short body",ham\noffer,"line one\nline ""two"", end",spam\n')
     got = sorted((r.subject, r.message, r.spam_ham) for r in read_emails_csv(spark, path).collect())
     assert got == [("hello", "short body", "ham"), ("offer", 'line one\nline "two", end', "spam")]
+    ids = {r.subject: r.message_id for r in read_emails_csv(spark, path).collect()}
+    # The same emails in another order, over two files.
+    for number, row in enumerate(['offer,"line one\nline ""two"", end",spam', 'hello,"short body",ham']):
+        os.makedirs(f"{scratch}/parts", exist_ok=True)
+        with open(f"{scratch}/parts/{number}.csv", "w", encoding="utf-8") as handle:
+            handle.write(f"Subject,Message,Spam/Ham\n{row}\n")
+    assert ids == {r.subject: r.message_id for r in read_emails_csv(spark, f"{scratch}/parts").collect()}
 
 
 def test_text_feed_stream_dedups_by_content(spark, scratch):
     from meridian.streaming.feed import read_text_feed_stream
     source = f"{scratch}/feed"
-    import os
     os.makedirs(source)
     # Made-up envelopes; the first is sent twice.
     env = '{"0": {"s": "Hi", "m": "Body", "c": "ham"}}'
