@@ -30,9 +30,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the 400-byte strings that occur again; those with nothing left go. A character that a cut
-    splits is dropped."""
-    found = repeats.without_repeats(_wrapped(docs), length=400)
+    """Documents without the 250-byte strings that occur again; those with nothing left go. Few passages of more than
+    50 words are shorter than that. A character that a cut splits is dropped."""
+    found = repeats.without_repeats(_wrapped(docs), length=250, reaches=(192, 16, 1))
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(rest)
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}

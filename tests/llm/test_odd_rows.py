@@ -58,6 +58,14 @@ def test_stages_keep_the_columns_of_documents(spark, docs, scratch):
         assert {r.kept for r in kept.collect()} == {"own kept"}
 
 
+def test_a_passage_of_51_words_is_cut_from_different_documents(spark, scratch):
+    passage = " ".join(f"w{i:04}" for i in range(51))  # 305 bytes
+    own = {i: " ".join(f"own{i}x{j}" for j in range(60)) for i in (1, 2, 3)}
+    rows = [(1, f"{own[1]}\n{passage}\r"), (2, f"{passage}\t{own[2]}"), (3, own[3])]
+    kept = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: f"{own[1]}\n\r", 2: f"\t{own[2]}", 3: own[3]}
+
+
 def test_held_out_labels_are_told_apart(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
