@@ -17,6 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meridian.llm.simhash import near_duplicates
+from meridian.llm.tables import stored, texts
+
 PUNCTUATION = "\"'“”„«»‹›‘’.,;:!?()[]{}…-–—*_"
 OPENING, CLOSING = ("\"", "“", "„", "«", "‹"), ("\"", "”", "“", "»", "›")
 STEM_LENGTHS = range(4, 9)
@@ -127,14 +130,16 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_stems: i
     """Learns from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic: 0/1).
 
     At most ``max_rows`` labelled documents are read, chosen by a hash of doc_id; of copies and near copies, told by
-    their longest word, one counts, so that a copied text does not make its ordinary words look toxic. Stems are the
-    shortest word starts that are much more frequent in toxic documents. Without labels every text scores the same.
+    SimHash fingerprints of the whole text, the one with the smallest doc_id counts, so that a copied text does not
+    make its ordinary words look toxic. Stems are the shortest word starts that are much more frequent in toxic
+    documents. Without labels every text scores the same.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    longest = F.array_max(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.struct(F.length(w), w)))
-    rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-            .withColumn("longest", longest).dropDuplicates(["longest"]).select("text", "toxic").persist())
+    labelled = stored(texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(
+        F.min("text").alias("text")), "labelled-texts")
+    firsts = near_duplicates(labelled).where("doc_id = component_id").select("doc_id")
+    rows = labelled.join(F.broadcast(firsts), "doc_id", "left_semi").select("text", "toxic").persist()
     try:
         sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
         toxic, clean = sizes.get(1, 0), sizes.get(0, 0)

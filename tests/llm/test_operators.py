@@ -101,6 +101,16 @@ def test_automaton_finds_the_closest_stem():
     assert [automaton.find(w) for w in ("snarling", "snrl", "snaarl", "grvmble", "calm", "")] == [(0, 1), (1, 1), (1, 1), (1, 0), None, None]
 
 
+def test_texts_that_share_their_longest_word_all_teach(spark):
+    # Made-up comments; "grumblesome" stands in for an insult.
+    rows = [(i, f"you{i} are{i} grumblesome today{i}", 1) for i in range(8)] + [(i, f"see{i} you{i} at{i} noon{i}", 0) for i in range(10, 40)]
+    rows += [(i, rows[0][1], 0) for i in range(50, 60)]  # copies of the first, whose label counts
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    models = [toxicity.fit(d.select("doc_id", "text"), d.select("doc_id", "toxic")) for d in (docs, docs.orderBy(F.desc("doc_id")))]
+    assert "grum" in models[0].stems and models[0] == models[1]
+    assert models[0].probability({(models[0].stems.index("grum"), 0, False)}) > 0.5
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     words = [f"w{i}" for i in range(900)]
     frame = spark.createDataFrame([(1, " ".join(words[:600]), " ".join(words[200:800])), (2, "a b", "a  B"), (3, None, "")],
