@@ -9,9 +9,10 @@ from meridian.llm.components import connected_components
 from meridian.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: A page's own statement of its address: a canonical link, or a refresh that sends the reader on.
-CANONICAL_LINK = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
-REFRESH_LINK = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
+#: A page's own statements of its address: canonical links, and refreshes that send the reader on. The first ``href`` or
+#: ``url`` of a tag counts, as a later one may be part of the address.
+CANONICAL_LINK = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*?(?<![\w-])href\s*=\s*[\"']?([^\"'\s>]+)"
+REFRESH_LINK = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*?(?<![\w-])url\s*=\s*[\"']?([^\"'\s>]+)"
 
 
 def host_of(url: Column) -> Column:
@@ -29,6 +30,30 @@ def _after_scheme(url: Column) -> Column:
     return F.coalesce(F.when(at > 0, F.substring(url, at + 3, F.length(url))), F.lit(""))
 
 
+def resolved(target: Column, host: Column, path: Column) -> Column:
+    """The address that a link on the page at ``host`` and ``path`` leads to."""
+    folder = F.regexp_replace(path, r"[^/]*$", "")
+    whole = F.when(target.startswith("/"), path_part(target)).when(path_part(target) == "", path).otherwise(
+        F.concat(F.when(folder == "", F.lit("/")).otherwise(folder), path_part(target)))
+    return F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target).when(
+        target.startswith("//"), F.concat(F.lit("http:"), target)).otherwise(
+        F.concat(F.lit("http://"), host, without_dots(whole)))
+
+
+def path_part(target: Column) -> Column:
+    """A relative link up to ``?``, ``#`` or the end."""
+    return F.regexp_extract(target, r"^[^?#]*", 0)
+
+
+def without_dots(path: Column) -> Column:
+    """A path whose ``.`` and ``..`` steps are taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    kept = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(
+        F.concat(done, F.array(step))))
+    return F.when(path == "", path).otherwise(F.concat(F.lit("/"), F.array_join(kept, "/")))
+
+
 def matching_rules(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
     """The (host, path, verdict) rules that fit, longest first, as structs (rule, verdict).
 
@@ -56,16 +81,15 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]], default: str = "a
     fits any address there, else blocked if a block rule does, else ``default``. A null or unreadable URL has an empty
     host and path and takes ``default``, unless its own page links to another address; repeated rows each stay.
     """
-    link = F.coalesce(*(F.nullif(F.regexp_extract("html", p, 1), F.lit("")) for p in (CANONICAL_LINK, REFRESH_LINK)))
+    links = F.concat(*(F.regexp_extract_all("html", F.lit(p), F.lit(1)) for p in (CANONICAL_LINK, REFRESH_LINK)))
     rows = stored(pages.select(F.col("page_id").cast("long").alias("page_id"), host_of(F.col("url")).alias("host"),
-                               path_of(F.col("url")).alias("path"), link.alias("target")), "page-addresses")
-    target = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).when(
-        F.col("target").startswith("/"), F.concat(F.lit("http://"), "host", "target")).otherwise(F.col("target"))
+                               path_of(F.col("url")).alias("path"), links.alias("targets")), "page-addresses")
     fit = F.get(matching_rules(F.col("host"), F.col("path"), rules), F.lit(0))
     rows = rows.select("page_id", "host", "path", fit.alias("fit"), _node(F.col("host"), F.col("path")).alias("node"),
-                       target.alias("target"))
+                       "targets")
     own = rows.select(F.col("node").alias("a"), F.xxhash64(canonical(F.col("host"), F.col("path"))).alias("b")).where("a is not null")
-    stated = rows.where("target is not null").select(
+    stated = rows.select("node", "host", "path", F.explode("targets").alias("target")).select(
+        "node", resolved(F.col("target"), F.col("host"), F.col("path")).alias("target")).select(
         F.col("node").alias("a"), _node(host_of(F.col("target")), path_of(F.col("target"))).alias("b"))
     found = connected_components(own.union(stated)).withColumnRenamed("component", "root")
     placed = rows.select("page_id", "host", "path", "fit", "node").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -96,6 +96,18 @@ def test_allow_rules_go_before_block_rules_among_aliases(spark):
                      5: (None, "allow"), 6: ("good.org/b", "allow")}
 
 
+def test_every_stated_link_of_a_page_is_followed(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [(1, "http://a.org/d/one", canonical.format("http://b.org/x") + refresh.format("http://bad.org/x?url=y")),
+            (2, "http://b.org/x", ""), (3, "http://c.org/d/two", canonical.format("page.php?q#f")), (4, "http://c.org/d/page.php", refresh.format("../up/./z")),
+            (5, "http://c.org/up/z", refresh.format("//bad.org/x")), (6, "http://e.org", canonical.format("k")), (7, "http://e.org/k", refresh.format("http://bad.org/x")),
+            (8, "http://f.org/d/y", canonical.format("?q") + refresh.format("mailto:bad.org"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge(pages.union(spark.createDataFrame(
+        [(9, "http://bad.org/x", None)], pages.schema)), [("bad.org", "/", "block")]).collect()}
+    assert found == {i: "block" for i in range(1, 10) if i != 8} | {8: "allow"}
+
+
 def test_automaton_finds_the_closest_stem():
     automaton = toxicity.StemAutomaton(["grumble", "snarl"])  # harmless stand-ins for a learned lexicon
     assert [automaton.find(w) for w in ("snarling", "snrl", "snaarl", "grvmble", "calm", "")] == [(0, 1), (1, 1), (1, 1), (1, 0), None, None]
