@@ -76,7 +76,7 @@ def featurize(emails: DataFrame, features: str, vocab: list[str] | None) -> tupl
 
 
 def train_classifiers(spark: SparkSession, emails: DataFrame, states: dict, features: str = "tfidf",
-                      groups: int = TRAINING_GROUPS, epochs: int = 3) -> dict:
+                      groups: int = TRAINING_GROUPS, epochs: int = 5) -> dict:
     """Updates the four classifier states with training emails (line_id, row_no, message, label)."""
     emails = emails.withColumn("class", NB.class_name(F.col("label")))
     emails = emails.persist(StorageLevel.MEMORY_AND_DISK)

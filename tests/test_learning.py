@@ -182,3 +182,10 @@ def test_clustering_steps_do_not_grow_with_the_feed(spark):
     state, log = L.train_kmeans(spark, emails, None, patience=10 ** 9)
     assert state["batches"] == L.CLUSTER_GROUPS
     assert [row[0] for row in log if row[1] == 0] == list(range(L.CLUSTER_GROUPS))
+
+
+def test_linear_models_pass_five_times_over_each_training_group(spark):
+    emails = spark.range(40).selectExpr("id as line_id", "0L as row_no", "concat('word', id % 7, ' other') as message",
+                                        "cast(id % 2 as double) as label")
+    states = L.train_classifiers(spark, emails, L.new_classifiers("tfidf"))
+    assert {states[name]["steps"] for name in ("linear_classifier", "linear_regressor")} == {5 * L.TRAINING_GROUPS}
