@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import packing, repeats, simhash, token_files, toxicity, url_filter, vectors, word_bpe
+from meridian.llm import filter_audit, packing, repeats, simhash, token_files, toxicity, url_filter, vectors, word_bpe
 from meridian.llm.tables import read_texts
 from meridian.session import new_run_dir
 
@@ -83,3 +83,9 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.without_repeats(read_texts(spark, folder), length=400)
     return found.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in all 120 orders of applying them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return filter_audit.audit_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
