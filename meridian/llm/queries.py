@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import filter_audit, packing, repeats, simhash, token_files, toxicity, url_filter, vectors, word_bpe
-from meridian.llm.tables import read_texts
+from meridian.llm import filter_audit, packing, repeats, simhash, token_files, toxicity, url_filter, vectors, warc, word_bpe
+from meridian.llm.tables import read_texts, stored
 from meridian.session import new_run_dir
 
 #: (host, path, verdict) rules of the page filter.
@@ -89,3 +89,13 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove from the documents of each language, in all 120 orders of applying them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return filter_audit.audit_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to WARC archives and lists the captures that the archives hold."""
+    written = new_run_dir(spark, "web-archives")
+    warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), written)
+    found = warc.captures(stored(warc.read_records(spark, written).drop("payload"), "archive-records"))
+    about = F.get("metadata", F.lit(0))["fields"]
+    return found.select(about["page-id"].cast("long").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+                        about["refers-to-page-id"].cast("long").alias("refers_to"))
