@@ -90,12 +90,15 @@ def without_repeats(docs: DataFrame, length: int = 400, reaches: tuple[int, ...]
     repeated = []
     for reach in reaches:
         found = stored(_find_spans(regions, length, reach), "spans")
-        wholes = found.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.max(F.struct("text_key", "region", "at", "starts")).alias("one"))
-        cores = wholes.groupBy("core").agg(F.count("*").alias("forms"), F.sum("copies").alias("total")).where("total > 1")
-        shared = stored(wholes.join(cores, "core").select("core", "whole", "copies", "forms", "one.*"), "shared-spans")
-        repeated.append(found.join(shared.where("copies > 1").select("core", "whole"), ["core", "whole"]).select("text_key", "at", "starts"))
+        cores = found.groupBy("core").agg(F.count("*").alias("total")).where("total > 1").select("core")
+        shared = stored(found.join(cores, "core", "left_semi"), "shared-spans")
+        wholes = stored(shared.groupBy("core", "whole").agg(
+            F.count("*").alias("copies"), F.max(F.struct("text_key", "region", "at", "starts")).alias("one")), "span-forms")
+        repeated.append(shared.join(wholes.where("copies > 1").select("core", "whole"), ["core", "whole"], "left_semi")
+                        .select("text_key", "at", "starts"))
         if reach > 1:
-            regions = stored(_set_aside(regions, shared.where("forms > 1"), length), "regions")
+            contested = wholes.groupBy("core").agg(F.count("*").alias("forms")).where("forms > 1").select("core")
+            regions = stored(_set_aside(regions, wholes.join(contested, "core", "left_semi").select("one.*"), length), "regions")
     marks = reduce(DataFrame.union, repeated).distinct().groupBy("text_key").agg(
         F.collect_list("at").alias("ats_"), F.collect_list("starts").alias("starts_"))
     marked = docs.join(marks.withColumnRenamed("text_key", "text_key_"), "text_key_", "left").drop("text_key_")
