@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -33,6 +34,20 @@ def byte_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def library_encoder(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def encode(path: str, text: str) -> np.ndarray:
-    """Token ids of a text, without added start or end; a special token spelled out in the text gives its id."""
-    return np.asarray(byte_encoder(path).encode_to_numpy(text, allowed_special="all"), np.uint32)
+    """Token ids of a text, without added start or end; a special token spelled out in the text gives its id.
+
+    The fast encoder's pattern matcher gives up on very long white space. Such texts go to the ``tokenizers`` library.
+    """
+    try:
+        return np.asarray(byte_encoder(path).encode_to_numpy(text, allowed_special="all"), np.uint32)
+    except ValueError:
+        return np.asarray(library_encoder(path).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.byte_tokens import byte_encoder
+from meridian.llm.byte_tokens import encode
 from meridian.llm.tables import text_runs, texts
 
 
@@ -90,8 +90,7 @@ def count_edited(docs: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame
         F.coalesce("inserted", F.lit("")).alias("inserted")))).alias("edits"))
 
     def counts(frames):
-        encoder = byte_encoder(tokenizer)
-        count = lambda text: len(encoder.encode_to_numpy(text, allowed_special="all"))
+        count = lambda text: len(encode(tokenizer, text))
         for frame in frames:
             for run in text_runs(frame):
                 rows = []

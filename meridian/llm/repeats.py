@@ -90,7 +90,8 @@ def without_repeats(docs: DataFrame, length: int = 400, reaches: tuple[int, ...]
     repeated = []
     for reach in reaches:
         found = stored(_find_spans(regions, length, reach), "spans")
-        cores = found.groupBy("core").agg(F.count("*").alias("total")).where("total > 1").select("core")
+        # Written first, so that the join may split the rows of a frequent core over tasks.
+        cores = stored(found.groupBy("core").agg(F.count("*").alias("total")).where("total > 1").select("core"), "shared-cores")
         shared = stored(found.join(cores, "core", "left_semi"), "shared-spans")
         wholes = stored(shared.groupBy("core", "whole").agg(
             F.count("*").alias("copies"), F.max(F.struct("text_key", "region", "at", "starts")).alias("one")), "span-forms")

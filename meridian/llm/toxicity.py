@@ -132,7 +132,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_stems: i
     At most ``max_rows`` labelled documents are read, chosen by a hash of doc_id; of copies and near copies, told by
     SimHash fingerprints of the whole text, the one with the smallest doc_id counts, so that a copied text does not
     make its ordinary words look toxic. Stems are the shortest word starts that are much more frequent in toxic
-    documents. Without labels every text scores the same.
+    documents; of more than ``max_stems``, those stay that tell most, by their toxic documents times their log odds. Without
+    labels every text scores the same.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -146,12 +147,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_stems: i
         found = rows.mapInPandas(_count_stems, "stem string, toxic long, clean long").groupBy("stem").agg(
             F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-        best = found.where(F.col("toxic") >= 3).where(odds > 3).orderBy(F.desc("toxic"), F.length("stem"), "stem").limit(20 * max_stems)
-        stems: list[str] = []
-        for stem in sorted((row["stem"] for row in best.collect()), key=len):
+        found = found.withColumn("told", F.col("toxic") * odds)
+        best = found.where(F.col("toxic") >= 3).where(odds > 3).orderBy(F.desc("told"), F.length("stem"), "stem").limit(20 * max_stems)
+        told, stems = {row["stem"]: row["told"] for row in best.collect()}, []
+        for stem in sorted(told, key=len):
             if not any(stem.startswith(known) for known in stems):
                 stems.append(stem)
-        stems = stems[:max_stems]
+        most = set(sorted(stems, key=lambda stem: (-told[stem], stem))[:max_stems])
+        stems = [stem for stem in stems if stem in most]
 
         def kinds(frames):
             hits = WordHits(StemAutomaton(stems))

@@ -1,6 +1,8 @@
 import corpus_pipeline
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from meridian.llm import edited_counts, packing, queries, repeats, simhash, token_files, toxicity, vectors, weighted_sampling
 
@@ -58,6 +60,40 @@ def test_stages_keep_the_columns_of_documents(spark, docs, scratch):
         assert {r.kept for r in kept.collect()} == {"own kept"}
 
 
+def test_near_copies_are_told_by_text_not_by_id(spark, scratch):
+    own = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(None, own[0]), (7, own[1]), (7, own[2]), (8, own[3]), (5, own[3]), (None, own[3]), (None, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, scratch).collect()]
+    assert sorted(kept, key=str) == sorted([(None, own[0]), (7, own[1]), (7, own[2]), (5, own[3]), (9, "")], key=str)
+
+
+def test_cuts_drop_broken_characters_only(spark, scratch):
+    shared = "é" * 200
+    rows = [(1, "\ufffd\x1a1 own \x1a" + shared + "ê\ufffd end"), (2, "other " + shared + "ë")]  # é, ê and ë share their first byte
+    kept = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: "\ufffd\x1a1 own \x1a\ufffd end", 2: "other "}
+
+
+def test_whole_pipeline(spark, scratch):
+    """Made-up documents: toxic ones, copies, a shared passage, rows without an id."""
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    toxic = [(i, f"{words(f't{i}x', 12)} you grumblehead {words(f'u{i}x', 5)}") for i in range(30)]
+    clean = [(i, words(f"c{i}x", 30)) for i in range(100, 130)]
+    shared = words("shared", 60)
+    rows = [*toxic, *clean, (200, clean[0][1]), (201, words("p", 30) + " " + shared), (202, shared + " " + words("q", 30)), (None, words("n", 20))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 100)) for i, _ in toxic + clean], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    pieces = sorted(corpus_pipeline.run(spark, scratch).collect(), key=lambda r: (str(r.doc_id), r.start))
+    tokenizer = Tokenizer.from_file(queries.vocabulary("byte_bpe_50k.json"))
+    found = {}
+    for piece in pieces:
+        found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    texts = {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in found.items()}
+    assert all(ids[-1] == 0 for ids in found.values())
+    assert texts == dict(clean) | {201: words("p", 30) + " ", 202: " " + words("q", 30), None: words("n", 20)}
+
+
 def test_a_passage_of_51_words_is_cut_from_different_documents(spark, scratch):
     passage = " ".join(f"w{i:04}" for i in range(51))  # 305 bytes
     own = {i: " ".join(f"own{i}x{j}" for j in range(60)) for i in (1, 2, 3)}

@@ -130,3 +130,21 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     found = weighted_sampling.fingerprints(frame, ["text", "other"], samples=512)
     near = {r.doc_id: r.near for r in found.select("doc_id", weighted_sampling.likeness(F.col("text"), F.col("other")).alias("near")).collect()}
     assert abs(near[1] - 0.5) < 0.1 and near[2] == near[3] == 1
+
+
+def test_very_long_white_space(spark, scratch):
+    """Longer than the fast encoder can match; it must not fail the whole table."""
+    texts = [" " * 1_500_000, "a" + "\n" * 1_500_000 + "b"]
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    edits = spark.createDataFrame([(0, 0, 0, 0, "")], "doc_id long, step int, start long, removed long, inserted string")
+    path = vocabulary("byte_bpe_50k.json")
+    pieces = packing.pack(docs, path, end_id=0).orderBy("doc_id", "start").collect()
+    for i in range(2):
+        assert np.concatenate([np.frombuffer(r.ids, "<u4") for r in pieces if r.doc_id == i]).tolist() == ids[i] + [0]
+    token_files.write_token_files(docs, path, 2, f"{scratch}/ids")
+    read = token_files.read_token_files(spark, f"{scratch}/ids").orderBy("doc_id").collect()
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in read] == [ids[0] + [2], ids[1] + [2]]
+    counted = edited_counts.count_edited(docs, edits, path).orderBy("doc_id").collect()
+    assert [r.tokens_before for r in counted] == [len(ids[0]), len(ids[1])]
