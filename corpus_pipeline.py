@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import packing, repeats, simhash, toxicity
@@ -22,19 +22,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest doc_id, of each group linked by SimHash fingerprints of 3-word shingles that
-    differ in at most 3 bits. Rows without a doc_id go."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group linked by SimHash fingerprints of 3-word shingles that differ in at most 3 bits.
+
+    Rows are told apart by their texts, not by doc_id, which may be null or used twice. Of equal texts the smallest doc_id
+    stays. They are brought together before the shuffle, so a text with very many copies costs no more than others."""
+    keyed = _wrapped(docs).withColumn("text", F.coalesce("text", F.lit(""))).withColumn("key", F.xxhash64("text"))
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    last = F.lit((1 << 63) - 1)
+    first = keyed.groupBy("key", F.crc32(F.col("text").cast("binary")).alias("check")).agg(
+        F.min_by("document", F.coalesce(F.col("document.doc_id").cast("long"), last)).alias("document"))
+    return first.join(kept, "key", "left_semi").select("document.*")
+
+
+def without_split_characters(data: Column) -> Column:
+    """The text of some bytes without those that are no whole character. A real replacement character stays: it is written in
+    another way while the broken ones are removed."""
+    marked = F.replace(F.replace(data.cast("string"), F.lit("\x1a"), F.lit("\x1a0")), F.lit("\ufffd"), F.lit("\x1a1"))
+    whole = F.replace(F.make_valid_utf8(marked), F.lit("\ufffd"), F.lit(""))
+    return F.replace(F.replace(whole, F.lit("\x1a1"), F.lit("\ufffd")), F.lit("\x1a0"), F.lit("\x1a"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the 250-byte strings that occur again; those with nothing left go. Few passages of more than
     50 words are shorter than that. A character that a cut splits is dropped."""
     found = repeats.without_repeats(_wrapped(docs), length=250, reaches=(192, 16, 1))
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(rest)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(without_split_characters(F.col("kept")))
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return found.withColumn("text", text).where("n_removed = 0 or text <> ''").select(
         *(changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
