@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import accidents as A
 from meridian.operators import places as P
+from meridian.operators.hot_spots import dense_areas
 from meridian.sources.accidents import read_accidents
 from meridian.sources.tables import read_table, table_path
 from meridian.sources.text_sinks import write_lines, write_report
@@ -105,6 +106,14 @@ def hazard_accidents_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.groupBy("state", "city").agg(F.count(F.lit(1)).alias("n"))
 
 
+def accident_black_spots(spark: SparkSession, data_dir: str, eps: float = 0.02, min_points: int = 5) -> DataFrame:
+    """Connected areas where every accident has at least ``min_points`` (itself included) within ``eps`` degrees."""
+    located = _raw(spark, data_dir).select("ID", F.col("Start_Lat").alias("lat"), F.col("Start_Lng").alias("lng")).where(
+        "abs(lat) < double('infinity') and abs(lng) < double('infinity')")
+    points = located.groupBy(F.col("ID").alias("id")).agg(F.min(F.struct("lat", "lng")).alias("at")).select("id", "at.*")
+    return dense_areas(points, eps, min_points).withColumnRenamed("n_points", "n_accidents")
+
+
 def run_hour_report(spark: SparkSession, accidents_path: str, out_dir: str) -> DataFrame:
     """The hour job: ``hour n`` lines ascending by hour, and the rows with an unreadable start time."""
     raw = read_accidents(spark, accidents_path)

@@ -14,8 +14,6 @@ from meridian.streaming import learners as L
 from meridian.streaming import store
 from meridian.streaming.feed import read_batches
 
-METRICS_SCHEMA = ("line_id bigint, model string, n_emails bigint, accuracy double, tp bigint, fp bigint, fn bigint, "
-                  "tn bigint")
 KMEANS_METRICS_SCHEMA = "line_id bigint, n_emails bigint, raw_accuracy double, aligned_accuracy double, silhouette double"
 
 
@@ -70,7 +68,7 @@ def stream_score_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_score_classifiers")
     J.run_classifier_training(spark, _feed_path(data_dir), root)
     J.run_classifier_scoring(spark, _feed_path(data_dir), root)
-    return read_batches(spark, f"{root}/metrics", METRICS_SCHEMA)
+    return read_batches(spark, f"{root}/metrics", L.METRICS_SCHEMA)
 
 
 def stream_train_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

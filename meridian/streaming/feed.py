@@ -1,7 +1,7 @@
 """Reading the email feed as a stream and decoding it batch by batch.
 
-Each feed line is one JSON envelope of emails. Lines are de-duplicated by ``line_id`` in the stream's state, so a
-replayed line adds nothing, and every micro-batch is written to a new attempt folder keyed by its batch id: readers
+Each feed line is one JSON envelope of emails. Lines of a Parquet feed are de-duplicated by ``line_id`` in the stream's
+state, so a replayed line adds nothing; plain text lines are told apart by their place. And every micro-batch is written to a new attempt folder keyed by its batch id: readers
 take the newest complete attempt of each batch, so a batch run again after a failure replaces its earlier output
 instead of adding to it, and nothing is deleted.
 """
@@ -58,34 +58,49 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path).dropDuplicates(["line_id"])
 
 
-def read_text_feed_stream(spark: SparkSession, fmt: str = "text", feed: str = "train", **options) -> DataFrame:
-    """Envelopes arriving as plain text lines (files with ``fmt='text'``, or ``fmt='socket'`` with host and port).
+def read_text_feed_stream(spark: SparkSession, source: str, feed: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """(feed, envelope): plain text lines, one envelope each, as an unbounded table.
 
-    Such lines carry no id, so ``line_id`` is a 64-bit hash of the line: a line sent again is recognised as a
-    replay. ``sent_at`` is the arrival time and every line belongs to ``feed``.
+    ``source`` is a folder of text files, each complete when it appears, or ``socket://host:port``. Such lines carry no
+    id: what tells them apart is their place, so equal lines both count (see :func:`with_line_ids`).
     """
-    reader = spark.readStream.format(fmt)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    lines = reader.load()
-    return (lines.select(F.xxhash64("value").alias("line_id"), F.lit(feed).alias("feed"),
-                         F.localtimestamp().alias("sent_at"), F.col("value").alias("envelope"))
-            .dropDuplicates(["line_id"]))
+    if source.startswith("socket://"):
+        host, _, port = source.removeprefix("socket://").rpartition(":")
+        lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    else:
+        reader = spark.readStream
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        lines = reader.text(stream_source_path(spark, source))
+    return lines.select(F.lit(feed).alias("feed"), F.col("value").alias("envelope"))
+
+
+def with_line_ids(batch: DataFrame) -> DataFrame:
+    """``batch`` with a ``line_id`` where it has none: the line's place in the files of its micro-batch, in reading order.
+
+    A stream reads each file in one micro-batch only, and a micro-batch run again after a failure replaces its earlier
+    results, so batch and place together name a line for good."""
+    return batch if "line_id" in batch.columns else batch.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def run_feed(spark: SparkSession, source: str, checkpoint: str,
              handle_batch: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None,
-             available_now: bool = True, processing_time: str = "5 seconds"):
+             available_now: bool = True, processing_time: str = "5 seconds", text_feed: str | None = None):
     """Runs ``handle_batch(lines, batch_id)`` over the feed; non-empty batches only.
 
+    ``source`` holds Parquet files of feed lines, or plain text lines of the feed that ``text_feed`` names.
+
     With ``available_now`` the query processes what is there and stops; otherwise it triggers every
     ``processing_time``. A restart with the same ``checkpoint`` continues after the last committed batch.
     """
     def guarded(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            handle_batch(batch, batch_id)
+            handle_batch(with_line_ids(batch), batch_id)
 
-    writer = (read_feed_stream(spark, source, max_files_per_trigger).writeStream
+    lines = (read_text_feed_stream(spark, source, text_feed, max_files_per_trigger) if text_feed
+             else read_feed_stream(spark, source, max_files_per_trigger))
+    writer = (lines.writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(guarded))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     query = writer.start()

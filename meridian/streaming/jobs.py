@@ -1,7 +1,8 @@
 """Streaming jobs on the email feed: train and score the classifiers, train and score the clustering.
 
-Every job reads the feed with :func:`meridian.streaming.feed.read_feed_stream` and handles each non-empty
-micro-batch in ``foreachBatch``. Trainers resume their models from the newest stored version below the batch id
+Every job reads the feed with :func:`meridian.streaming.feed.run_feed`, from Parquet files or, with ``text=True``, from plain
+text lines (files or a socket) that all belong to the feed the job reads. It handles each non-empty micro-batch in
+``foreachBatch``. Trainers resume their models from the newest stored version below the batch id
 and store a new version under it, so a restarted query neither loses nor repeats training. Scorers write their
 metrics to a new attempt folder per batch id; readers take the newest complete attempt, so a replayed batch
 replaces its rows rather than duplicating them.
@@ -18,7 +19,7 @@ from meridian.attempts import attempt_folder
 from meridian.operators import mail as M
 from meridian.streaming import learners as L
 from meridian.streaming import store
-from meridian.streaming.feed import EMAIL_COLUMNS, run_feed
+from meridian.streaming.feed import EMAIL_COLUMNS, read_batches, run_feed
 
 
 def _emails(lines: DataFrame, feed: str) -> DataFrame:
@@ -26,20 +27,20 @@ def _emails(lines: DataFrame, feed: str) -> DataFrame:
     return M.complete_emails(entries).select(*EMAIL_COLUMNS)
 
 
-def _quarantine(lines: DataFrame, out: str, batch_id: int) -> None:
+def _quarantine(lines: DataFrame, folder: str, batch_id: int) -> None:
     bad = lines.where(M.envelope_entries(F.col("envelope")).isNull()).select("line_id", "feed", "envelope")
-    bad.write.parquet(attempt_folder(f"{out}/quarantine", batch_id))
+    bad.write.parquet(attempt_folder(folder, batch_id))
 
 
 def run_classifier_training(spark: SparkSession, source: str, root: str, features: str = "tfidf",
                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                            groups: int = L.TRAINING_GROUPS):
+                            groups: int = L.TRAINING_GROUPS, text: bool = False):
     """Trains the four classifiers on the training lines of the feed; models live in ``root/models``, those of each kind
     of features (``tfidf`` or ``cv``) apart, with their own progress through the feed."""
     models = f"{root}/models"
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        _quarantine(lines, root, batch_id)
+        _quarantine(lines, f"{root}/quarantine", batch_id)
         emails = _emails(lines, "train")
         if emails.isEmpty():
             return
@@ -47,26 +48,49 @@ def run_classifier_training(spark: SparkSession, source: str, root: str, feature
         states = L.train_classifiers(spark, emails, states, features, groups=groups)
         L.save_classifiers(spark, models, batch_id, states)
 
-    return run_feed(spark, source, f"{root}/_checkpoint_train_{features}", handle, max_files_per_trigger, available_now)
+    return run_feed(spark, source, f"{root}/_checkpoint_train_{features}", handle, max_files_per_trigger, available_now,
+                    text_feed="train" if text else None)
 
 
 def run_classifier_scoring(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
-                           available_now: bool = True, features: str = "tfidf"):
-    """Scores the stored classifiers on every test line; metrics per batch in ``root/metrics``."""
+                           available_now: bool = True, features: str = "tfidf", text: bool = False):
+    """Scores the stored classifiers on every test line; metrics per batch in ``root/metrics``.
+
+    Text lines that are no JSON object go to ``root/quarantine_test``; those of a Parquet feed are set aside in training."""
     states = L.load_classifiers(spark, f"{root}/models", features)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
+        if text:
+            _quarantine(lines, f"{root}/quarantine_test", batch_id)
         emails = _emails(lines, "test")
         if emails.isEmpty():
             return
         L.score_classifiers(spark, emails, states).write.parquet(attempt_folder(f"{root}/metrics", batch_id))
 
-    return run_feed(spark, source, f"{root}/_checkpoint_score", handle, max_files_per_trigger, available_now)
+    return run_feed(spark, source, f"{root}/_checkpoint_score", handle, max_files_per_trigger, available_now,
+                    text_feed="test" if text else None)
+
+
+def run_text_feeds(spark: SparkSession, train_source: str, test_source: str, root: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Trains the classifiers on one stream of plain text lines, then scores them on another.
+
+    One row per model: emails trained and scored, confusion counts with spam as the positive class, and the accuracy, null
+    if nothing was scored. Calling it again with the same ``root`` goes on after the last finished micro-batch.
+    """
+    run_classifier_training(spark, train_source, root, max_files_per_trigger=max_files_per_trigger, text=True)
+    run_classifier_scoring(spark, test_source, root, max_files_per_trigger=max_files_per_trigger, text=True)
+    trained = L.classifier_summary(spark, L.load_classifiers(spark, f"{root}/models", "tfidf")).select("model", "emails_trained")
+    counts = {name: F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_emails", "tp", "fp", "fn", "tn")}
+    scored = trained.join(read_batches(spark, f"{root}/metrics", L.METRICS_SCHEMA), "model", "left").groupBy(
+        "model", "emails_trained").agg(*counts.values())
+    return scored.withColumnRenamed("n_emails", "emails_scored").withColumn(
+        "accuracy", F.try_divide(F.col("tp") + F.col("tn"), F.col("emails_scored")))
 
 
 def run_kmeans_training(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True, processing_time: str = "5 seconds", tol: float = 0.01,
-                        patience: int = 3, groups: int = L.CLUSTER_GROUPS):
+                        patience: int = 3, groups: int = L.CLUSTER_GROUPS, text: bool = False):
     """Trains the two centroids until the small-drift rule holds; the first batch after that stops the query."""
     stop = threading.Event()
 
@@ -83,7 +107,7 @@ def run_kmeans_training(spark: SparkSession, source: str, root: str, max_files_p
         spark.createDataFrame(log, L.DRIFT_SCHEMA).write.parquet(attempt_folder(f"{root}/drift", batch_id))
 
     query = run_feed(spark, source, f"{root}/_checkpoint_kmeans", handle, max_files_per_trigger, available_now,
-                     processing_time)
+                     processing_time, "train" if text else None)
     if not available_now:
         while query.isActive and not stop.wait(1.0):
             pass
@@ -92,7 +116,7 @@ def run_kmeans_training(spark: SparkSession, source: str, root: str, max_files_p
 
 
 def run_kmeans_scoring(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
+                       available_now: bool = True, text: bool = False):
     """Assigns test emails to the stored centroids; per-line accuracy and silhouette in ``root/kmeans_metrics``."""
     state = store.load(spark, f"{root}/models", "kmeans")
 
@@ -102,4 +126,5 @@ def run_kmeans_scoring(spark: SparkSession, source: str, root: str, max_files_pe
             return
         L.score_kmeans(spark, emails, state).write.parquet(attempt_folder(f"{root}/kmeans_metrics", batch_id))
 
-    return run_feed(spark, source, f"{root}/_checkpoint_kmeans_score", handle, max_files_per_trigger, available_now)
+    return run_feed(spark, source, f"{root}/_checkpoint_kmeans_score", handle, max_files_per_trigger, available_now,
+                    text_feed="test" if text else None)

@@ -28,6 +28,8 @@ from meridian.plans.mail import COUNTED_WORDS, line_count_vectors, line_tfidf, t
 from meridian.streaming import store
 
 CLASSIFIERS = ("multinomial_nb", "bernoulli_nb", "linear_classifier", "linear_regressor")
+METRICS_SCHEMA = ("line_id bigint, model string, n_emails bigint, accuracy double, tp bigint, fp bigint, fn bigint, "
+                  "tn bigint")
 NUM_BUCKETS = 100
 KMEANS_BUCKETS = 5
 # Ranges of line ids that the linear models step through within one micro-batch.

@@ -1,4 +1,6 @@
+import json
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from meridian.plans import mail as MP
 from meridian.streaming import jobs as J
 from meridian.streaming import learners as L
 from meridian.streaming import store
+from meridian.streaming.feed import read_batches
 
 
 def _rows(df, cols):
@@ -45,6 +48,34 @@ def test_restarted_stream_ends_in_the_same_state(spark, data_root, scratch):
             assert x == pytest.approx(y, rel=1e-9, abs=1e-9)
 
 
+def test_text_feeds_count_equal_lines_and_resume(spark, scratch):
+    """Made-up feeds: three files that arrive one after another, with a line that occurs three times and broken lines."""
+    def line(*emails):
+        return json.dumps({str(i): {"s": "hi", "m": text, "c": kind} for i, (text, kind) in enumerate(emails)})
+
+    twice = line(("win cash now", "spam"), ("lunch at noon", "ham"))
+    files = [[twice, twice, "{"], [line(("cheap cash prize", "spam"), ("see you at noon", "ham")), "", "{}"], [twice]]
+    for feed in ("train", "test"):
+        os.makedirs(f"{scratch}/{feed}")
+    for i, lines in enumerate([*files, None]):
+        if lines:
+            for feed in ("train", "test"):
+                with open(f"{scratch}/{feed}/{i}.txt", "w") as file:
+                    file.write("\n".join(lines) + "\n")
+        rows = {r.model: r for r in J.run_text_feeds(spark, f"{scratch}/train", f"{scratch}/test", f"{scratch}/run").collect()}
+    assert set(rows) == set(L.CLASSIFIERS)
+    for r in rows.values():
+        assert (r.emails_trained, r.emails_scored, r.tp + r.fp + r.fn + r.tn) == (8, 8, 8)
+        assert r.accuracy == (r.tp + r.tn) / 8
+    once = L.load_classifiers(spark, f"{scratch}/run/models", "tfidf")["multinomial_nb"]
+    J.run_classifier_training(spark, f"{scratch}/train", f"{scratch}/other", text=True)
+    other = L.load_classifiers(spark, f"{scratch}/other/models", "tfidf")["multinomial_nb"]
+    assert once["class_count"] == other["class_count"] == [4, 4] and once["batches_trained"] == other["batches_trained"] == 4
+    assert [pytest.approx(row) for row in once["sums"]] == other["sums"]
+    bad = [r.envelope for feed in ("quarantine", "quarantine_test") for r in read_batches(spark, f"{scratch}/run/{feed}", "envelope string").collect()]
+    assert sorted(bad) == ["", "", "{", "{"]
+
+
 def test_replayed_batch_does_not_train_twice(spark, scratch):
     store.save(spark, scratch, "m", 3, {"k": 1})
     store.save(spark, scratch, "m", 5, {"k": 2})

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from meridian.operators import graph as G
 from meridian.sources.graph_files import parse_rank_lines, read_embeddings_json, repeated_rank_nodes
 from meridian.sources.mail_files import read_emails_csv
-from meridian.streaming.feed import EMAIL_SCHEMA, decoded_batch_writer, read_batches
 
 
 def test_embeddings_json_object(spark, scratch):
@@ -44,20 +43,3 @@ def test_emails_csv_multiline(spark, scratch):
         with open(f"{scratch}/parts/{number}.csv", "w", encoding="utf-8") as handle:
             handle.write(f"Subject,Message,Spam/Ham\n{row}\n")
     assert ids == {r.subject: r.message_id for r in read_emails_csv(spark, f"{scratch}/parts").collect()}
-
-
-def test_text_feed_stream_dedups_by_content(spark, scratch):
-    from meridian.streaming.feed import read_text_feed_stream
-    source = f"{scratch}/feed"
-    os.makedirs(source)
-    # Made-up envelopes; the first is sent twice.
-    env = '{"0": {"s": "Hi", "m": "Body", "c": "ham"}}'
-    with open(f"{source}/a.txt", "w", encoding="utf-8") as handle:
-        handle.write(env + "\n" + env + "\n" + '{"0": {"s": "Win", "m": "Cash", "c": "spam"}}\n')
-    stream = read_text_feed_stream(spark, "text", path=source)
-    handler = decoded_batch_writer(f"{scratch}/out")
-    q = (stream.writeStream.option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True)
-         .foreachBatch(handler).start())
-    q.awaitTermination()
-    rows = read_batches(spark, f"{scratch}/out/emails", EMAIL_SCHEMA).collect()
-    assert sorted((r.subject, r.label) for r in rows) == [("Hi", 0.0), ("Win", 1.0)]
