@@ -114,3 +114,46 @@ def busiest_country(clean: DataFrame) -> str | None:
     row = (clean.groupBy("Country").agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.desc("n"), F.asc("Country")).select("Country").first())
     return row[0] if row else None
+
+
+def dated_readings(clean: DataFrame) -> DataFrame:
+    """Clean readings whose dt is a real date ``YYYY-MM-DD``: (Country, City, year, month, value as double)."""
+    date = F.when(F.col("dt").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("dt").try_cast("date"))
+    return clean.where(date.isNotNull()).select("Country", "City", F.year(date).alias("year"), F.month(date).alias("month"),
+                                                F.col("AverageTemperature").cast("double").alias("value"))
+
+
+def warming_trends(dated: DataFrame) -> DataFrame:
+    """(Country, trend, n_readings, n_cities, first_year, last_year): degrees per decade.
+
+    Readings are compared within one city and calendar month only, so neither the season nor which cities report when
+    counts as warming. Each group gives its covariance of temperature and year, which Spark merges around the means, so that
+    no precision is lost to the size of the years; a country's trend is the ratio of the sums over its groups.
+    """
+    n = F.count(F.lit(1))
+    groups = dated.groupBy("Country", "City", "month").agg(
+        n.alias("n"), (F.covar_pop("value", "year") * n).alias("rise"), (F.var_pop("year") * n).alias("spread"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    return groups.groupBy("Country").agg(
+        F.when(F.sum("spread") > 0, 10 * F.sum("rise") / F.sum("spread")).alias("trend"), F.sum("n").alias("n_readings"),
+        F.countDistinct("City").alias("n_cities"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"))
+
+
+def forecast_last_year(dated: DataFrame, recent_years: int = 10) -> DataFrame:
+    """(Country, City, month, actual, forecast) for the latest twelve months of all readings, from the earlier ones alone.
+
+    The forecast is the city's mean for the calendar month, moved by how far its last ``recent_years`` years lie above or
+    below its long-term means; the fewer such readings, the less it moves.
+    """
+    number = F.col("year") * 12 + F.col("month")
+    last = dated.agg(F.max(number)).first()[0] or 0
+    held_out = number > last - 12
+    recent = number > last - 12 * (1 + recent_years)
+    months = dated.where(~held_out).groupBy("Country", "City", "month").agg(
+        F.avg("value").alias("mean"), F.count_if(recent).alias("n"), F.avg(F.when(recent, F.col("value"))).alias("recent"))
+    shifts = months.groupBy("Country", "City").agg(
+        (F.coalesce(F.sum((F.col("recent") - F.col("mean")) * F.col("n")), F.lit(0.0)) / (F.sum("n") + 24)).alias("shift"))
+    label = F.format_string("%04d-%02d", "year", "month")
+    actual = dated.where(held_out).groupBy("Country", "City", "month", label.alias("label")).agg(F.avg("value").alias("actual"))
+    return actual.join(months.join(shifts, ["Country", "City"]), ["Country", "City", "month"]).select(
+        "Country", "City", F.col("label").alias("month"), "actual", (F.col("mean") + F.col("shift")).alias("forecast"))

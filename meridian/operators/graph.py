@@ -13,10 +13,11 @@ meets a copy of the page's rank.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.parsing import WHITE_SPACE, strip_white_space
+from meridian.operators.joins import bounded_broadcast
 
 BASE = 0.15
 DAMPING = 0.85
@@ -125,7 +126,11 @@ def similarity_edges(edges: DataFrame, ok: DataFrame) -> DataFrame:
     ``ok`` is :func:`usable_vectors`. Repeated links are counted before the vectors are joined, so each distinct
     link is looked up once.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("multiplicity"))
+    return with_similarity(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("multiplicity")), ok)
+
+
+def with_similarity(pairs: DataFrame, ok: DataFrame) -> DataFrame:
+    """(src, dst, similarity, multiplicity) of the page pairs whose two pages have usable vectors."""
     s = ok.select(F.col("node").alias("src"), F.col("embedding").alias("x"), F.col("sq").alias("sx"))
     d = ok.select(F.col("node").alias("dst"), F.col("embedding").alias("y"), F.col("sq").alias("sy"))
     joined = pairs.join(d, "dst", "inner").join(s, "src", "inner")
@@ -134,6 +139,40 @@ def similarity_edges(edges: DataFrame, ok: DataFrame) -> DataFrame:
     return joined.select("src", "dst", similarity.alias("similarity"), "multiplicity")
 
 
+def two_step_links(links: DataFrame, paths_per_part: int = 1_000_000) -> DataFrame:
+    """(src, dst, multiplicity) for every pair with a page in between that ``src`` links to and that links to ``dst``;
+    ``multiplicity`` counts such pages. ``links`` holds each link once.
+
+    A page in between makes in-links times out-links pairs. Where those are more than ``paths_per_part``, the longer of its
+    two lists is dealt over parts and the shorter one copied to each, so that no task makes all pairs of a hub.
+    """
+    ends = links.select(F.col("dst").alias("mid"), F.lit(1).alias("i"), F.lit(0).alias("o")).union(
+        links.select("src", F.lit(0), F.lit(1))).groupBy("mid").agg(F.sum("i").alias("i"), F.sum("o").alias("o"))
+    hubs = bounded_broadcast(ends.where(F.col("i") * F.col("o") > paths_per_part).select(
+        "mid", F.ceil(F.col("i") * F.col("o") / paths_per_part).alias("parts"), (F.col("i") > F.col("o")).alias("deal_in")))
+
+    def dealt(side: DataFrame, end: str, incoming: bool) -> DataFrame:
+        every = F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)
+        own = F.array(F.pmod(F.xxhash64(end), F.col("parts")))
+        part = F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("bigint"))).when(F.col("deal_in") == incoming, own).otherwise(every)
+        return side.join(hubs, "mid", "left").select("mid", end, F.explode(part).alias("part"))
+
+    first = dealt(links.select("src", F.col("dst").alias("mid")), "src", True)
+    second = dealt(links.select(F.col("src").alias("mid"), "dst"), "dst", False)
+    return (first.join(second, ["mid", "part"]).where("src <> dst")
+            .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("multiplicity")))
+
+
+def suggested_links(links: DataFrame, ok: DataFrame, k: int) -> DataFrame:
+    """(src, position, dst, similarity, n_between): for each page, the ``k`` most similar pages among those two links away
+    that it doesn't link to, ties to the smaller page. ``ok`` is :func:`usable_vectors`."""
+    candidates = two_step_links(links).join(links, ["src", "dst"], "left_anti")
+    scored = with_similarity(candidates, ok).withColumn("similarity", F.round("similarity", 6))
+    order = Window.partitionBy("src").orderBy(F.desc("similarity"), "dst")
+    return scored.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select(
+        "src", "position", "dst", "similarity", F.col("multiplicity").alias("n_between"))
+
+
 def rejected_edges(edges: DataFrame, validated: DataFrame) -> DataFrame:
     """Links left out of the rank graph, with the status of the end point that excludes them."""
     status = validated.select("node", "status")

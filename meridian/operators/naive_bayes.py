@@ -7,6 +7,7 @@ matter. Models are tiny (classes x features) tables; scoring joins them to long-
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,3 +132,84 @@ def _with_priors(model: DataFrame, docs: DataFrame, sums: DataFrame, keys: list[
         (spam + F.coalesce(F.col("_s"), F.lit(0.0))).alias("score_spam"))
     return scored.withColumn("prediction", F.when(F.col("score_spam") > F.col("score_ham"), F.lit("spam"))
                              .otherwise(F.lit("ham")))
+
+
+def totals_before(rows: DataFrame, keys: list[str], order: str, values: list[str], block: int = 1000) -> DataFrame:
+    """``rows`` with each of ``values`` replaced by its sum over the rows of the same ``keys`` with a smaller ``order``.
+
+    ``rows`` has each (keys, order) once. Sums are first taken over blocks of ``block`` order numbers, then within a block, so
+    no task sorts all rows of a key.
+    """
+    rows = rows.withColumn("_block", F.floor(F.col(order) / block))
+    earlier = lambda parts, by: Window.partitionBy(*parts).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*keys, "_block").agg(*(F.sum(v).alias(f"_{v}") for v in values))
+    sums = sums.select(*keys, "_block", *(F.sum(f"_{v}").over(earlier(keys or [F.lit(0)], "_block")).alias(f"_{v}") for v in values))
+    within = rows.withColumns({v: F.sum(v).over(earlier([*keys, "_block"], order)) for v in values})
+    return within.join(sums, [*keys, "_block"]).withColumns(
+        {v: F.coalesce(v, F.lit(0)) + F.coalesce(f"_{v}", F.lit(0)) for v in values}).drop("_block", *(f"_{v}" for v in values))
+
+
+def learning_curve(emails: DataFrame, features: DataFrame, n_features: int, alpha: float = 1e-4) -> DataFrame:
+    """(line_id, emails_before, n_emails, n_correct, accuracy_so_far): each line's emails predicted by a multinomial model of
+    all earlier lines.
+
+    ``emails`` has (line_id, row_no, class), ``features`` (line_id, row_no, feature, x). The model before a line is a running
+    total over lines in order of their ids, so when and in what portions the lines arrived makes no difference. The first
+    line has no row.
+    """
+    spam, ham = F.col("class") == "spam", F.col("class") == "ham"
+    x = features.join(emails.select("line_id", "row_no", "class"), ["line_id", "row_no"])
+    by_class = [F.sum(F.when(c, F.col("x")).otherwise(0.0)).alias(name) for name, c in (("spam", spam), ("ham", ham))]
+    words = totals_before(x.groupBy("line_id", "feature").agg(*by_class), ["feature"], "line_id", ["spam", "ham"])
+    mass = x.groupBy("line_id").agg(*by_class)
+    lines = emails.groupBy("line_id").agg(F.count_if(spam).alias("n_spam"), F.count_if(ham).alias("n_ham"))
+    lines = totals_before(lines.join(mass, "line_id", "left").fillna(0.0, ["spam", "ham"]), [], "line_id", ["n_spam", "n_ham", "spam", "ham"])
+    lines = lines.withColumnsRenamed({"spam": "all_spam", "ham": "all_ham"})
+    evidence = (x.join(words, ["line_id", "feature"]).groupBy("line_id", "row_no").agg(
+        F.sum(F.col("x") * (F.log(F.col("spam") + alpha) - F.log(F.col("ham") + alpha))).alias("words"), F.sum("x").alias("weight")))
+    room = n_features * alpha
+    lead = (F.log("n_spam") - F.log("n_ham") + F.coalesce("words", F.lit(0.0))
+            - F.coalesce("weight", F.lit(0.0)) * (F.log(F.col("all_spam") + room) - F.log(F.col("all_ham") + room)))
+    says_spam = (F.col("n_spam") > 0) & ((F.col("n_ham") == 0) | (lead >= 1e-9))
+    judged = (emails.join(evidence, ["line_id", "row_no"], "left").join(lines, "line_id").where("n_spam + n_ham > 0")
+              .groupBy("line_id", (F.col("n_spam") + F.col("n_ham")).alias("emails_before"))
+              .agg(F.count(F.lit(1)).alias("n_emails"), F.count_if(says_spam == spam).alias("n_correct")))
+    before = totals_before(judged.select("line_id", F.col("n_emails").alias("n"), F.col("n_correct").alias("c")), [], "line_id", ["n", "c"])
+    return judged.join(before, "line_id").select(
+        "line_id", "emails_before", "n_emails", "n_correct", ((F.col("c") + F.col("n_correct")) / (F.col("n") + F.col("n_emails"))).alias("accuracy_so_far"))
+
+
+def cross_validate(docs: DataFrame, counts: DataFrame, key: str, alphas: list[float], folds: int, n_features: int) -> DataFrame:
+    """(alpha, n_emails, n_correct, accuracy, best) of a multinomial model on TF-IDF for each smoothing ``alpha``.
+
+    ``docs`` has (key, class, fold), ``counts`` (key, bucket, tf). Term counts, document frequencies and class counts are
+    summed once per fold; a training set is the total minus one fold. Those sums (folds x features) make all models, and one
+    pass over the documents scores them all. Ties go to ham, and of equally good alphas the smallest is best.
+    """
+    spam = F.col("class") == "spam"
+    sizes = np.zeros((folds, 2))
+    for fold, n_ham, n_spam in docs.groupBy("fold").agg(F.count_if(~spam), F.count_if(spam)).collect():
+        sizes[fold] = n_ham, n_spam
+    x = counts.join(docs, key)
+    sums = np.zeros((folds, n_features, 3))
+    for fold, bucket, *values in x.groupBy("fold", "bucket").agg(
+            F.sum(F.when(spam, 0.0).otherwise(F.col("tf"))), F.sum(F.when(spam, F.col("tf")).otherwise(0.0)), F.count(F.lit(1))).collect():
+        sums[fold, bucket] = values
+    sizes, sums = sizes.sum(0) - sizes, sums.sum(0) - sums
+    idf = np.log((sizes.sum(1)[:, None] + 1) / (sums[:, :, 2] + 1))
+    mass = sums[:, :, :2] * idf[:, :, None]
+    # How far each occurrence of a bucket leads towards spam, by fold, bucket and alpha.
+    theta = [np.log((mass + a) / (mass.sum(1, keepdims=True) + n_features * a)) for a in alphas]
+    lead = np.stack([(t[:, :, 1] - t[:, :, 0]) * idf for t in theta], axis=2)
+    prior = [float("-inf") if not n_spam else float("inf") if not n_ham else float(np.log(n_spam / n_ham)) for n_ham, n_spam in sizes]
+    spark = docs.sparkSession
+    model = spark.createDataFrame([(f, b, lead[f, b].tolist()) for f in range(folds) for b in range(n_features)], "fold int, bucket int, lead array<double>")
+    names = [f"lead_{i}" for i in range(len(alphas))]
+    scores = x.join(F.broadcast(model), ["fold", "bucket"]).groupBy(key).agg(
+        *(F.sum(F.col("tf") * F.get("lead", F.lit(i))).alias(name) for i, name in enumerate(names)))
+    start = F.get(F.lit(prior).cast("array<double>"), F.col("fold"))
+    right = [F.count_if((start + F.coalesce(name, F.lit(0.0)) >= 1e-9) == spam) for name in names]
+    n, *correct = docs.join(scores, key, "left").agg(F.count(F.lit(1)), *right).first()
+    best = max(range(len(alphas)), key=lambda i: (correct[i], -alphas[i]))
+    return spark.createDataFrame([(a, n, c, c / n if n else None, i == best) for i, (a, c) in enumerate(zip(alphas, correct))],
+                                 "alpha double, n_emails bigint, n_correct bigint, accuracy double, best boolean")

@@ -36,6 +36,16 @@ def city_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.city_means(clean_city_readings(spark, data_dir), ["Country", "City"])
 
 
+def country_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature trend per country in degrees per decade, free of the seasons and of which cities report when."""
+    return C.warming_trends(C.dated_readings(clean_city_readings(spark, data_dir)))
+
+
+def city_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's last twelve months as forecast from all earlier readings, next to the actual temperatures."""
+    return C.forecast_last_year(C.dated_readings(clean_city_readings(spark, data_dir)))
+
+
 def country_monthly_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hottest city reading per country and month."""
     return C.country_monthly_max(clean_city_readings(spark, data_dir))

@@ -73,3 +73,12 @@ SELECT mx.Country, count(*) AS n
 FROM mx JOIN clean_global g ON mx.dt = g.dt
 WHERE mx.max_temperature > g.LandAverageTemperature
 GROUP BY mx.Country"""
+
+COUNTRY_WARMING_TREND = f"""WITH {_CLEAN_CITY},
+dated AS (SELECT Country, City, year(d) AS y, month(d) AS m, CAST(AverageTemperature AS DOUBLE) AS v
+          FROM (SELECT *, TRY_CAST(dt AS DATE) AS d FROM clean WHERE regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'))
+          WHERE d IS NOT NULL),
+centred AS (SELECT *, v - avg(v) OVER g AS dv, y - avg(y) OVER g AS dy FROM dated WINDOW g AS (PARTITION BY Country, City, m))
+SELECT Country, CASE WHEN sum(dy * dy) > 0 THEN 10 * sum(dv * dy) / sum(dy * dy) END AS trend, count(*) AS n_readings,
+       count(DISTINCT City) AS n_cities, min(y) AS first_year, max(y) AS last_year
+FROM centred GROUP BY Country"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import graph as G
 from meridian.attempts import attempt_folder, latest_attempts
-from meridian.session import new_run_dir, stored
+from meridian.session import list_dir, new_run_dir, stored
 from meridian.sources.graph_files import read_embeddings_json
 from meridian.sources.tables import read_table
 from meridian.sources.text_sinks import write_lines
@@ -192,6 +192,15 @@ def edge_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.similarity_edges(G.parse_link_lines(_lines(spark, data_dir)), G.usable_vectors(vectors))
 
 
+def suggest_page_links(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each page, the ``k`` most similar pages that are two links away but not linked yet."""
+    ok = stored(G.usable_vectors(_vectors(spark, data_dir)), "usable-vectors")
+    edges = G.parse_link_lines(_lines(spark, data_dir)).distinct()
+    links = edges.join(ok.select(F.col("node").alias("src")), "src", "left_semi").join(
+        ok.select(F.col("node").alias("dst")), "dst", "left_semi")
+    return G.suggested_links(stored(links.select("src", "dst"), "rank-links"), ok, k)
+
+
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank 1 for every page with an out-link in the rank graph."""
     return G.initial_ranks(edge_cosine_similarity(spark, data_dir))
@@ -263,8 +272,13 @@ def rank_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.select("node", G.rank_line(F.col("node"), F.col("rank")).alias("line"))
 
 
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a Parquet table, by its own name or its files' names."""
+    return path.rstrip("/").endswith(".parquet") or any(name.endswith(".parquet") for name in list_dir(spark, path))
+
+
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_parquet(spark, path):
         return spark.read.parquet(path).select("line")
     return spark.read.text(path).withColumnRenamed("value", "line")
 
@@ -281,16 +295,23 @@ def run_adjacency_job(spark: SparkSession, lines_path: str, out_dir: str) -> Dat
 
 def run_rank_job(spark: SparkSession, lines_path: str, vectors_path: str, run_dir: str, tol: float = 0.5,
                  max_iter: int = 100) -> DataFrame:
-    """The full rank job: quarantines rejected lines and links, then iterates (resuming inside ``run_dir``).
+    """The full rank job: writes adjacency text, starting ranks and what it rejects (lines, links, vectors), then iterates,
+    resuming inside ``run_dir``.
 
-    Links come as a Parquet table with ``line`` or as text, vectors as a Parquet table or as JSON (``.json``).
+    Links come as a Parquet table with ``line`` or as text, vectors as a Parquet table or as JSON; each may be one file or a
+    folder of files.
     """
     lines = _read_lines(spark, lines_path)
-    vectors = (read_embeddings_json(spark, vectors_path) if vectors_path.endswith(".json")
-               else spark.read.parquet(vectors_path).select("node", "embedding"))
+    vectors = (spark.read.parquet(vectors_path).select("node", "embedding") if _is_parquet(spark, vectors_path)
+               else stored(read_embeddings_json(spark, vectors_path), "page-vectors"))
     graph = build_rank_graph(spark, lines, vectors, run_dir)
     if not latest_attempts(spark, f"{run_dir}/quarantine/edges"):
+        adjacency = G.adjacency_lists(graph.edges)
+        write_lines(adjacency, attempt_folder(f"{run_dir}/adjacency", 0), G.adjacency_line(F.col("src"), F.col("dsts")), order=["src"])
+        write_lines(graph.edges.select("src").distinct(), attempt_folder(f"{run_dir}/start_ranks", 0),
+                    F.concat(F.col("src").cast("string"), F.lit(",1")), order=["src"])
         G.rejected_link_lines(lines).write.parquet(attempt_folder(f"{run_dir}/quarantine/lines", 0))
+        graph.validated.where("status not in ('ok', 'missing')").write.parquet(attempt_folder(f"{run_dir}/quarantine/vectors", 0))
         G.rejected_edges(graph.edges, graph.validated).write.parquet(attempt_folder(f"{run_dir}/quarantine/edges", 0))
     ranks, _ = iterate_ranks(spark, graph, run_dir, tol=tol, max_iter=max_iter)
     return ranks

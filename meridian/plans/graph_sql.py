@@ -98,3 +98,13 @@ SELECT node, CAST(node AS VARCHAR) || ',' || printf('%.2f', rank) AS line FROM r
 RANK_DELTA_REPORT = f"""WITH final AS ({rank_iteration_sql("ranks")}), first AS ({PAGERANK_STEP})
 SELECT f.node, s.rank AS first_rank, f.rank AS final_rank, f.rank - s.rank AS change, f.iteration
 FROM final f JOIN first s ON f.node = s.node"""
+
+SUGGEST_PAGE_LINKS = f"""WITH {_GRAPH},
+candidates AS (
+  SELECT a.src, b.dst, count(*) AS n_between FROM sim a JOIN sim b ON a.dst = b.src
+  WHERE a.src <> b.dst AND NOT EXISTS (SELECT 1 FROM sim l WHERE l.src = a.src AND l.dst = b.dst) GROUP BY a.src, b.dst),
+scored AS (
+  SELECT c.src, c.dst, c.n_between, round(list_dot_product(s.e, d.e) / sqrt(s.sq * d.sq), 6) AS similarity
+  FROM candidates c JOIN ok s ON c.src = s.node JOIN ok d ON c.dst = d.node),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY src ORDER BY similarity DESC, dst) AS position FROM scored)
+SELECT src, position, dst, similarity, n_between FROM ranked WHERE position <= 5"""

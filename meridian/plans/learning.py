@@ -71,6 +71,20 @@ def stream_score_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{root}/metrics", L.METRICS_SCHEMA)
 
 
+def stream_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests each training line on the classifier of all earlier lines, over the feed read as a stream."""
+    root = new_run_dir(spark, "stream_learning_curve")
+    J.run_feature_log(spark, _feed_path(data_dir), root)
+    return J.learning_curve(spark, root)
+
+
+def spam_share_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails and spam share per five minutes of send time, over the feed read as a stream."""
+    root = new_run_dir(spark, "spam_share_by_window")
+    J.run_spam_counts(spark, _feed_path(data_dir), root)
+    return J.spam_share(spark, root)
+
+
 def stream_train_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the streaming clustering trainer with its stop rule; the final centroids."""
     root = new_run_dir(spark, "stream_train_kmeans")

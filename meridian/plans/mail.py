@@ -16,6 +16,7 @@ from meridian.operators import metrics as E
 from meridian.operators import naive_bayes as NB
 from meridian.operators import text_features as TF
 from meridian.session import new_run_dir, stored
+from meridian.sources.mail_files import read_emails_csv
 from meridian.sources.tables import read_table, table_path
 from meridian.streaming import feed as FEED
 
@@ -126,33 +127,65 @@ def nb_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.classification_report(nb_confusion_matrix(spark, data_dir))
 
 
+def tune_spam_classifier(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """How often the batch naive Bayes is right for four smoothings, by cross-validation over all clean emails."""
+    rows = clean_email_corpus(spark, data_dir).withColumn("class", NB.class_name(M.spam_label(F.col("spam_ham"))))
+    docs = rows.select("message_id", "class", F.pmod("message_id", F.lit(folds)).cast("int").alias("fold"))
+    counts = stored(TF.hashed_term_counts(tokens_of(rows), ["message_id"], "filtered", NUM_BUCKETS), "term-counts")
+    return NB.cross_validate(docs, counts, "message_id", [1e-4, 1e-2, 1.0, 100.0], folds, NUM_BUCKETS)
+
+
+def svm_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the SVM on the held-out emails, for every pair of classes that occur."""
+    predictions = stored(svm_spam_classifier(spark, data_dir), "svm-predictions")
+    classes = predictions.select("label").union(predictions.select("prediction")).distinct().collect()
+    return E.confusion_matrix(predictions, sorted(row[0] for row in classes))
+
+
+def _svm_predictions(rows: DataFrame) -> DataFrame:
+    from meridian.operators.svm import train_and_predict
+    found = train_and_predict(rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test"))
+    return found.select("message_id", F.col("spam_ham").alias("label"), "prediction")
+
+
 def svm_spam_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM on vocabulary TF-IDF, trained on the training emails, predicting the held-out emails."""
-    from meridian.operators.svm import train_and_predict
-    rows = _clean_with_parts(spark, data_dir)
-    train = rows.where(F.col("part") == "train")
-    test = rows.where(F.col("part") == "test")
-    return train_and_predict(train, test).select("message_id", F.col("spam_ham").alias("label"), "prediction")
+    return _svm_predictions(_clean_with_parts(spark, data_dir))
 
 
 def svm_evaluation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The SVM's confusion matrix (zero cells included) and its classification report with accuracy."""
-    pred = svm_spam_classifier(spark, data_dir).persist()
-    classes = sorted({r[0] for r in pred.select("label").union(pred.select("prediction")).distinct().collect()})
-    confusion = E.confusion_matrix(pred, classes)
+    confusion = svm_confusion_matrix(spark, data_dir)
     return confusion, E.classification_report(confusion)
 
 
 def run_svm_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Trains and scores the SVM and writes predictions, confusion matrix and report."""
-    pred = svm_spam_classifier(spark, data_dir)
-    pred.write.parquet(f"{out_dir}/predictions")
+    E.classification_report(_evaluate_svm(_clean_with_parts(spark, data_dir), out_dir)).write.parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/predictions")
+
+
+def run_csv_spam_job(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """The SVM job on an email CSV: writes missing values per column, predictions and the confusion matrix to ``out_dir`` and
+    returns the evaluation report on the held-out emails.
+
+    An email's content alone decides whether it is held out, so repeated emails stay on one side.
+    """
+    emails = stored(read_emails_csv(spark, csv_path), "emails")
+    M.null_counts(emails, ["subject", "message", "spam_ham"]).write.parquet(f"{out_dir}/null_counts")
+    rows = M.clean_corpus(emails).withColumn("part", M.split_part(F.col("message_id")))
+    confusion = _evaluate_svm(rows, out_dir)
+    return E.classification_report(confusion)
+
+
+def _evaluate_svm(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Trains and predicts, writes the predictions and the confusion matrix and returns the latter."""
+    spark = rows.sparkSession
+    _svm_predictions(rows).write.parquet(f"{out_dir}/predictions")
     saved = spark.read.parquet(f"{out_dir}/predictions")
-    classes = sorted({r[0] for r in saved.select("label").union(saved.select("prediction")).distinct().collect()})
-    confusion = E.confusion_matrix(saved, classes)
-    confusion.write.parquet(f"{out_dir}/confusion")
-    E.classification_report(confusion).write.parquet(f"{out_dir}/report")
-    return saved
+    classes = saved.select("label").union(saved.select("prediction")).distinct().collect()
+    E.confusion_matrix(saved, sorted(row[0] for row in classes)).write.parquet(f"{out_dir}/confusion")
+    return spark.read.parquet(f"{out_dir}/confusion")
 
 
 # ---------------------------------------------------------------- the email feed

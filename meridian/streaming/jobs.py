@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meridian.attempts import attempt_folder
 from meridian.operators import mail as M
+from meridian.operators import naive_bayes as NB
 from meridian.streaming import learners as L
 from meridian.streaming import store
 from meridian.streaming.feed import EMAIL_COLUMNS, read_batches, run_feed
@@ -128,3 +129,48 @@ def run_kmeans_scoring(spark: SparkSession, source: str, root: str, max_files_pe
 
     return run_feed(spark, source, f"{root}/_checkpoint_kmeans_score", handle, max_files_per_trigger, available_now,
                     text_feed="test" if text else None)
+
+
+def run_spam_counts(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
+                    available_now: bool = True):
+    """Counts the emails and spam of every feed line, with its send time, into ``root/counts``."""
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        emails = M.complete_emails(M.decode_envelopes(lines.select("line_id", "sent_at", "envelope")))
+        (emails.groupBy("line_id", "sent_at").agg(F.count(F.lit(1)).alias("n_emails"), F.count_if(F.col("label") == 1.0).alias("n_spam"))
+         .write.parquet(attempt_folder(f"{root}/counts", batch_id)))
+
+    return run_feed(spark, source, f"{root}/_checkpoint_counts", handle, max_files_per_trigger, available_now)
+
+
+def spam_share(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame:
+    """(window_start, n_lines, n_emails, n_spam, spam_share) of all lines that :func:`run_spam_counts` has counted so far.
+
+    Windows are added up when they are read, from counts kept per line. A line that arrives late, however late, therefore
+    still counts in the window of its send time, and the stream needs no watermark.
+    """
+    counts = read_batches(spark, f"{root}/counts", "line_id bigint, sent_at timestamp_ntz, n_emails bigint, n_spam bigint")
+    return counts.groupBy(F.window("sent_at", f"{minutes} minutes")["start"].alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("n_emails").alias("n_emails"), F.sum("n_spam").alias("n_spam")).withColumn(
+        "spam_share", F.col("n_spam") / F.col("n_emails"))
+
+
+def run_feature_log(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
+                    available_now: bool = True):
+    """Writes the class and the TF-IDF features of every training email into ``root/classes`` and ``root/features``."""
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        emails = _emails(lines, "train").persist()
+        try:
+            emails.select("line_id", "row_no", NB.class_name(F.col("label")).alias("class")).write.parquet(
+                attempt_folder(f"{root}/classes", batch_id))
+            L.featurize(emails, "tfidf", None)[0].write.parquet(attempt_folder(f"{root}/features", batch_id))
+        finally:
+            emails.unpersist()
+
+    return run_feed(spark, source, f"{root}/_checkpoint_features", handle, max_files_per_trigger, available_now)
+
+
+def learning_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How well a classifier of all earlier lines predicts each line that :func:`run_feature_log` has written so far."""
+    emails = read_batches(spark, f"{root}/classes", "line_id bigint, row_no bigint, class string")
+    features = read_batches(spark, f"{root}/features", "line_id bigint, row_no bigint, feature int, x double")
+    return NB.learning_curve(emails, features, L.NUM_BUCKETS)

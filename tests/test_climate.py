@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from meridian.operators import climate as C
 from meridian.plans import climate as P
@@ -15,6 +16,7 @@ CASES = [
     (P.city_above_mean_counts_all_countries, S.CITY_ABOVE_MEAN_COUNTS_ALL_COUNTRIES),
     (P.country_max_vs_global, S.COUNTRY_MAX_VS_GLOBAL),
     (P.country_above_global_counts, S.COUNTRY_ABOVE_GLOBAL_COUNTS),
+    (P.country_warming_trend, S.COUNTRY_WARMING_TREND),
 ]
 
 
@@ -72,3 +74,31 @@ def test_country_report_job(spark, scratch):
     assert read_parts(f"{scratch}/out/report") == ["X\t1", "Y\t1"]
     assert spark.read.parquet(f"{scratch}/out/repeated_months").count() == 0
     assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 5
+
+
+def _monthly(spark, value, years=range(1990, 2011)):
+    rows = [(f"{y}-{m:02}-01", float(value(city, y, m)), city, "X") for city in ("a", "b") for y in years for m in range(1, 13)]
+    return C.dated_readings(spark.createDataFrame(rows, "dt string, AverageTemperature float, City string, Country string"))
+
+
+def test_trend_ignores_seasons_and_levels(spark):
+    steady = _monthly(spark, lambda city, y, m: 0.1 * (y - 1990) + 5 * m + 20 * (city == "a"))
+    trend = lambda rows: C.warming_trends(rows).first().trend
+    assert trend(steady) == pytest.approx(1, abs=1e-5)
+    assert trend(steady.where("city = 'a' or year > 2000")) == pytest.approx(1, abs=1e-5)
+    assert trend(steady.where("year = 2000")) is None
+
+
+def test_forecast_comes_from_earlier_readings(spark, data_root):
+    rows = _monthly(spark, lambda city, y, m: m + (y >= 2001) + (100 * (y == 2010)))
+    found = {(r.City, r.month): (r.actual, r.forecast) for r in C.forecast_last_year(rows).collect()}
+    assert len(found) == 24 and found["a", "2010-03"][0] == 104
+    assert all(int(month[5:]) + 0.45 < forecast < int(month[5:]) + 1 for (_, month), (_, forecast) in found.items())
+    changed = C.forecast_last_year(_monthly(spark, lambda city, y, m: m + (y >= 2001) - (50 * (y == 2010)))).collect()
+    assert {(r.City, r.month): r.forecast for r in changed} == {key: forecast for key, (_, forecast) in found.items()}
+    dated = C.dated_readings(P.clean_city_readings(spark, f"{data_root}/sf0.1"))
+    last = dated.agg(F.max(F.col("year") * 12 + F.col("month"))).first()[0]
+    means = dated.where(F.col("year") * 12 + F.col("month") <= last - 12).groupBy("Country", "City", "month").agg(F.avg("value").alias("mean"))
+    error = C.forecast_last_year(dated).withColumn("m", F.substring("month", 6, 2).cast("int")).join(
+        means.withColumnRenamed("month", "m"), ["Country", "City", "m"]).agg(F.avg(F.abs(F.col("forecast") - F.col("actual"))), F.avg(F.abs(F.col("mean") - F.col("actual")))).first()
+    assert error[0] <= error[1]

@@ -1,3 +1,8 @@
+import json
+import os
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +26,7 @@ CASES = [
     (P.pagerank_convergence_log, S.rank_iteration_sql("log", steps=12)),
     (P.embedding_pagerank_unrounded, S.rank_iteration_sql("ranks", steps=12, rounded=False)),
     (P.rank_delta_report, S.RANK_DELTA_REPORT),
+    (P.suggest_page_links, S.SUGGEST_PAGE_LINKS),
 ]
 
 
@@ -31,15 +37,12 @@ def test_matches_check_sql(spark, data_root, sf, query, sql):
     assert_same(query(spark, data_dir), data_dir, sql)
 
 
-# The six-page sample graph with five-value embeddings, and its ranks after each step.
-SAMPLE_EDGES = ["1   2", "1   3", "1   5", "3   1", "3   4", "3   5", "4   5", "5   4", "6   1"]
-SAMPLE_VECTORS = {
-    1: [-0.42, -0.26, 0.2, -0.15, -0.66], 2: [0.02, -0.94, 0.99, -0.14, -0.05],
-    3: [-0.93, 0.67, 0.56, 0.76, -0.16], 4: [-0.43, -0.6, 0.56, -0.55, 0.0],
-    5: [-0.51, 0.25, -0.51, 0.06, -0.96], 6: [0.42, -0.85, -0.92, 0.8, 0.89],
-}
-STEP_1 = {1: -0.25, 2: 0.27, 3: 0.22, 4: -0.03, 5: 0.26, 6: 0.15}
-STEP_2 = {1: 0.10, 2: 0.12, 3: 0.13, 4: 0.10, 5: 0.13, 6: 0.15}
+# A made-up graph of five pages. Its vectors make cosines of 0, 0.6, 0.8 and 1 or their opposites, so that the ranks after
+# each step can be worked out by hand: page 20 gets 0.15 + 0.85 * (0.6 / 3 + 0.8 / 1) = 1 in the first.
+SAMPLE_EDGES = ["10 20", "10\t30", "10 40", "20 30", "20   40", "30 20", "40 10", "50 10"]
+SAMPLE_VECTORS = {10: [1.0, 0.0], 20: [3.0, 4.0], 30: [0.0, 2.0], 40: [-5.0, 0.0], 50: [0.0, -1.0]}
+STEP_1 = {10: -0.7, 20: 1.0, 30: 0.49, 40: -0.39, 50: 0.15}
+LAST_STEP = {10: 0.07, 20: 0.56, 30: 0.27, 40: -0.08, 50: 0.15}
 
 
 def _sample(spark, extra_lines=()):
@@ -52,18 +55,15 @@ def test_sample_first_step_and_convergence(spark, scratch):
     lines, vectors = _sample(spark, ["# comment", "", "   ", "7 x", "1 2 3", "1.5 2"])
     graph = P.build_rank_graph(spark, lines, vectors, f"{scratch}/run")
     sims = {(r.src, r.dst): r.similarity for r in graph.similarity.collect()}
-    assert sims[(1, 2)] == pytest.approx(0.412472, abs=1e-6)
-    assert sims[(3, 4)] == pytest.approx(-0.066179, abs=1e-6)
-    assert sims[(6, 1)] == pytest.approx(-0.551460, abs=1e-6)
+    assert [sims[pair] for pair in ((10, 20), (20, 40), (40, 10), (50, 10))] == pytest.approx([0.6, -0.6, -1, 0])
     step = {r.node: r.rank for r in G.rank_step(graph.weights, graph.nodes, G.initial_ranks(graph.similarity)).collect()}
     assert step == STEP_1
     ranks, log = P.iterate_ranks(spark, graph, f"{scratch}/run")
-    assert {r.node: r.rank for r in ranks.collect()} == STEP_2
-    assert {r.iteration for r in ranks.collect()} == {2}
-    assert sorted(tuple(r) for r in log.collect()) == [(1, 0, 6), (2, 6, 6)]
+    assert {r.node: r.rank for r in ranks.collect()} == LAST_STEP
+    assert {r.iteration for r in ranks.collect()} == {3}
+    assert sorted(tuple(r) for r in log.collect()) == [(1, 1, 5), (2, 3, 5), (3, 5, 5)]
     from meridian.attempts import latest_attempts
-    assert sorted(read_parts(latest_attempts(spark, f"{scratch}/run/rank_text")[1])) == [
-        "1,-0.25", "2,0.27", "3,0.22", "4,-0.03", "5,0.26", "6,0.15"]
+    assert sorted(read_parts(latest_attempts(spark, f"{scratch}/run/rank_text")[1])) == ["10,-0.70", "20,1.00", "30,0.49", "40,-0.39", "50,0.15"]
 
 
 def test_resume_after_a_stop_gives_the_same_result(spark, scratch):
@@ -72,8 +72,8 @@ def test_resume_after_a_stop_gives_the_same_result(spark, scratch):
     first, _ = P.iterate_ranks(spark, graph, f"{scratch}/run", max_iter=1)
     assert {r.iteration for r in first.collect()} == {1}
     resumed, log = P.iterate_ranks(spark, graph, f"{scratch}/run")
-    assert {r.node: r.rank for r in resumed.collect()} == STEP_2
-    assert sorted(r.iteration for r in log.collect()) == [1, 2]
+    assert {r.node: r.rank for r in resumed.collect()} == LAST_STEP
+    assert sorted(r.iteration for r in log.collect()) == [1, 2, 3]
 
 
 def test_parsing_rules(spark):
@@ -110,19 +110,19 @@ def test_adjacency_job_writes_outputs(spark, scratch, data_root):
 
 
 def test_rank_job_quarantines_and_resumes(spark, scratch):
-    lines, vectors = _sample(spark, ["# header", "7 x", "1 9"])
+    lines, vectors = _sample(spark, ["# header", "7 x", "10 9"])
     lines.write.parquet(f"{scratch}/lines.parquet")
     vectors.write.parquet(f"{scratch}/vectors.parquet")
     first = P.run_rank_job(spark, f"{scratch}/lines.parquet", f"{scratch}/vectors.parquet", f"{scratch}/run",
                            max_iter=1)
     assert {r.iteration for r in first.collect()} == {1}
     final = P.run_rank_job(spark, f"{scratch}/lines.parquet", f"{scratch}/vectors.parquet", f"{scratch}/run")
-    assert {r.node: r.rank for r in final.collect()} == STEP_2
+    assert {r.node: r.rank for r in final.collect()} == LAST_STEP
     from meridian.attempts import latest_attempts
     rejected = spark.read.parquet(latest_attempts(spark, f"{scratch}/run/quarantine/lines")[0]).collect()
     assert [r.line for r in rejected] == ["7 x"]
     edges = spark.read.parquet(latest_attempts(spark, f"{scratch}/run/quarantine/edges")[0]).collect()
-    assert [(r.src, r.dst, r.dst_status) for r in edges] == [(1, 9, "missing")]
+    assert [(r.src, r.dst, r.dst_status) for r in edges] == [(10, 9, "missing")]
 
 
 def test_single_steps_read_the_link_table_once(spark, data_root):
@@ -136,3 +136,30 @@ def test_rank_steps_leave_few_catalog_entries(spark, data_root):
     P.embedding_pagerank(spark, f"{data_root}/sf0.001").count()
     # The weights, the pages and the newest ranks.
     assert len(spark.catalog.listTables()) - before == 3
+
+
+def test_links_over_a_hub_are_dealt_over_parts(spark):
+    """Made-up links: a third of all pages link to page 0, which links to a third of them."""
+    rng = random.Random(4)
+    links = {(i, 0) for i in range(1, 60)} | {(0, i) for i in range(40, 130)} | {(rng.randrange(130), rng.randrange(130)) for _ in range(300)}
+    df = spark.createDataFrame(sorted(links), "src bigint, dst bigint")
+    want = Counter((a, d) for a, b in links for c, d in links if b == c and a != d)
+    for paths_per_part in (7, 10 ** 6):
+        assert {(r.src, r.dst): r.multiplicity for r in G.two_step_links(df, paths_per_part).collect()} == want
+
+
+def test_rank_job_reads_folders_of_text_and_json(spark, scratch):
+    lines, vectors = _sample(spark, ["x y"])
+    lines.repartition(3).write.text(f"{scratch}/links")
+    os.makedirs(f"{scratch}/vectors")
+    for name, nodes in (("a.json", [10, 20, 30]), ("b.json", [40, 50])):
+        with open(f"{scratch}/vectors/{name}", "w") as file:
+            json.dump({str(node): SAMPLE_VECTORS[node] for node in nodes} | ({"60": None} if name == "b.json" else {}), file)
+    ranks = P.run_rank_job(spark, f"{scratch}/links", f"{scratch}/vectors", f"{scratch}/run")
+    assert {r.node: r.rank for r in ranks.collect()} == LAST_STEP
+    out = {name: P.latest_attempts(spark, f"{scratch}/run/{name}") for name in ("adjacency", "start_ranks", "quarantine/lines", "quarantine/vectors", "rank_text")}
+    assert read_parts(out["adjacency"][0])[0] == "10$[20, 30, 40]"
+    assert read_parts(out["start_ranks"][0]) == ["10,1", "20,1", "30,1", "40,1", "50,1"]
+    assert "20,0.56" in read_parts(out["rank_text"][3])
+    assert [r.line for r in spark.read.parquet(out["quarantine/lines"][0]).collect()] == ["x y"]
+    assert [(r.node, r.status) for r in spark.read.parquet(out["quarantine/vectors"][0]).collect()] == [(60, "null")]
