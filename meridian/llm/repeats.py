@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from meridian.llm.tables import stored, text_runs
 
 BASE = 0x9E3779B97F4A7C15
+#: Characters hashed at a time; each takes some 80 bytes of a task's memory meanwhile.
+RUN_CHARS = 1 << 19
 SPAN_SCHEMA = "text_key long, region int, at int, starts int, core long, whole long"
 REGION_SCHEMA = "text_key long, region int, text binary"
 
@@ -128,7 +130,7 @@ def _find_spans(regions: DataFrame, length: int, reach: int) -> DataFrame:
     """The spans of every region (text_key, region: its place in the text, text: its bytes)."""
     def find(frames):
         for frame in frames:
-            for run in text_runs(frame, 1 << 21):
+            for run in text_runs(frame, RUN_CHARS):
                 owner, at, *found = spans(run["text"].tolist(), length, reach)
                 region = run["region"].to_numpy()[owner]
                 yield pd.DataFrame({"text_key": run["text_key"].to_numpy()[owner], "region": region, "at": at + region}
@@ -144,7 +146,7 @@ def _set_aside(regions: DataFrame, contested: DataFrame, length: int) -> DataFra
 
     def cut(frames):
         for frame in frames:
-            for run in text_runs(frame, 1 << 21):
+            for run in text_runs(frame, RUN_CHARS):
                 yield pd.DataFrame([(row.text_key, at, row.text[at - row.region:at - row.region + starts + length - 1])
                                     for row in run.itertuples() for at, starts in zip(row.ats, row.starts)],
                                    columns=["text_key", "region", "text"])
