@@ -24,13 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group linked by SimHash fingerprints of 3-word shingles that differ in at most 3 bits.
 
-    Rows are told apart by their texts, not by doc_id, which may be null or used twice. Of equal texts the smallest doc_id
+    Rows are told apart by a 64-bit hash of their texts, not by doc_id, which may be null or used twice. Of equal texts the smallest doc_id
     stays. They are brought together before the shuffle, so a text with very many copies costs no more than others."""
     keyed = _wrapped(docs).withColumn("text", F.coalesce("text", F.lit(""))).withColumn("key", F.xxhash64("text"))
     groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
     last = F.lit((1 << 63) - 1)
-    first = keyed.groupBy("key", F.crc32(F.col("text").cast("binary")).alias("check")).agg(
+    first = keyed.groupBy("key").agg(
         F.min_by("document", F.coalesce(F.col("document.doc_id").cast("long"), last)).alias("document"))
     return first.join(kept, "key", "left_semi").select("document.*")
 
