@@ -86,3 +86,20 @@ def vocabulary_tfidf(tokens: DataFrame, is_train, key: str = "message_id") -> Da
         key, "term", (F.col("count") * F.col("idf")).alias("raw"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
     return raw.select(key, "term", (F.col("raw") / norm).alias("weight"))
+
+
+def telltale_words(docs: DataFrame, words: str, is_spam) -> DataFrame:
+    """(word, n_spam, n_ham, leans_to, chi2): how many documents of each class hold a word, the class in which a larger share
+    does, and how clearly the word separates them (chi-square of the two-by-two table).
+
+    ``leans_to`` is null if the shares are equal or a class is empty, ``chi2`` if a row or column of the table is empty.
+    """
+    docs = docs.select(F.array_distinct(words).alias("_words"), is_spam.alias("_spam"))
+    spam, ham = (F.lit(n) for n in docs.agg(F.count_if("_spam"), F.count_if(~F.col("_spam"))).first())
+    counts = docs.select(F.explode("_words").alias("word"), "_spam").groupBy("word").agg(
+        F.count_if("_spam").alias("n_spam"), F.count_if(~F.col("_spam")).alias("n_ham"))
+    a, b = F.col("n_spam").cast("double"), F.col("n_ham").cast("double")
+    lead = F.when((spam > 0) & (ham > 0), a * ham - b * spam)
+    margins = (a + b) * (spam + ham - a - b) * spam * ham
+    return counts.select("word", "n_spam", "n_ham", F.when(lead > 0, "spam").when(lead < 0, "ham").alias("leans_to"),
+                         F.try_divide((spam + ham) * lead * lead, margins).alias("chi2"))

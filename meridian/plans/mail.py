@@ -135,6 +135,12 @@ def tune_spam_classifier(spark: SparkSession, data_dir: str, folds: int = 5) ->
     return NB.cross_validate(docs, counts, "message_id", [1e-4, 1e-2, 1.0, 100.0], folds, NUM_BUCKETS)
 
 
+def spam_telltale_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word, the clean emails of each class that hold it and how clearly it separates spam from ham."""
+    rows = clean_email_corpus(spark, data_dir).select(word_tokens(F.col("message")).alias("words"), "spam_ham")
+    return TF.telltale_words(rows, "words", F.col("spam_ham") == "spam")
+
+
 def svm_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the SVM on the held-out emails, for every pair of classes that occur."""
     predictions = stored(svm_spam_classifier(spark, data_dir), "svm-predictions")

@@ -127,3 +127,15 @@ SELECT class, term_index, term, feature_sum,
        class_count,
        CASE WHEN class_count > 0 THEN ln(class_count / (SELECT sum(class_count) FROM class_counts)) END AS log_prior
 FROM sums"""
+
+SPAM_TELLTALE_WORDS = rf"""
+WITH {_CLEAN},
+words AS (SELECT DISTINCT message_id, spam_ham = 'spam' AS spam,
+                 unnest(regexp_extract_all(lower(message), '[\p{{L}}\p{{N}}_]{{2,}}')) AS word FROM clean),
+sizes AS (SELECT count(*) FILTER (WHERE spam_ham = 'spam') AS s, count(*) FILTER (WHERE spam_ham <> 'spam') AS h FROM clean),
+counts AS (SELECT word, count(*) FILTER (WHERE spam) AS a, count(*) FILTER (WHERE NOT spam) AS b FROM words GROUP BY word)
+SELECT word, a AS n_spam, b AS n_ham,
+       CASE WHEN s = 0 OR h = 0 OR a * h = b * s THEN NULL WHEN a * h > b * s THEN 'spam' ELSE 'ham' END AS leans_to,
+       CASE WHEN s > 0 AND h > 0 AND a + b < s + h
+            THEN (s + h) * pow(a * (h - b) - b * (s - a), 2) / (1.0 * s * h * (a + b) * (s + h - a - b)) END AS chi2
+FROM counts, sizes"""

@@ -22,6 +22,7 @@ CASES = [
     (P.email_batch_summary, S.EMAIL_BATCH_SUMMARY),
     (P.count_vector_features, S.COUNT_VECTOR_FEATURES),
     (P.multinomial_nb_count_vectors, S.MULTINOMIAL_NB_COUNT_VECTORS),
+    (P.spam_telltale_words, S.SPAM_TELLTALE_WORDS),
 ]
 
 
