@@ -46,9 +46,10 @@ def without_split_characters(data: Column) -> Column:
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the 250-byte strings that occur again; those with nothing left go. Few passages of more than
     50 words are shorter than that. A character that a cut splits is dropped."""
-    found = repeats.without_repeats(_wrapped(docs), length=250, reaches=(192, 16, 1))
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(without_split_characters(F.col("kept")))
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    others = F.struct(*(name for name in docs.columns if name not in changed))  # so that no text is shuffled twice
+    found = repeats.without_repeats(docs.select("text", others.alias("document")), length=250, reaches=(192, 16, 1))
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(without_split_characters(F.col("kept")))
     return found.withColumn("text", text).where("n_removed = 0 or text <> ''").select(
         *(changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
 
