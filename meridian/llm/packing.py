@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from meridian.llm.byte_tokens import encode
-from meridian.llm.tables import text_runs, texts
+from meridian.llm.tables import returning_memory, text_runs, texts
 
 PIECE_SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -77,6 +77,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, sma
     """
     columns = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
 
+    @returning_memory
     def partition(frames):
         bins = HarmonicBins(capacity, smallest, TaskContext.get().partitionId() << 40)
         for frame in frames:

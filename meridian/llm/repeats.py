@@ -10,6 +10,7 @@ with shorter spans and longer cores, and at last string by string.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.tables import stored, text_runs
+from meridian.llm.tables import returning_memory, stored, text_runs
 
 BASE = 0x9E3779B97F4A7C15
 #: Characters hashed at a time; each takes some 80 bytes of a task's memory meanwhile.
@@ -107,8 +108,10 @@ def without_repeats(docs: DataFrame, length: int = 400, reaches: tuple[int, ...]
     marked = docs.join(marks.withColumnRenamed("text_key", "text_key_"), "text_key_", "left").drop("text_key_")
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def cut(text: pd.Series, ats: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(*row, length) for row in zip(text, ats, starts)], columns=["kept", "n_removed", "n_spans"])
+    @returning_memory
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:  # text, ats_, starts_
+            yield pd.DataFrame([_cut(*row, length) for row in zip(*batch)], columns=["kept", "n_removed", "n_spans"])
 
     return marked.withColumn("cut_", cut("text", "ats_", "starts_")).drop(
         "kept", "n_removed", "n_spans").select("*", "cut_.*").drop("cut_", "ats_", "starts_")
@@ -128,6 +131,7 @@ def _cut(text: str, ats: np.ndarray | None, starts: np.ndarray | None, length: i
 
 def _find_spans(regions: DataFrame, length: int, reach: int) -> DataFrame:
     """The spans of every region (text_key, region: its place in the text, text: its bytes)."""
+    @returning_memory
     def find(frames):
         for frame in frames:
             for run in text_runs(frame, RUN_CHARS):
@@ -144,6 +148,7 @@ def _set_aside(regions: DataFrame, contested: DataFrame, length: int) -> DataFra
     wanted = contested.groupBy("text_key", "region").agg(F.collect_list("at").alias("ats"), F.collect_list("starts").alias("starts"))
     holders = regions.join(wanted, ["text_key", "region"]).dropDuplicates(["text_key", "region"])
 
+    @returning_memory
     def cut(frames):
         for frame in frames:
             for run in text_runs(frame, RUN_CHARS):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from meridian.operators.components import connected_components
-from meridian.llm.tables import stored, texts
+from meridian.llm.tables import returning_memory, stored, texts
 
 BITS = 64
 HASH_SEED = 42
@@ -50,6 +50,7 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """(doc_id, fp: long) of every document; ``fp`` holds the fingerprint's 64 bits."""
+    @returning_memory
     def batches(frames):
         for frame in frames:
             values = np.array([fingerprint(text, shingle_words) for text in frame["text"]], np.uint64)

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +31,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def returning_memory(task):
+    """``task``, a function from batches to batches, that gives freed memory back to the system when it ends. Spark keeps idle
+    Python workers for later tasks, and each would otherwise hold on to the space of its last batch of texts."""
+    @wraps(task)
+    def run(batches):
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux":
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+            if trim:
+                trim(0)
+
+    return run
+
+
 def text_runs(frame, chars: int = 1 << 22):
     """A pandas frame with a ``text`` column in runs of at most about ``chars`` characters (one row at least)."""
     start = size = 0

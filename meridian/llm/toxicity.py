@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.simhash import near_duplicates
-from meridian.llm.tables import stored, texts
+from meridian.llm.tables import returning_memory, stored, texts
 
 PUNCTUATION = "\"'“”„«»‹›‘’.,;:!?()[]{}…-–—*_"
 OPENING, CLOSING = ("\"", "“", "„", "«", "‹"), ("\"", "”", "“", "»", "›")
@@ -198,6 +198,7 @@ def with_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with a ``toxicity`` column, the probability that the text is toxic; it replaces a column of that name. All
     other columns stay; a null text scores as an empty one."""
     @F.pandas_udf("double")
+    @returning_memory
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hits = WordHits(StemAutomaton(model.stems))
         for batch in batches:
