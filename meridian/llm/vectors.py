@@ -75,7 +75,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int
     block of queries on a grid of (query block, share of the vectors), so equal or crowded vectors never gather in one
     task. ``confidence`` is the number of standard
     errors a distance estimate may be off before a neighbour can be missed. Unusable vectors (see ``usable``) and
-    candidates with the query's own id are left out; repeated rows count each. An empty side gives an empty result.
+    candidates with the query's own id are left out. Repeated candidate rows count each; a query id that occurs more than once
+    is asked once, with the smallest of its vectors. An empty side gives an empty result.
     """
     rows = usable(vectors)
     mean = np.array([x for _, x in rows.select(F.posexplode("embedding").alias("i", "x")).groupBy("i")
@@ -107,7 +108,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int
                 asked = np.frombuffer(row.queries).reshape(-1, len(mean))
                 yield pd.concat(search_block(asked, np.frombuffer(row.query_ids, np.int64), block, mean, turn, k, confidence))
 
-    asked = usable(queries)
+    asked = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     rounds, shares = (max(1, -(-side.count() // block_rows)) for side in (asked, rows))
     asked = (asked.withColumn("round", F.expr(f"pmod(xxhash64(vec_id, embedding), {rounds})")).repartition("round")
              .mapInPandas(gather, "round long, query_ids binary, queries binary")

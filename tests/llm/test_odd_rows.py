@@ -52,6 +52,13 @@ def test_vectors_without_a_direction_take_no_part(spark):
     assert found == [(0, 1, 100), (100, 1, 0)]
 
 
+def test_a_repeated_query_row_is_asked_once(spark):
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(8)] + [(0, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    found = [(r["rank"], r.vec_id) for r in vectors.nearest(rows, rows.where("vec_id = 0"), k=4).orderBy("rank").collect()]
+    assert found == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    assert vectors.nearest(rows.limit(0), rows.limit(0)).count() == 0
+
+
 def test_stages_keep_the_columns_of_documents(spark, docs, scratch):
     spark.createDataFrame([(1, 0), (5, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
