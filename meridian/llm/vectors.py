@@ -3,8 +3,8 @@
 Every vector is taken relative to the mean of all vectors, scaled to unit length and rotated by a fixed random
 orthogonal matrix; the signs of the result are its code. From a code and two scalars (the vector's distance from the
 mean, and the inner product of the unit vector with its code) the distance to any query is estimated with an error
-bound that a random rotation exceeds rarely. Only vectors whose lower bound reaches the k-th smallest upper bound are
-compared exactly.
+bound that a random rotation exceeds rarely. Only vectors whose lower bound reaches the k-th smallest distance found so
+far are compared exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_SCHEMA = "ids binary, codes binary, norms binary, aligned binary, vectors binary"
+from meridian.llm.search_grid import BLOCK_SCHEMA, Best, query_rounds, search_grid
+from meridian.llm.tables import stored
+
 FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 
@@ -43,40 +45,66 @@ def encode(vectors: np.ndarray, mean: np.ndarray, turn: np.ndarray) -> tuple[np.
     return np.packbits(turned > 0, axis=1), norms, np.where(norms > 0, aligned, 1)
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, block: dict, mean: np.ndarray, turn: np.ndarray, k: int,
-                 confidence: float) -> list[pd.DataFrame]:
-    """The k nearest vectors of one block for each query, other than those with the query's own id."""
-    size, ids = queries.shape[1], block["ids"]
-    signs = np.unpackbits(block["codes"], axis=1, count=size).astype(np.float32) * 2 - 1
-    rest = queries - mean
-    far = np.linalg.norm(rest, axis=1)
-    unit = rest / np.where(far > 0, far, 1)[:, None] @ turn
-    inner = (unit.astype(np.float32) @ signs.T) / np.sqrt(size) / block["aligned"]
-    slack = confidence * np.sqrt(np.maximum(1 / block["aligned"] ** 2 - 1, 0) / max(size - 1, 1))
-    found = []
-    for i, query in enumerate(queries):
-        base, scale = block["norms"] ** 2 + far[i] ** 2, 2 * block["norms"] * far[i]
-        others = ids != query_ids[i]
-        upper = np.where(others, base - scale * np.maximum(inner[i] - slack, -1), np.inf)
-        lower = base - scale * np.minimum(inner[i] + slack, 1)
-        reach = np.partition(upper, k - 1)[k - 1] if len(ids) > k else np.inf
-        near = np.flatnonzero(others & (lower <= reach * (1 + 1e-5) + 1e-12))
-        score = np.sqrt(((block["vectors"][near] - query) ** 2).sum(1))
-        best = np.lexsort((ids[near], score))[:k]
-        found.append(pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[near][best], "score": score[best]}))
-    return found
+class Search:
+    """The k nearest vectors of a set of queries, other than those with the query's own id, over one block after another."""
+
+    #: Queries compared with a block at a time, and pairs whose exact distance is computed at a time.
+    QUERIES, PAIRS = 512, 1 << 16
+    #: Share of pairs left by the codes above which a matrix product sorts them out faster than one comparison each.
+    MANY = 0.02
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, mean: np.ndarray, turn: np.ndarray, k: int, confidence: float):
+        self.ids, self.queries, self.size, self.confidence, self.mean = ids, queries, queries.shape[1], confidence, mean
+        self.rest = queries - mean
+        far = np.linalg.norm(self.rest, axis=1)
+        self.far2 = far ** 2
+        self.sides = np.column_stack([2 * self.rest @ turn, 2 * far, np.full(len(ids), -1.0)])
+        self.best = Best(len(ids), k)
+
+    def add(self, parts: list[bytes]) -> None:
+        ids = np.frombuffer(parts[0], np.int64)
+        codes, (norms, aligned) = np.frombuffer(parts[1], np.uint8).reshape(len(ids), -1), (np.frombuffer(x) for x in parts[2:4])
+        vectors = np.frombuffer(parts[4]).reshape(len(ids), -1)
+        signs = np.unpackbits(codes, axis=1, count=self.size) * 2.0 - 1
+        slack = self.confidence * np.sqrt(np.maximum(1 / aligned ** 2 - 1, 0) / max(self.size - 1, 1))
+        # A row's product with a query's side is the query's squared distance from the mean less the lower bound of the
+        # squared distance between the two.
+        rows = np.column_stack([signs * (norms / aligned / np.sqrt(self.size))[:, None], norms * slack, norms ** 2])
+        # The first rows of all give every query a distance to beat.
+        cuts = [0, *([len(ids)] if np.isfinite(self.best.floor).all() else [*range(256, len(ids), 1024), len(ids)])]
+        for start, end in zip(cuts, cuts[1:]):
+            for at in range(0, len(self.ids), self.QUERIES):
+                self._compare(slice(at, at + self.QUERIES), ids[start:end], rows[start:end], vectors[start:end])
+            self.best.found()
+
+    def _compare(self, some: slice, ids: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+        far2 = self.far2[some]
+        least = (far2 - self.best.floor[some] ** 2 * (1 + 1e-5) - 1e-9 * far2 - 1e-12)[:, None]
+        near = self.sides[some] @ rows.T >= least
+        if np.count_nonzero(near) > self.MANY * near.size:
+            near &= 2 * self.rest[some] @ (vectors - self.mean).T - rows[:, -1] >= least
+        asked, found = np.nonzero(near)
+        asked += some.start
+        other = ids[found] != self.ids[asked]
+        asked, found = asked[other], found[other]
+        for at in range(0, len(asked), self.PAIRS):
+            one, two = asked[at:at + self.PAIRS], found[at:at + self.PAIRS]
+            self.best.add(one, -np.sqrt(((vectors[two] - self.queries[one]) ** 2).sum(1)), ids[two])
+
+    def result(self) -> pd.DataFrame:
+        asked, score, ids = self.best.found()
+        return pd.DataFrame({"query_id": self.ids[asked], "vec_id": ids, "score": -score})
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int = 4096,
-            confidence: float = 3.0) -> DataFrame:
+            confidence: float = 4.0) -> DataFrame:
     """(query_id, rank, vec_id, score) of each query's ``k`` nearest vectors by Euclidean distance, ties to smaller ids.
 
-    ``queries`` and ``vectors`` hold (vec_id, embedding). Vectors are coded once, in blocks; every block meets every
-    block of queries on a grid of (query block, share of the vectors), so equal or crowded vectors never gather in one
-    task. ``confidence`` is the number of standard
-    errors a distance estimate may be off before a neighbour can be missed. Unusable vectors (see ``usable``) and
-    candidates with the query's own id are left out. Repeated candidate rows count each; a query id that occurs more than once
-    is asked once, with the smallest of its vectors. An empty side gives an empty result.
+    ``queries`` and ``vectors`` hold (vec_id, embedding). Vectors are coded once, in blocks, and each task compares its share
+    of the blocks with many queries at once (see ``search_grid``), so equal or crowded vectors never gather in one task.
+    ``confidence`` is the number of standard errors a distance estimate may be off before a neighbour can be missed. Unusable
+    vectors (see ``usable``) and candidates with the query's own id are left out. Repeated candidate rows count each; a query id
+    that occurs more than once is asked once, with the smallest of its vectors. An empty side gives an empty result.
     """
     rows = usable(vectors)
     mean = np.array([x for _, x in rows.select(F.posexplode("embedding").alias("i", "x")).groupBy("i")
@@ -88,34 +116,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int
             for at in range(0, len(frame), block_rows):
                 part = frame.iloc[at:at + block_rows]
                 block = np.stack(part["embedding"].to_numpy())
-                codes, norms, aligned = encode(block, mean, turn)
-                yield pd.DataFrame([[x.tobytes() for x in (part["vec_id"].to_numpy(), codes, norms, aligned, block)]],
-                                   columns=["ids", "codes", "norms", "aligned", "vectors"])
+                yield pd.DataFrame({"parts": [[x.tobytes() for x in (part["vec_id"].to_numpy(), *encode(block, mean, turn), block)]]})
 
     def gather(frames):
         for frame in frames:
             for number, part in frame.groupby("round"):
-                yield pd.DataFrame({"round": [number], "query_ids": [part["vec_id"].to_numpy().tobytes()],
-                                    "queries": [np.stack(part["embedding"].to_numpy()).tobytes()]})
+                yield pd.DataFrame({"round": [number], "parts": [[part["vec_id"].to_numpy().tobytes(),
+                                                                  np.stack(part["embedding"].to_numpy()).tobytes()]]})
 
-    def search(frames):
-        for frame in frames:
-            for row in frame.itertuples():
-                ids = np.frombuffer(row.ids, np.int64)
-                block = {"ids": ids, "codes": np.frombuffer(row.codes, np.uint8).reshape(len(ids), -1),
-                         "norms": np.frombuffer(row.norms), "aligned": np.frombuffer(row.aligned),
-                         "vectors": np.frombuffer(row.vectors).reshape(len(ids), -1)}
-                asked = np.frombuffer(row.queries).reshape(-1, len(mean))
-                yield pd.concat(search_block(asked, np.frombuffer(row.query_ids, np.int64), block, mean, turn, k, confidence))
-
-    asked = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    rounds, shares = (max(1, -(-side.count() // block_rows)) for side in (asked, rows))
-    asked = (asked.withColumn("round", F.expr(f"pmod(xxhash64(vec_id, embedding), {rounds})")).repartition("round")
-             .mapInPandas(gather, "round long, query_ids binary, queries binary")
-             .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))))
-    coded = (rows.mapInPandas(code, BLOCK_SCHEMA).withColumn("share", F.expr(f"pmod(xxhash64(ids), {shares})"))
-             .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1)))))
-    found = coded.join(asked, ["round", "share"]).mapInPandas(search, FOUND_SCHEMA)
+    def start(asked):
+        ids, own = (np.frombuffer(b"".join(column), kind) for column, kind in zip(zip(*asked), (np.int64, np.float64)))
+        return Search(ids, own.reshape(len(ids), -1), mean, turn, k, confidence)
+
+    asked = stored(usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "queries")
+    asked = query_rounds(asked, "vec_id", 2 * block_rows).mapInPandas(gather, f"round int, {BLOCK_SCHEMA}")
+    found = search_grid(stored(rows.mapInPandas(code, BLOCK_SCHEMA), "vector-codes"), stored(asked, "query-blocks"), start, FOUND_SCHEMA)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
