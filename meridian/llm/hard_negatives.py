@@ -2,20 +2,19 @@
 
 Vectors are packed into R-trees by sort-tile-recursive order: rows are sorted by the component that varies most and cut
 into slabs, each slab is sorted by the next component, and so on; neighbours in that order share a leaf. A box around the
-rows below a node gives an interval for every component, and so bounds for the inner product with any anchor. Each search
-opens boxes from the highest upper bound on, and skips those that lie outside the wanted scores or strictly below the k-th
-best so far.
+rows below a node gives an interval for every component, and so bounds for the inner product with any anchor. Many searches go
+through a tree together: leaves are opened from the highest upper bound on, each for those searches whose wanted scores it can
+hold and whose k-th best so far it can reach.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush, heappushpop
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meridian.llm.search_grid import BLOCK_SCHEMA, Best, query_rounds, search_grid
 from meridian.llm.tables import stored
 
 LEAF_ROWS, CHILDREN, SORTED_COMPONENTS = 64, 8, 3
@@ -65,68 +64,108 @@ class Tree:
         up, down = np.maximum(queries, 0), np.minimum(queries, 0)
         return [(up @ low.T + down @ high.T, up @ high.T + down @ low.T) for low, high in self.levels]
 
-    def best(self, query: np.ndarray, bounds: list, k: int, allowed: np.ndarray, least: float = -np.inf, most: float = np.inf) -> list[tuple]:
-        """(score, row) of the ``k`` allowed rows with the highest scores from ``least`` to ``most``, ties to smaller ids.
-
-        ``bounds`` are this query's own. The queue holds boxes by their upper bound."""
-        top = len(self.levels) - 1
-        queue, found = [(-bounds[top][1][0], top, 0)], []
-        while queue:
-            upper, level, box = heappop(queue)
-            if len(found) == k and -upper < found[0][0]:
-                break
-            if level:
-                low, high = bounds[level - 1]
-                for child in range(box * CHILDREN, min((box + 1) * CHILDREN, len(low))):
-                    if high[child] >= least and low[child] <= most:
-                        heappush(queue, (-high[child], level - 1, child))
+    def search(self, queries: np.ndarray, bounds: list, best: Best, allowed, least: np.ndarray, most: np.ndarray) -> None:
+        """Adds to ``best`` the rows that score from ``least`` to ``most`` with a query and for which ``allowed(searches, rows)``
+        holds. ``bounds`` are those of ``queries``; ids in ``best`` are row ids."""
+        low, high = bounds[-1]
+        alive = np.flatnonzero(((high >= np.maximum(least, best.floor)[:, None]) & (low <= most[:, None])).any(1))
+        if not len(alive):
+            return
+        low, high = bounds[0]
+        for leaf in np.argsort(-high[alive].max(0), kind="stable"):
+            floor = np.maximum(least, best.floor)
+            open_ = np.flatnonzero((high[:, leaf] >= floor) & (low[:, leaf] <= most))
+            if not len(open_):
                 continue
-            start = box * LEAF_ROWS
-            scores = self.vectors[start:start + LEAF_ROWS] @ query
-            floor = max(least, found[0][0]) if len(found) == k else least
-            for at in np.flatnonzero((scores >= floor) & (scores <= most) & allowed[start:start + LEAF_ROWS]):
-                row = scores[at], -self.ids[start + at], start + at
-                if len(found) < k:
-                    heappush(found, row)
-                else:
-                    heappushpop(found, row)
-        return [(score, row) for score, _, row in found]
+            start = leaf * LEAF_ROWS
+            scores = (queries if len(open_) == len(queries) else queries[open_]) @ self.vectors[start:start + LEAF_ROWS].T
+            at, row = np.nonzero((scores >= floor[open_, None]) & (scores <= most[open_, None]))
+            fit = allowed(open_[at], start + row)
+            at, row = at[fit], row[fit]
+            best.add(open_[at], scores[at, row], self.ids[start + row])
+
+    def best(self, query: np.ndarray, bounds: list, k: int, allowed: np.ndarray, least: float = -np.inf, most: float = np.inf) -> list[tuple]:
+        """(score, id) of the ``k`` allowed rows with the highest scores from ``least`` to ``most``, ties to smaller ids.
+
+        ``bounds`` are this query's own."""
+        found = Best(1, k)
+        self.search(query[None], [(low[None], high[None]) for low, high in bounds], found, lambda _, rows: allowed[rows],
+                    np.array([least]), np.array([most]))
+        return list(zip(*found.found()[1:]))
 
 
 def _packed(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Blocks of rows in tile order: (ids, labels, vectors) as bytes."""
+    """Blocks of rows in tile order: ids, labels and vectors."""
     def pack(frames):
         for frame in frames:
             for at in range(0, len(frame), block_rows):
                 part = frame.iloc[at:at + block_rows]
                 vectors = np.stack(part["units"].to_numpy())
                 order = tile_order(vectors)
-                yield pd.DataFrame([[x[order].tobytes() for x in (part["vec_id"].to_numpy(), part["label"].to_numpy(), vectors)]],
-                                   columns=["ids", "labels", "vectors"])
+                yield pd.DataFrame({"parts": [[x[order].tobytes() for x in (part["vec_id"].to_numpy(), part["label"].to_numpy(), vectors)]]})
 
-    return rows.mapInPandas(pack, "ids binary, labels binary, vectors binary")
+    return rows.mapInPandas(pack, BLOCK_SCHEMA)
 
 
-def _on_every_block(blocks: DataFrame, anchors: DataFrame, search, schema: str, block_rows: int) -> DataFrame:
-    """``search(tree, anchors of one block as a frame)`` for every block of vectors and every block of anchors.
+class Search:
+    """One search per anchor, or per anchor and positive, over one tree after another."""
 
-    Both lie on a grid of (block of anchors, share of the vectors), so no task gets more than one cell at a time, whatever
-    vectors or labels are frequent.
-    """
-    rounds, shares = (max(1, n) for n in (-(-anchors.count() // block_rows), blocks.count()))
-    asked = anchors.withColumn("round", F.expr(f"pmod(xxhash64(anchor_id), {rounds})")).groupBy("round").agg(
-        F.collect_list(F.struct(*anchors.columns)).alias("anchors")).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    spread = blocks.withColumn("share", F.expr(f"pmod(xxhash64(ids), {shares})")).withColumn(
-        "round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))))
+    def __init__(self, anchors: np.ndarray, labels: np.ndarray, queries: np.ndarray, k: int, alike: bool, least=-np.inf, most=np.inf):
+        self.anchors, self.labels, self.queries, self.alike = anchors, labels, queries, alike
+        self.least, self.most = (np.broadcast_to(x, len(anchors)) for x in (least, most))
+        self.best = Best(len(anchors), k)
+
+    def add(self, parts: list[bytes]) -> None:
+        ids, labels = (np.frombuffer(x, np.int64) for x in parts[:2])
+        tree = Tree(ids, labels, np.frombuffer(parts[2]).reshape(len(ids), -1))
+        tree.search(self.queries, tree.bounds(self.queries), self.best, lambda asked, rows: (
+            (labels[rows] == self.labels[asked]) == self.alike) & (ids[rows] != self.anchors[asked]), self.least, self.most)
+
+
+class Positives(Search):
+    """The best rows of each anchor's own label."""
+
+    def __init__(self, asked: list, k: int):
+        super().__init__(*_anchors(asked), k, alike=True)
 
-    def run(frames):
+    def result(self) -> pd.DataFrame:
+        at, score, ids = self.best.found()
+        return pd.DataFrame({"anchor_id": self.anchors[at], "positive_id": ids, "positive_score": score})
+
+
+class Negatives(Search):
+    """For each positive of each anchor, the best rows of other labels within the wanted share of its score."""
+
+    def __init__(self, asked: list, k: int, least_percent: int, most_percent: int):
+        counts, self.positives = (np.frombuffer(b"".join(part[i] for part in asked), np.int64) for i in (3, 4))
+        self.scores = np.frombuffer(b"".join(part[5] for part in asked))
+        super().__init__(*(np.repeat(x, counts, axis=0) for x in _anchors(asked)), k, alike=False,
+                         least=np.ceil(self.scores * least_percent / 100), most=np.floor(self.scores * most_percent / 100))
+
+    def result(self) -> pd.DataFrame:
+        at, score, ids = self.best.found()
+        return pd.DataFrame({"anchor_id": self.anchors[at], "positive_id": self.positives[at], "positive_score": self.scores[at],
+                             "negative_id": ids, "negative_score": score})
+
+
+def _anchors(asked: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids, labels, vectors = (np.frombuffer(b"".join(part[i] for part in asked), kind) for i, kind in enumerate((np.int64, np.int64, np.float64)))
+    return ids, labels, vectors.reshape(len(ids), -1)
+
+
+def _anchor_blocks(anchors: DataFrame, rows: int) -> DataFrame:
+    """(round, parts) of anchors: ids, labels and vectors, and where they have ``positives`` how many, their ids and scores."""
+    def pack(frames):
         for frame in frames:
-            for row in frame.itertuples():
-                ids = np.frombuffer(row.ids, np.int64)
-                tree = Tree(ids, np.frombuffer(row.labels, np.int64), np.frombuffer(row.vectors).reshape(len(ids), -1))
-                yield search(tree, pd.DataFrame(list(row.anchors)))
+            for number, part in frame.groupby("round"):
+                parts = [part["anchor_id"].to_numpy(), part["label"].to_numpy(), np.stack(part["units"].to_numpy())]
+                if "positives" in part:
+                    pairs = [pair for own in part["positives"] for pair in own]
+                    parts += [np.array([len(own) for own in part["positives"]], np.int64),
+                              np.array([pair["positive_id"] for pair in pairs], np.int64), np.array([pair["positive_score"] for pair in pairs])]
+                yield pd.DataFrame({"round": [number], "parts": [[x.tobytes() for x in parts]]})
 
-    return spread.join(asked, ["round", "share"]).mapInPandas(run, schema)
+    return stored(query_rounds(anchors, "anchor_id", rows).mapInPandas(pack, f"round int, {BLOCK_SCHEMA}"), "anchor-blocks")
 
 
 def _ranked(rows: DataFrame, keys: list[str], k: int, score: str, tie: str) -> DataFrame:
@@ -149,29 +188,12 @@ def mine(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives:
     asked = stored(usable(anchors, scale).groupBy(F.col("vec_id").alias("anchor_id")).agg(F.min(F.struct("label", "units")).alias("own"))
                    .select("anchor_id", "own.*"), "anchors")
 
-    def alike(tree, frame):
-        queries = np.stack(frame["units"].to_numpy())
-        bounds, found = tree.bounds(queries), []
-        for i, (anchor, label) in enumerate(zip(frame["anchor_id"], frame["label"])):
-            best = tree.best(queries[i], [(low[i], high[i]) for low, high in bounds], positives, (tree.labels == label) & (tree.ids != anchor))
-            found += [(anchor, tree.ids[row], score) for score, row in best]
-        return pd.DataFrame(found, columns=["anchor_id", "positive_id", "positive_score"])
-
-    def unlike(tree, frame):
-        queries = np.stack(frame["units"].to_numpy())
-        bounds, found = tree.bounds(queries), []
-        for i, (anchor, label, pairs) in enumerate(zip(frame["anchor_id"], frame["label"], frame["positives"])):
-            own, other = [(low[i], high[i]) for low, high in bounds], (tree.labels != label) & (tree.ids != anchor)
-            for pair in pairs:
-                score = pair["positive_score"]
-                best = tree.best(queries[i], own, negatives, other, np.ceil(score * least_percent / 100), np.floor(score * most_percent / 100))
-                found += [(anchor, pair["positive_id"], score, tree.ids[row], near) for near, row in best]
-        return pd.DataFrame(found, columns=["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"])
-
-    near = _on_every_block(blocks, asked, alike, "anchor_id long, positive_id long, positive_score double", block_rows)
+    near = search_grid(blocks, _anchor_blocks(asked, 2 * block_rows), lambda own: Positives(own, positives),
+                       "anchor_id long, positive_id long, positive_score double")
     pairs = _ranked(near, ["anchor_id"], positives, "positive_score", "positive_id").groupBy("anchor_id").agg(
         F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    found = _on_every_block(blocks, stored(asked.join(pairs, "anchor_id"), "anchors"), unlike,
-                            "anchor_id long, positive_id long, positive_score double, negative_id long, negative_score double", block_rows)
+    found = search_grid(blocks, _anchor_blocks(stored(asked.join(pairs, "anchor_id"), "anchors"), 2 * block_rows),
+                        lambda own: Negatives(own, negatives, least_percent, most_percent),
+                        "anchor_id long, positive_id long, positive_score double, negative_id long, negative_score double")
     return _ranked(found, ["anchor_id", "positive_id"], negatives, "negative_score", "negative_id").select(
         "anchor_id", "positive_id", "rank", "negative_id", *(F.col(name).cast("long").alias(name) for name in ("positive_score", "negative_score")))

@@ -52,3 +52,10 @@ def test_boxes_are_skipped():
     scores = vectors @ query
     assert sorted(score for score, _ in best) == sorted(np.sort(scores[scores <= 150])[-10:])
     assert len(opened) < 40
+
+
+def test_anchors_are_not_shipped_whole_to_every_task(spark):
+    df = spark.createDataFrame([(i, [float(i % 7), 1.0], i % 3) for i in range(200)], "vec_id long, embedding array<double>, label int")
+    found = hard_negatives.mine(df, df)
+    found.count()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
