@@ -63,7 +63,7 @@ def touching_cells(crowded: DataFrame, eps: float) -> DataFrame:
     gap = lambda c: F.greatest(F.lit(0.0), F.col(f"low_{c}_b") - F.col(f"high_{c}_a"), F.col(f"low_{c}_a") - F.col(f"high_{c}_b"))
     reach = lambda c: F.greatest(F.col(f"high_{c}_b") - F.col(f"low_{c}_a"), F.col(f"high_{c}_a") - F.col(f"low_{c}_b"))
     for level in range(1, BOX_LEVELS + 1):
-        pairs = (open_.join(_boxes(crowded, level, "a"), "up_a").join(_boxes(crowded, level, "b"), "up_b")
+        pairs = (open_.join(_boxes(crowded, level, "a").hint("merge"), "up_a").join(_boxes(crowded, level, "b").hint("merge"), "up_b")
                  .where(_distance(gap("lat"), gap("lng")) <= eps)
                  .select("a", "b", "box_a", "box_b", (_distance(reach("lat"), reach("lng")) <= eps).alias("sure")))
         pairs = stored(pairs, "cell-pairs")
@@ -75,7 +75,7 @@ def touching_cells(crowded: DataFrame, eps: float) -> DataFrame:
     else:
         side = lambda s: crowded.select(_cell(BOX_LEVELS).alias(f"up_{s}"), F.col("lat").alias(f"lat_{s}"), F.col("lng").alias(f"lng_{s}"))
         near = _distance(F.col("lat_a") - F.col("lat_b"), F.col("lng_a") - F.col("lng_b")) <= eps
-        found.append(open_.join(side("a"), "up_a").join(side("b"), "up_b").where(near).select("a", "b").distinct())
+        found.append(open_.join(side("a").hint("merge"), "up_a").join(side("b").hint("merge"), "up_b").where(near).select("a", "b").distinct())
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
@@ -101,8 +101,9 @@ def dense_areas(points: DataFrame, eps: float, min_points: int) -> DataFrame:
     near = _distance(F.col("own_lat") - F.col("lat"), F.col("own_lng") - F.col("lng")) <= eps
     coordinate = ["own_lat", "own_lng", "own_cell"]
     # What a sparse coordinate has in reach, per cell: the number of points, and in sparse cells which coordinates.
-    from_crowded = asked.join(crowded, "cell").where(near).groupBy(*coordinate, "cell").agg(F.sum("n").alias("near_n"))
-    from_sparse = asked.join(sparse, "cell").where(near).select(*coordinate, "cell", "lat", "lng", F.col("n").alias("near_n"))
+    # Every coordinate asks at 24 cells. Spark takes that table for as small as the coordinates and would broadcast it.
+    from_crowded = asked.join(crowded.hint("merge"), "cell").where(near).groupBy(*coordinate, "cell").agg(F.sum("n").alias("near_n"))
+    from_sparse = asked.join(sparse.hint("merge"), "cell").where(near).select(*coordinate, "cell", "lat", "lng", F.col("n").alias("near_n"))
     reached = stored(from_crowded.select(*coordinate, "cell", F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lng"),
                                          "near_n").union(from_sparse), "points-in-reach")
     around = reached.groupBy(F.col("own_lat").alias("lat"), F.col("own_lng").alias("lng")).agg(F.sum("near_n").alias("around"))

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from meridian.operators import hot_spots
 from meridian.operators.hot_spots import dense_areas
 
 
@@ -40,3 +41,16 @@ def test_equals_comparing_all_pairs(spark, seed):
 def test_no_dense_points(spark):
     df = spark.createDataFrame([("a", 0.0, 0.0), ("b", 1.0, 1.0)], "id string, lat double, lng double")
     assert dense_areas(df, 0.1, 2).count() == dense_areas(df.limit(0), 0.1, 2).count() == 0
+
+
+def test_tables_of_neighbour_cells_are_not_broadcast(spark, monkeypatch):
+    plans, store = {}, hot_spots.stored
+
+    def watched(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(hot_spots, "stored", watched)
+    rows = [(f"P{i}", i % 40 * 0.03, i % 7 * 0.03) for i in range(400)] + [(f"Q{i}", 5.0 + i, 5.0) for i in range(40)]
+    dense_areas(spark.createDataFrame(rows, "id string, lat double, lng double"), 0.1, 5).count()
+    assert "Broadcast" not in plans["points-in-reach"]
