@@ -1,12 +1,12 @@
-"""Nearest gazetteer place for points, by flat distance in degrees, as a grid-cell equi-join.
-
-Places and points are keyed by the cell ``(floor(lat / w), floor(lng / w))``. Each point is joined with the
-places of its own and its eight neighbouring cells, which contain every place within ``w`` of it. A point whose
-best candidate is closer than ``w`` is therefore resolved exactly, ties included. Points left over are searched
-again with the cell width doubled, twice. What then remains lies far from every place: such a point is compared with the
-bounding boxes of a coarse grid over the places, and only with the places of boxes that can hold its nearest one. No
-point is dropped and no candidate list is capped. Each distinct coordinate is searched once per level; a level's result
-is written, because it yields both the resolved points and the points for the next level.
+"""Nearest gazetteer place for points, by flat distance in degrees, looked up in grid cells.
+
+Places are listed per cell ``(floor(lat / w), floor(lng / w))`` together with those of the eight cells around it, so the
+list of a point's own cell holds every place within ``w`` of it. A point whose best candidate is closer than ``w`` is
+therefore resolved exactly, ties included. Other points look in cells of twice the width, and once more. What then
+remains lies far from every place: such a point is compared with the bounding boxes of a coarse grid over the places, and
+only with the places of boxes that can hold its nearest one. No point is dropped and no candidate list is capped. Rows
+stay where they are: each meets one list per level, so nothing is multiplied, sorted or shuffled unless the gazetteer is
+too large to ship.
 """
 
 from __future__ import annotations
@@ -16,15 +16,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meridian.operators.joins import bounded_broadcast
 from meridian.operators.vectors import with_params
-from meridian.session import stored
 
-# A gazetteer of up to this many places is shipped to every task; a larger one is joined by shuffling on cells.
-MAX_BROADCAST_PLACES = 1_000_000
+# A gazetteer of up to this many places is shipped to every task, nine times per level; a larger one is joined by shuffling on
+# cells.
+MAX_BROADCAST_PLACES = 100_000
 
 # Share of the cell width below which a best distance counts as resolved; absorbs rounding of the cell keys.
 RESOLVE_MARGIN = 1.0 - 1e-9
 
+# Distinct coordinates far from every place that are shipped to every task; more are joined by shuffling.
+MAX_BROADCAST_POINTS = 200_000
+
 # Cell widths tried, each twice the one before, until points count as far from every place.
 CELL_LEVELS = 3
 
@@ -44,33 +48,47 @@ def _cell(value, width: float):
     return scaled - F.pmod(scaled, F.lit(1.0))
 
 
-def _place_cells(places: DataFrame, width: float) -> DataFrame:
-    return places.select(_cell(F.col("p_lat"), width).alias("cx"), _cell(F.col("p_lng"), width).alias("cy"),
-                         "p_lat", "p_lng", "state", "city")
-
-
-def _neighbour_cells(points: DataFrame, width: float) -> DataFrame:
+def _cell_lists(places: DataFrame, width: float, level: int) -> DataFrame:
+    """For every cell with places in it or next to it, the list of those places."""
     steps = F.array(F.lit(-1.0), F.lit(0.0), F.lit(1.0))
-    return (points
-            .withColumn("dx", F.explode(steps)).withColumn("dy", F.explode(steps))
-            .select("lat", "lng",
-                    (_cell(F.col("lat"), width) + F.col("dx")).alias("cx"),
-                    (_cell(F.col("lng"), width) + F.col("dy")).alias("cy")))
-
-
-def _best_candidates(points: DataFrame, places: DataFrame, width: float, n_places: int) -> DataFrame:
-    """Per point, the best place among its 3 x 3 cell block; state, city and distance are null without candidates.
-
-    The cell table has one row per place, so its size is the known place count.
-    """
-    cells = _place_cells(places, width)
-    cells = F.broadcast(cells) if n_places <= MAX_BROADCAST_PLACES else cells
-    distance = flat_distance(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))
-    cand = (_neighbour_cells(points, width).join(cells, ["cx", "cy"], "left")
-            .select("lat", "lng", F.when(F.col("p_lat").isNotNull(),
-                                         F.struct(distance.alias("distance"), "state", "city")).alias("c")))
-    best = cand.groupBy("lat", "lng").agg(F.min("c").alias("b"))
-    return best.select("lat", "lng", "b.state", "b.city", "b.distance")
+    return (places.withColumn("dx", F.explode(steps)).withColumn("dy", F.explode(steps))
+            .groupBy((_cell(F.col("p_lat"), width) + F.col("dx")).alias(f"_x{level}"),
+                     (_cell(F.col("p_lng"), width) + F.col("dy")).alias(f"_y{level}"))
+            .agg(F.collect_list(F.struct("p_lat", "p_lng", "state", "city")).alias(f"_near{level}")))
+
+
+def _with_list(rows: DataFrame, places: DataFrame, width: float, level: int, n_places: int) -> DataFrame:
+    """``rows`` with the places of the cells around them, or null."""
+    lists = _cell_lists(places, width, level)
+    lists = F.broadcast(lists) if n_places <= MAX_BROADCAST_PLACES else lists
+    rows = rows.withColumns({f"_x{level}": _cell(F.col("_lat"), width), f"_y{level}": _cell(F.col("_lng"), width)})
+    return rows.join(lists, [f"_x{level}", f"_y{level}"], "left").drop(f"_x{level}", f"_y{level}")
+
+
+def _distance_to(place):
+    return flat_distance(F.col("_lat"), F.col("_lng"), place["p_lat"], place["p_lng"])
+
+
+def _far_points(rows: DataFrame, places: DataFrame, width: float, n_places: int) -> DataFrame:
+    """The distinct (lat, lng) that no cell width resolves: the widest cells have no place close enough."""
+    widest = width * 2.0 ** (CELL_LEVELS - 1)
+    close = F.exists(f"_near{CELL_LEVELS - 1}", lambda p: _distance_to(p) < widest * RESOLVE_MARGIN)
+    return _with_list(rows, places, widest, CELL_LEVELS - 1, n_places).where(~F.coalesce(close, F.lit(False))).select(
+        F.col("_lat").alias("lat"), F.col("_lng").alias("lng")).distinct()
+
+
+def _with_close_place(rows: DataFrame, places: DataFrame, width: float, n_places: int) -> DataFrame:
+    """``rows`` with ``_place`` (distance, state, city): the nearest place, or null for points far from every place."""
+    columns = rows.columns
+    rows = rows.withColumn("_place", F.lit(None).cast("struct<distance:double,state:string,city:string>"))
+    for level in range(CELL_LEVELS):
+        best = F.array_min(F.transform(f"_near{level}", lambda p: F.struct(
+            _distance_to(p).alias("distance"), p["state"].alias("state"), p["city"].alias("city"))))
+        rows = _with_list(rows, places, width, level, n_places).select(*columns, "_place", F.when(F.col("_place").isNull(), best).alias("_best"))
+        close = F.when(F.col("_best.distance") < width * RESOLVE_MARGIN, F.col("_best"))
+        rows = rows.select(*columns, F.coalesce("_place", close).alias("_place"))
+        width *= 2.0
+    return rows
 
 
 def _extent(*extra) -> list:
@@ -110,36 +128,33 @@ def _nearest_in_boxes(points: DataFrame, places: DataFrame, extent) -> DataFrame
     return best.select("lat", "lng", "b.state", "b.city", "b.distance")
 
 
-def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
-    """For each distinct (lat, lng) of ``points``, the nearest place's state and city and the distance.
+def with_nearest_place(rows: DataFrame, lat: str, lng: str, places: DataFrame) -> DataFrame:
+    """``rows`` that have both coordinates, with the ``state``, ``city`` and ``distance`` of the nearest place.
 
     ``places`` has columns ``state, city, lat, lng``. Ties in distance go to the smaller state, then city, by code
-    point. Every point gets a place as long as there is one.
+    point. Every row gets a place as long as there is one; without places there are no rows.
     """
     places = places.select("state", "city", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
-    points = points.select("lat", "lng").where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).distinct()
+    columns = rows.columns
+    rows = rows.where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).withColumns({"_lat": F.col(lat), "_lng": F.col(lng)})
     p = places.agg(*_extent(F.count(F.lit(1)).alias("n"), F.min(F.struct("state", "city")).alias("first"))).first()
     if not p["n"]:
-        return points.limit(0).select("lat", "lng", F.lit(None).cast("string").alias("state"),
-                                      F.lit(None).cast("string").alias("city"),
-                                      F.lit(None).cast("double").alias("distance"))
-    # An infinite coordinate is infinitely far from every place: all places tie, the smallest names win.
-    infinite = F.abs(F.col("lat")) == float("inf")
-    infinite = infinite | (F.abs(F.col("lng")) == float("inf"))
-    first = p["first"]
-    far = points.where(infinite).select("lat", "lng", F.lit(first["state"]).alias("state"),
-                                        F.lit(first["city"]).alias("city"),
-                                        F.lit(float("inf")).alias("distance"))
-    points = points.where(~infinite)
+        return rows.limit(0).select(*columns, F.lit(None).cast("string").alias("state"), F.lit(None).cast("string").alias("city"),
+                                    F.lit(None).cast("double").alias("distance"))
     span_lat, span_lng = p["a1"] - p["a0"], p["b1"] - p["b0"]
     width = max(math.sqrt(max(span_lat, 1e-6) * max(span_lng, 1e-6) / p["n"]) * 1.5, 1e-6)
-    result, remaining = far, points
-    for _ in range(CELL_LEVELS):
-        best = stored(_best_candidates(remaining, places, width, p["n"]), "nearest-places")
-        done = F.coalesce(F.col("distance") < width * RESOLVE_MARGIN, F.lit(False))
-        result = result.unionByName(best.where(done))
-        remaining = best.where(~done).select("lat", "lng")
-        if remaining.isEmpty():
-            return result
-        width *= 2.0
-    return result.unionByName(_nearest_in_boxes(remaining, places, p))
+    # An infinite coordinate is infinitely far from every place: all places tie, the smallest names win.
+    infinite = (F.abs(F.col("_lat")) == float("inf")) | (F.abs(F.col("_lng")) == float("inf"))
+    anywhere = F.struct(F.lit(float("inf")).alias("distance"), F.lit(p["first"]["state"]).alias("state"), F.lit(p["first"]["city"]).alias("city"))
+    far = _far_points(rows.select("_lat", "_lng").where(~infinite), places, width, p["n"])
+    far = bounded_broadcast(_nearest_in_boxes(far, places, p).select(
+        F.col("lat").alias("_lat"), F.col("lng").alias("_lng"), F.struct("distance", "state", "city").alias("_far")), MAX_BROADCAST_POINTS)
+    found = _with_close_place(rows, places, width, p["n"]).join(far, ["_lat", "_lng"], "left")
+    place = F.when(infinite, anywhere).otherwise(F.coalesce("_place", "_far"))
+    return found.select(*columns, place.alias("_place")).select(*columns, "_place.state", "_place.city", "_place.distance")
+
+
+def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
+    """For each distinct (lat, lng) of ``points``, the nearest place's state and city and the distance; see
+    :func:`with_nearest_place`."""
+    return with_nearest_place(points.select("lat", "lng").distinct(), "lat", "lng", places)

@@ -5,22 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meridian.operators.geo import nearest_places
-from meridian.operators.joins import bounded_broadcast
-
-# Distinct located coordinates small enough to ship to every task when labelling accident rows.
-MAX_BROADCAST_POINTS = 1_000_000
+from meridian.operators.geo import with_nearest_place
 
 
 def locate(accidents: DataFrame, places: DataFrame) -> DataFrame:
-    """Every located accident row (repeats kept) with the state, city and distance of its nearest place.
-
-    Distinct coordinates are geocoded once and joined back on the exact coordinate pair.
-    """
-    located = accidents.where(F.col("Start_Lat").isNotNull() & F.col("Start_Lng").isNotNull())
-    found = nearest_places(located.select(F.col("Start_Lat").alias("lat"), F.col("Start_Lng").alias("lng")), places)
-    found = found.withColumnRenamed("lat", "Start_Lat").withColumnRenamed("lng", "Start_Lng")
-    return located.join(bounded_broadcast(found, MAX_BROADCAST_POINTS), ["Start_Lat", "Start_Lng"], "inner")
+    """Every located accident row (repeats kept) with the state, city and distance of its nearest place."""
+    return with_nearest_place(accidents, "Start_Lat", "Start_Lng", places)
 
 
 def counts_with_state_totals(located: DataFrame) -> DataFrame:

@@ -139,3 +139,12 @@ def test_far_points_are_compared_with_few_places(spark):
     found = {(r.lat, r.lng): (r.distance, r.state, r.city) for r in geo.nearest_places(frame, gazetteer).collect()}
     assert found == {(a, b): min((math.sqrt((a - p[2]) ** 2 + (b - p[3]) ** 2), p[0], p[1]) for p in places)
                      for a, b in points}
+
+
+def test_accidents_stay_where_they_are_when_located(spark):
+    accidents = spark.range(2000).selectExpr("id as ID", "id % 50 * 0.1 as Start_Lat", "id % 37 * 0.1 as Start_Lng")
+    gazetteer = spark.createDataFrame([("A", f"c{i}", i % 5 * 1.0, i // 5 * 1.0) for i in range(25)], "state string, city string, lat double, lng double")
+    located = geo.with_nearest_place(accidents, "Start_Lat", "Start_Lng", gazetteer)
+    plan = located._jdf.queryExecution().executedPlan().toString()
+    assert located.count() == 2000
+    assert "SortMergeJoin" not in plan and "SortAggregate" not in plan
