@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.operators.geo import with_nearest_place
+from meridian.session import stored
 
 
 def locate(accidents: DataFrame, places: DataFrame) -> DataFrame:
@@ -17,9 +18,10 @@ def counts_with_state_totals(located: DataFrame) -> DataFrame:
     """Rows per (state, city) with ``is_total`` false, plus one row per state (city null, is_total true).
 
     A state total counts accidents, not cities. There is no grand total. Counting per city first keeps the
-    shuffle to partial counts; the state totals are summed from those.
+    shuffle to partial counts; the state totals are summed from those. The counts are written once, so that no reader
+    locates the accidents again.
     """
-    per_city = located.groupBy("state", "city").agg(F.count(F.lit(1)).alias("n"))
+    per_city = stored(located.groupBy("state", "city").agg(F.count(F.lit(1)).alias("n")), "city-counts")
     per_state = per_city.groupBy("state").agg(F.sum("n").alias("n"))
     return (per_city.select("state", "city", "n", F.lit(False).alias("is_total"))
             .unionByName(per_state.select("state", F.lit(None).cast("string").alias("city"), "n",
