@@ -67,6 +67,19 @@ def batch_stats(df: DataFrame, keys: list[str]) -> dict:
     return {tuple(r[k] for k in keys): (r["n"], float(r["sq"] or 0.0)) for r in rows}
 
 
+def gradient_sums(states: list[LinearState], batch: DataFrame) -> DataFrame:
+    """One row: per model, the sums over the batch of residual times features (``g0``...) and of residuals (``r0``...).
+
+    Margins and residuals are columns of their own: inside the sums, each would be worked out again for every feature.
+    """
+    models = range(len(states))
+    rows = with_params(batch, _params(states), _param_schema(states)).select(
+        "x", "label", *[(dot(F.col("x"), F.col(f"w{i}")) + F.col(f"b{i}")).alias(f"m{i}") for i in models])
+    rows = rows.select("x", *[_residual(states[i], F.col(f"m{i}"), F.col("label")).alias(f"r{i}") for i in models])
+    return rows.agg(*[a for i in models for a in (array_sum(scaled(F.col("x"), F.col(f"r{i}"))).alias(f"g{i}"),
+                                                  F.sum(f"r{i}").alias(f"r{i}"))])
+
+
 def train_batch(states: list[LinearState], batch: DataFrame, epochs: int = 5,
                 stats: tuple[int, float] | None = None) -> list[LinearState]:
     """Updates every state in place from a batch with columns ``x`` (array<double>) and ``label``.
@@ -80,14 +93,8 @@ def train_batch(states: list[LinearState], batch: DataFrame, epochs: int = 5,
     if not n:
         return states
     lipschitz = 1.0 + sq
-    schema = _param_schema(states)
     for _ in range(epochs):
-        aggs = []
-        for i, state in enumerate(states):
-            margin = dot(F.col("x"), F.col(f"w{i}")) + F.col(f"b{i}")
-            r = _residual(state, margin, F.col("label"))
-            aggs += [array_sum(scaled(F.col("x"), r)).alias(f"g{i}"), F.sum(r).alias(f"r{i}")]
-        row = with_params(batch, _params(states), schema).agg(*aggs).first()
+        row = gradient_sums(states, batch).first()
         for i, state in enumerate(states):
             grad = as_list(row[f"g{i}"]) or [0.0] * state.size
             state.steps += 1

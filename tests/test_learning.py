@@ -96,6 +96,15 @@ def test_linear_models_learn_separable_data(spark):
     assert scores[1.0] > scores[0.0]
 
 
+def test_gradient_works_out_each_margin_once_per_row(spark):
+    from meridian.operators import linear as LIN
+    df = spark.createDataFrame([(1.0, [1.0, 2.0]), (0.0, [3.0, 0.0])], "label double, x array<double>")
+    states = [LIN.LinearState(LIN.HINGE, 2, 1e-4, [0.5, 0.5]), LIN.LinearState(LIN.SQUARED, 2, 1e-5, [1.0, 1.0])]
+    sums = LIN.gradient_sums(states, df)
+    assert [list(v.toArray()) if hasattr(v, "toArray") else v for v in sums.first()] == [[3.0, 0.0], 1.0, [11.0, 4.0], 5.0]
+    assert sums._jdf.queryExecution().optimizedPlan().toString().lower().count("zip_with(") == 2
+
+
 def test_kmeans_update_is_a_weighted_mean(spark):
     pts = spark.createDataFrame([(1, 0, [0.0, 0.0]), (1, 1, [10.0, 0.0]), (1, 2, [0.0, 1.0]), (1, 3, [10.0, 1.0])],
                                 "line_id bigint, row_no bigint, x array<double>")
