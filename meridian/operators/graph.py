@@ -23,6 +23,8 @@ BASE = 0.15
 DAMPING = 0.85
 # Distinct links of one source page that a rank step joins together; a page with more is split into parts.
 LINKS_PER_PART = 100_000
+# Hash values that links are counted by to find the pages with very many of them.
+HUB_HASHES = 65_536
 
 
 # A link line: optional white space, two runs of ASCII digits separated by white space, optional white space.
@@ -129,14 +131,54 @@ def similarity_edges(edges: DataFrame, ok: DataFrame) -> DataFrame:
     return with_similarity(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("multiplicity")), ok)
 
 
+def _hubs(links: DataFrame, page: str, links_per_part: int) -> DataFrame:
+    """(node, parts): pages that more than ``links_per_part`` rows of ``links`` name in column ``page``.
+
+    Rows are first counted per hash value, which moves few rows; only pages of values with enough rows are then counted.
+    """
+    links = links.select(F.col(page).alias("node"), F.pmod(F.xxhash64(page), F.lit(HUB_HASHES)).alias("_hash"))
+    full = links.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > links_per_part).select("_hash")
+    parts = F.ceil(F.count(F.lit(1)) / links_per_part).alias("parts")
+    return bounded_broadcast(links.join(F.broadcast(full), "_hash", "left_semi").groupBy("node").agg(parts).where("parts > 1"))
+
+
+def _dealt(links: DataFrame, page: str, other: str, hubs: DataFrame, part: str) -> DataFrame:
+    """``links`` with the part that each belongs to among the links of its ``page``; 0 unless the page is a hub."""
+    joined = links.join(hubs.withColumnRenamed("node", page), page, "left")
+    return joined.withColumn(part, F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1).cast("bigint")))).drop("parts")
+
+
+def _vectors_per_part(ok: DataFrame, hubs: DataFrame, names: list[str]) -> DataFrame:
+    parts = F.sequence(F.lit(0).cast("bigint"), F.coalesce("parts", F.lit(1).cast("bigint")) - 1)
+    return ok.join(hubs, "node", "left").select("node", "embedding", "sq", F.explode(parts).alias("part")).toDF(*names)
+
+
+def weighted_links(edges: DataFrame, ok: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
+    """:func:`similarity_edges` with the part of its source's links that each belongs to, for :func:`rank_step`.
+
+    Links are shuffled twice: by target, to count repeats and meet the target's vector, and by source and part, to meet the
+    source's vector. The result stays partitioned in that way, so that it can be written in buckets as it is.
+    """
+    into, out_of = _hubs(edges, "dst", links_per_part), _hubs(edges, "src", links_per_part)
+    pairs = (_dealt(edges, "dst", "src", into, "_in").repartition("dst", "_in")
+             .groupBy("src", "dst", "_in").agg(F.count(F.lit(1)).alias("multiplicity")))
+    joined = pairs.join(_vectors_per_part(ok, into, ["dst", "y", "sy", "_in"]), ["dst", "_in"]).drop("_in")
+    joined = _dealt(joined, "src", "dst", out_of, "part").join(
+        _vectors_per_part(ok, out_of, ["src", "x", "sx", "part"]), ["src", "part"])
+    return joined.select("src", "dst", _cosine().alias("similarity"), "multiplicity", "part")
+
+
+def _cosine() -> Column:
+    """Cosine of vectors ``x`` and ``y`` with sums of squares ``sx`` and ``sy``."""
+    return F.try_divide(_sum_of(F.zip_with("x", "y", lambda a, b: a * b)), F.sqrt(F.col("sx") * F.col("sy")))
+
+
 def with_similarity(pairs: DataFrame, ok: DataFrame) -> DataFrame:
     """(src, dst, similarity, multiplicity) of the page pairs whose two pages have usable vectors."""
     s = ok.select(F.col("node").alias("src"), F.col("embedding").alias("x"), F.col("sq").alias("sx"))
     d = ok.select(F.col("node").alias("dst"), F.col("embedding").alias("y"), F.col("sq").alias("sy"))
     joined = pairs.join(d, "dst", "inner").join(s, "src", "inner")
-    dot = _sum_of(F.zip_with("x", "y", lambda a, b: a * b))
-    similarity = F.try_divide(dot, F.sqrt(F.col("sx") * F.col("sy")))
-    return joined.select("src", "dst", similarity.alias("similarity"), "multiplicity")
+    return joined.select("src", "dst", _cosine().alias("similarity"), "multiplicity")
 
 
 def two_step_links(links: DataFrame, paths_per_part: int = 1_000_000) -> DataFrame:
@@ -182,31 +224,28 @@ def rejected_edges(edges: DataFrame, validated: DataFrame) -> DataFrame:
             .select("src", "dst", "src_status", "dst_status"))
 
 
-def _sources(similarity: DataFrame, links_per_part: int) -> DataFrame:
-    return similarity.groupBy("src").agg(F.sum("multiplicity").alias("out_degree"),
-                                         F.ceil(F.count(F.lit(1)) / links_per_part).alias("parts"))
-
-
 def rank_weights(similarity: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
-    """Similarity edges with the source's out-degree (rank-graph links leaving it, repeats counted) and the part of the
-    source's links that each belongs to."""
-    part = F.pmod(F.xxhash64("dst"), F.col("parts")).alias("part")
-    return similarity.join(_sources(similarity, links_per_part), "src", "inner").select(
-        "src", "dst", "multiplicity", "similarity", "out_degree", part)
+    """Similarity edges with the part of the source's links that each belongs to."""
+    return _dealt(similarity, "src", "dst", _hubs(similarity, "src", links_per_part), "part")
 
 
 def rank_nodes(similarity: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
-    """Every page that is a source or target of a rank-graph link, with the number of parts its links are dealt over
-    (0 without out-links)."""
-    sources = _sources(similarity, links_per_part).select(F.col("src").alias("node"), "parts")
-    targets = similarity.select(F.col("dst").alias("node"), F.lit(0).cast("bigint").alias("parts"))
-    return sources.unionByName(targets).groupBy("node").agg(F.max("parts").alias("parts"))
+    """Every page that is a source or target of a rank-graph link, with its out-degree (rank-graph links leaving it, repeats
+    counted) and the number of parts its links are dealt over; both are 0 without out-links.
+
+    ``similarity`` may already name the part of each link, as :func:`weighted_links` does.
+    """
+    parts = F.max("part") + 1 if "part" in similarity.columns else F.ceil(F.count(F.lit(1)) / links_per_part)
+    sources = similarity.groupBy(F.col("src").alias("node")).agg(parts.alias("parts"), F.sum("multiplicity").alias("out_degree"))
+    none = F.lit(0).cast("bigint")
+    targets = similarity.select(F.col("dst").alias("node"), none.alias("parts"), none.alias("out_degree"))
+    return sources.unionByName(targets).groupBy("node").agg(F.max("parts").alias("parts"), F.max("out_degree").alias("out_degree"))
 
 
 def rank_copies(nodes: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The rank of each page with out-links, once per part of its links."""
+    """The rank and out-degree of each page with out-links, once per part of its links."""
     part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")
-    return nodes.where("parts > 0").join(ranks, "node", "inner").select("node", "rank", part)
+    return nodes.where("parts > 0").join(ranks, "node", "inner").select("node", "rank", "out_degree", part)
 
 
 def initial_ranks(similarity: DataFrame) -> DataFrame:
@@ -217,10 +256,9 @@ def initial_ranks(similarity: DataFrame) -> DataFrame:
 def contributions(weights: DataFrame, ranks: DataFrame) -> DataFrame:
     """What each distinct link passes to its target: multiplicity * rank(src) * similarity / out_degree(src).
 
-    ``ranks`` has one row per page, or one per page and part (:func:`rank_copies`).
+    ``ranks`` has one row per page and part of its links (:func:`rank_copies`).
     """
-    keys = ["src", "part"] if "part" in ranks.columns else ["src"]
-    return (weights.join(ranks.withColumnRenamed("node", "src").select(*keys, "rank"), keys, "inner")
+    return (weights.join(ranks.withColumnRenamed("node", "src"), ["src", "part"], "inner")
             .select("dst", "src", (F.col("multiplicity") * F.col("rank") * F.col("similarity")
                                    / F.col("out_degree")).alias("contribution")))
 

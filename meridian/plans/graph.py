@@ -79,8 +79,8 @@ def build_rank_graph(spark: SparkSession, lines: DataFrame, vectors: DataFrame,
                      buckets: int | None = None) -> RankGraph:
     """Parses and validates once, computes the similarity of each distinct link once, then writes the weight table.
 
-    The weight table (similarity, multiplicity and the source's out-degree per distinct link) is bucketed by source
-    page and part of its links, the page list by page, with the same bucket count as the rank tables. In a rank step
+    The weight table (similarity and multiplicity per distinct link) is bucketed by source page and part of its links, the
+    page list (with out-degrees) by page, with the same bucket count as the rank tables. In a rank step
     the links therefore stay where they are; only ranks, one row per page and part, are shuffled to them.
     """
     run_dir = run_dir or new_run_dir(spark, "rank_graph")
@@ -89,11 +89,10 @@ def build_rank_graph(spark: SparkSession, lines: DataFrame, vectors: DataFrame,
     common = G.common_length(vectors)
     validated = G.validate_vectors(edges, vectors, common)
     ok = G.usable_vectors(vectors, common)
-    similarity = stored(G.similarity_edges(edges, ok), "rank-similarity")
-    weights = write_bucketed(spark, G.rank_weights(similarity), attempt_folder(f"{run_dir}/graph/weights", 0),
+    weights = write_bucketed(spark, G.weighted_links(edges, ok), attempt_folder(f"{run_dir}/graph/weights", 0),
                              ["src", "part"], n)
-    nodes = write_bucketed(spark, G.rank_nodes(similarity), attempt_folder(f"{run_dir}/graph/nodes", 0), ["node"], n)
-    return RankGraph(edges, validated, similarity, weights, nodes, n, run_dir)
+    nodes = write_bucketed(spark, G.rank_nodes(weights), attempt_folder(f"{run_dir}/graph/nodes", 0), ["node"], n)
+    return RankGraph(edges, validated, weights.drop("part"), weights, nodes, n, run_dir)
 
 
 RANKS_SCHEMA = "node bigint, rank double"
@@ -209,7 +208,7 @@ def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each distinct link passes to its target in the first step."""
     sim = _similarity(spark, data_dir)
-    return G.contributions(G.rank_weights(sim), G.initial_ranks(sim))
+    return G.contributions(G.rank_weights(sim), G.rank_copies(G.rank_nodes(sim), G.initial_ranks(sim)))
 
 
 def nodes_without_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,23 @@ def test_sample_first_step_and_convergence(spark, scratch):
     assert sorted(read_parts(latest_attempts(spark, f"{scratch}/run/rank_text")[1])) == ["10,-0.70", "20,1.00", "30,0.49", "40,-0.39", "50,0.15"]
 
 
+def test_links_of_hubs_are_dealt_and_need_no_shuffle_to_be_written(spark):
+    # A made-up graph in which page 0 links to every page and every page to page 1.
+    edges = spark.createDataFrame([(0, i) for i in range(60)] * 2 + [(i, 1) for i in range(60)], "src bigint, dst bigint")
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(55)], "node bigint, embedding array<double>")
+    ok = G.usable_vectors(vectors)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = G.weighted_links(edges, ok, links_per_part=20)
+        assert sorted(map(tuple, links.drop("part").collect())) == sorted(map(tuple, G.similarity_edges(edges, ok).collect()))
+        assert {r.src for r in links.where("part > 0").collect()} == {0}
+        plan = links.repartition(8, "src", "part")._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_NUM" not in plan and "hashpartitioning(src" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_resume_after_a_stop_gives_the_same_result(spark, scratch):
     lines, vectors = _sample(spark)
     graph = P.build_rank_graph(spark, lines, vectors, f"{scratch}/run")
