@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators.joins import bounded_broadcast
 from meridian.operators.vectors import with_params
+from meridian.session import stored
 
 # A gazetteer of up to this many places is shipped to every task, nine times per level; a larger one is joined by shuffling on
 # cells.
@@ -134,7 +135,8 @@ def with_nearest_place(rows: DataFrame, lat: str, lng: str, places: DataFrame) -
     ``places`` has columns ``state, city, lat, lng``. Ties in distance go to the smaller state, then city, by code
     point. Every row gets a place as long as there is one; without places there are no rows.
     """
-    places = places.select("state", "city", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
+    # A place listed many times counts once: else cells get narrower than the gaps between places, and most points far from all.
+    places = stored(places.select("state", "city", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng")).distinct(), "places")
     columns = rows.columns
     rows = rows.where(F.col(lat).isNotNull() & F.col(lng).isNotNull()).withColumns({"_lat": F.col(lat), "_lng": F.col(lng)})
     p = places.agg(*_extent(F.count(F.lit(1)).alias("n"), F.min(F.struct("state", "city")).alias("first"))).first()

@@ -148,3 +148,19 @@ def test_accidents_stay_where_they_are_when_located(spark):
     plan = located._jdf.queryExecution().executedPlan().toString()
     assert located.count() == 2000
     assert "SortMergeJoin" not in plan and "SortAggregate" not in plan
+
+
+def test_places_listed_many_times_leave_no_more_points_far_from_all(spark, monkeypatch):
+    looked_up, search = [], geo._nearest_in_boxes
+
+    def counted(points, places, extent):
+        looked_up.append(points.count())
+        return search(points, places, extent)
+
+    monkeypatch.setattr(geo, "_nearest_in_boxes", counted)
+    once = [("S", f"c{i}{j}", float(i), float(j)) for i in range(5) for j in range(5)]
+    points = spark.createDataFrame([(i + 0.5, j + 0.5) for i in range(4) for j in range(4)], "lat double, lng double")
+    found = [sorted(geo.nearest_places(points, spark.createDataFrame(once * n, "state string, city string, lat double, lng double")).collect())
+             for n in (1, 400)]
+    assert found[0] == found[1] and len(found[0]) == 16
+    assert looked_up == [0, 0]
