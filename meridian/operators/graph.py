@@ -157,14 +157,15 @@ def weighted_links(edges: DataFrame, ok: DataFrame, links_per_part: int = LINKS_
     """:func:`similarity_edges` with the part of its source's links that each belongs to, for :func:`rank_step`.
 
     Links are shuffled twice: by target, to count repeats and meet the target's vector, and by source and part, to meet the
-    source's vector. The result stays partitioned in that way, so that it can be written in buckets as it is.
+    source's vector. The result stays partitioned in that way, so that it can be written in buckets as it is. The second join
+    looks sources up in a hash table, so that links are never sorted, or spilled, while they carry a vector.
     """
     into, out_of = _hubs(edges, "dst", links_per_part), _hubs(edges, "src", links_per_part)
     pairs = (_dealt(edges, "dst", "src", into, "_in").repartition("dst", "_in")
              .groupBy("src", "dst", "_in").agg(F.count(F.lit(1)).alias("multiplicity")))
     joined = pairs.join(_vectors_per_part(ok, into, ["dst", "y", "sy", "_in"]), ["dst", "_in"]).drop("_in")
     joined = _dealt(joined, "src", "dst", out_of, "part").join(
-        _vectors_per_part(ok, out_of, ["src", "x", "sx", "part"]), ["src", "part"])
+        _vectors_per_part(ok, out_of, ["src", "x", "sx", "part"]).hint("shuffle_hash"), ["src", "part"])
     return joined.select("src", "dst", _cosine().alias("similarity"), "multiplicity", "part")
 
 
@@ -174,10 +175,14 @@ def _cosine() -> Column:
 
 
 def with_similarity(pairs: DataFrame, ok: DataFrame) -> DataFrame:
-    """(src, dst, similarity, multiplicity) of the page pairs whose two pages have usable vectors."""
+    """(src, dst, similarity, multiplicity) of the page pairs whose two pages have usable vectors.
+
+    Pairs are sorted to meet the target's vector, so that equal vectors travel on side by side and compress well; sources are
+    then looked up in a hash table, so that pairs are never sorted, or spilled, while they carry a vector.
+    """
     s = ok.select(F.col("node").alias("src"), F.col("embedding").alias("x"), F.col("sq").alias("sx"))
     d = ok.select(F.col("node").alias("dst"), F.col("embedding").alias("y"), F.col("sq").alias("sy"))
-    joined = pairs.join(d, "dst", "inner").join(s, "src", "inner")
+    joined = pairs.join(d, "dst", "inner").join(s.hint("shuffle_hash"), "src", "inner")
     return joined.select("src", "dst", _cosine().alias("similarity"), "multiplicity")
 
 
@@ -256,9 +261,10 @@ def initial_ranks(similarity: DataFrame) -> DataFrame:
 def contributions(weights: DataFrame, ranks: DataFrame) -> DataFrame:
     """What each distinct link passes to its target: multiplicity * rank(src) * similarity / out_degree(src).
 
-    ``ranks`` has one row per page and part of its links (:func:`rank_copies`).
+    ``ranks`` has one row per page and part of its links (:func:`rank_copies`). Links look their source's rank up in a hash
+    table, so that they are not sorted again in every step.
     """
-    return (weights.join(ranks.withColumnRenamed("node", "src"), ["src", "part"], "inner")
+    return (weights.join(ranks.withColumnRenamed("node", "src").hint("shuffle_hash"), ["src", "part"], "inner")
             .select("dst", "src", (F.col("multiplicity") * F.col("rank") * F.col("similarity")
                                    / F.col("out_degree")).alias("contribution")))
 

@@ -1,6 +1,7 @@
 import json
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -83,6 +84,24 @@ def test_links_of_hubs_are_dealt_and_need_no_shuffle_to_be_written(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_links_are_not_sorted_to_meet_their_source(spark):
+    edges = spark.createDataFrame([(i, i % 7) for i in range(30)], "src bigint, dst bigint")
+    ok = G.usable_vectors(spark.createDataFrame([(i, [1.0, float(i)]) for i in range(30)], "node bigint, embedding array<double>"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for links in (G.weighted_links(edges, ok), G.similarity_edges(edges, ok)):
+            # The source's vector is joined last, at the top of the plan.
+            joins = re.findall(r"(\w+Join) \[(\w+)#", links._jdf.queryExecution().executedPlan().toString())
+            assert joins[0] == ("ShuffledHashJoin", "src")
+            assert ("SortMergeJoin", "dst") in joins
+        weights = spark.createDataFrame([(1, 2, 0.5, 1, 0)], "src bigint, dst bigint, similarity double, multiplicity bigint, part bigint")
+        ranks = spark.createDataFrame([(1, 1.0, 1, 0)], "node bigint, rank double, out_degree bigint, part bigint")
+        assert "ShuffledHashJoin" in G.contributions(weights, ranks)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_resume_after_a_stop_gives_the_same_result(spark, scratch):
     lines, vectors = _sample(spark)
     graph = P.build_rank_graph(spark, lines, vectors, f"{scratch}/run")
