accident_black_spots: let neighbours meet in tiles instead of asking 24 cells each

Symptom: accident_black_spots spills to disk on large accident tables, most of it while sorting what looks for neighbours.
Evidence: with 5.0 million accidents, 4 GB and 16 shuffle partitions it spilled 3,661 MB to disk; every sparse coordinate was copied to 24 cells (43.5 million rows), every pair of crowded cells was compared box by box, and a left join sent all rows without a coordinate to one task (843 MB).
Fix: coordinates and cells are copied only to the few tiles in their reach, outermost points settle most pairs of crowded cells before boxes are compared, only points of sparse cells are looked up, and the links found are written once instead of computed twice.
Effect: at 1 GB of input CPU 1400 -> 1112 s, shuffle 7.51 -> 4.21 GB, spill 0.61 -> 0.00 GB, read 2.79 -> 2.45 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 919 -> 336 MB; at 6 GB of input CPU 8616 -> 2378 s, shuffle 37.46 -> 16.03 GB, spill 10.55 -> 0.00 GB, read 11.28 -> 8.88 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 2332 -> 470 MB; with hot keys, at 1 GB of input CPU 1827 -> 972 s, shuffle 7.51 -> 4.21 GB, spill 0.61 -> 0.00 GB, read 2.79 -> 2.45 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 952 -> 336 MB.

@@ -2,13 +2,19 @@
 
 Grid cells are so small that any two points of a cell are within ``eps`` of each other. All points of a cell with
 ``min_points`` of them are therefore dense and belong together without being compared. Only the few points of sparse cells
-are compared with the points around them. Whether two crowded neighbouring cells touch is decided on boxes around parts of
-their points, ever smaller ones where the boxes leave it open. Cells that touch are the links of a component search.
+are compared with the points around them. Whether two crowded neighbouring cells touch is mostly decided by their outermost
+points, else on boxes around parts of their points, ever smaller ones where the boxes leave it open. Cells that touch are the
+links of a component search.
+
+What lies near each other meets in a tile of cells: everything is in one tile, and whatever looks for neighbours is copied to the
+few tiles within its reach.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +25,9 @@ from meridian.session import stored
 # Each level of boxes has 2**BOX_BITS rows and columns in a box of the level above, or in a cell.
 BOX_BITS = 3
 BOX_LEVELS = 3
+# A tile has 2**TILE_BITS rows and columns of cells.
+TILE_BITS = 2
+TILE = ["tile_x", "tile_y"]
 
 
 def _distance(dlat: Column, dlng: Column) -> Column:
@@ -31,17 +40,30 @@ def _cell(level: int = 0) -> Column:
     return F.struct(F.shiftright("x", shift).alias("x"), F.shiftright("y", shift).alias("y"))
 
 
+def _finest_box(degrees: Column, eps: float) -> Column:
+    """Row or column of the finest boxes that a latitude or longitude falls in."""
+    return F.floor(degrees / (eps / math.sqrt(2) * (1 - 1e-9) / (1 << BOX_BITS * BOX_LEVELS)))
+
+
 def _coordinates(points: DataFrame, eps: float) -> DataFrame:
     """One row per distinct coordinate, with its number of points, smallest id, cell and finest box (x, y)."""
-    width = eps / math.sqrt(2) * (1 - 1e-9) / (1 << BOX_BITS * BOX_LEVELS)
     return (points.groupBy("lat", "lng").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-            .withColumns({"x": F.floor(F.col("lat") / width), "y": F.floor(F.col("lng") / width)}).withColumn("cell", _cell()))
+            .withColumns({"x": _finest_box(F.col("lat"), eps), "y": _finest_box(F.col("lng"), eps)}).withColumn("cell", _cell()))
+
 
+def _in_tile(rows: DataFrame, cell: str) -> DataFrame:
+    """``rows`` with the tile that their cell lies in."""
+    return rows.withColumns({t: F.shiftright(F.col(cell)[c], TILE_BITS) for t, c in zip(TILE, "xy")})
 
-def _around(cell: Column, forward: bool = False) -> Column:
-    """The cells whose points can be within reach of a cell's points; with ``forward``, one of each pair of neighbours."""
-    steps = [(i, j) for i in range(-2, 3) for j in range(-2, 3) if ((i, j) > (0, 0) if forward else (i, j) != (0, 0))]
-    return F.explode(F.array(*(F.struct((cell["x"] + i).alias("x"), (cell["y"] + j).alias("y")) for i, j in steps)))
+
+def _in_tiles_around(rows: DataFrame, eps: float, lat: tuple[str, str], lng: tuple[str, str]) -> DataFrame:
+    """``rows`` once per tile with a point that can be within ``eps`` of their own, which lie between two latitudes and two
+    longitudes."""
+    reach = eps * (1 + 1e-9)
+    tile = lambda degrees: F.shiftright(_finest_box(degrees, eps), BOX_BITS * BOX_LEVELS + TILE_BITS)
+    for name, (low, high) in zip(TILE, (lat, lng)):
+        rows = rows.withColumn(name, F.explode(F.sequence(tile(F.col(low) - reach), tile(F.col(high) + reach))))
+    return rows
 
 
 def _boxes(coordinates: DataFrame, level: int, side: str) -> DataFrame:
@@ -50,16 +72,30 @@ def _boxes(coordinates: DataFrame, level: int, side: str) -> DataFrame:
         *(f(c).alias(f"{name}_{c}_{side}") for name, f in (("low", F.min), ("high", F.max)) for c in ("lat", "lng")))
 
 
+def _neighbours(crowded: DataFrame, eps: float) -> DataFrame:
+    """(a, b, sure): pairs of cells that may touch; ``sure`` if outermost points of the two are within ``eps``."""
+    outermost = {"south": F.min(F.struct("lat", "lng")), "north": F.max(F.struct("lat", "lng")),
+                 "west": F.min(F.struct("lng", "lat")), "east": F.max(F.struct("lng", "lat"))}
+    cells = crowded.groupBy("cell").agg(*(point.alias(name) for name, point in outermost.items()))
+    side = lambda s: cells.select(F.col("cell").alias(s), *(F.col(name).alias(f"{name}_{s}") for name in outermost))
+    asking = _in_tiles_around(side("a"), eps, ("south_a.lat", "north_a.lat"), ("west_a.lng", "east_a.lng"))
+    gap = lambda low, high, c: F.greatest(F.lit(0.0), F.col(f"{low}_b.{c}") - F.col(f"{high}_a.{c}"), F.col(f"{low}_a.{c}") - F.col(f"{high}_b.{c}"))
+    near = [_distance(F.col(f"{p}_a.lat") - F.col(f"{q}_b.lat"), F.col(f"{p}_a.lng") - F.col(f"{q}_b.lng")) <= eps for p in outermost for q in outermost]
+    return (asking.join(_in_tile(side("b"), "b").hint("merge"), TILE)
+            .where((F.col("a") < F.col("b")) & (_distance(gap("south", "north", "lat"), gap("west", "east", "lng")) <= eps))
+            .select("a", "b", reduce(or_, near).alias("sure")))
+
+
 def touching_cells(crowded: DataFrame, eps: float) -> DataFrame:
     """(a, b): neighbouring cells with a point of one within ``eps`` of a point of the other.
 
-    Two boxes touch for sure if their farthest corners are within ``eps``, and can't if their nearest edges aren't. Pairs in
-    between go on to the next level, and after the last one to a comparison of their few points.
+    Pairs whose outermost points don't tell are compared by boxes. Two boxes touch for sure if their farthest corners are within
+    ``eps``, and can't if their nearest edges aren't. Pairs in between go on to the next level, and after the last one to a
+    comparison of their few points.
     """
-    cells = crowded.select("cell").distinct()
-    open_ = (cells.select(F.col("cell").alias("a"), _around(F.col("cell"), forward=True).alias("b"))
-             .join(cells.withColumnRenamed("cell", "b"), "b", "left_semi").withColumns({"up_a": F.col("a"), "up_b": F.col("b")}))
-    found = []
+    neighbours = stored(_neighbours(crowded, eps), "neighbour-cells")
+    found = [neighbours.where("sure").select("a", "b")]
+    open_ = neighbours.where("not sure").select("a", "b", F.col("a").alias("up_a"), F.col("b").alias("up_b"))
     gap = lambda c: F.greatest(F.lit(0.0), F.col(f"low_{c}_b") - F.col(f"high_{c}_a"), F.col(f"low_{c}_a") - F.col(f"high_{c}_b"))
     reach = lambda c: F.greatest(F.col(f"high_{c}_b") - F.col(f"low_{c}_a"), F.col(f"high_{c}_a") - F.col(f"low_{c}_b"))
     for level in range(1, BOX_LEVELS + 1):
@@ -96,14 +132,14 @@ def dense_areas(points: DataFrame, eps: float, min_points: int) -> DataFrame:
     crowded = stored(located.join(full, "cell", "left_semi"), "crowded-cells")
     sparse = stored(located.join(sizes.where(F.col("cell_n") < min_points), "cell"), "sparse-cells")
 
-    asked = sparse.select(F.col("lat").alias("own_lat"), F.col("lng").alias("own_lng"), F.col("cell").alias("own_cell"),
-                          _around(F.col("cell")).alias("cell"))
-    near = _distance(F.col("own_lat") - F.col("lat"), F.col("own_lng") - F.col("lng")) <= eps
     coordinate = ["own_lat", "own_lng", "own_cell"]
+    asked = _in_tiles_around(sparse.select(*(F.col(c).alias(f"own_{c}") for c in ("lat", "lng", "cell"))), eps,
+                             ("own_lat", "own_lat"), ("own_lng", "own_lng")).hint("merge")
+    near = (F.col("own_cell") != F.col("cell")) & (_distance(F.col("own_lat") - F.col("lat"), F.col("own_lng") - F.col("lng")) <= eps)
     # What a sparse coordinate has in reach, per cell: the number of points, and in sparse cells which coordinates.
-    # Every coordinate asks at 24 cells. Spark takes that table for as small as the coordinates and would broadcast it.
-    from_crowded = asked.join(crowded.hint("merge"), "cell").where(near).groupBy(*coordinate, "cell").agg(F.sum("n").alias("near_n"))
-    from_sparse = asked.join(sparse.hint("merge"), "cell").where(near).select(*coordinate, "cell", "lat", "lng", F.col("n").alias("near_n"))
+    # Few sparse coordinates ask in a tile, but a tile can be very crowded; the join holds the side on its right.
+    from_crowded = _in_tile(crowded, "cell").join(asked, TILE).where(near).groupBy(*coordinate, "cell", *TILE).agg(F.sum("n").alias("near_n"))
+    from_sparse = _in_tile(sparse, "cell").join(asked, TILE).where(near).select(*coordinate, "cell", "lat", "lng", F.col("n").alias("near_n"))
     reached = stored(from_crowded.select(*coordinate, "cell", F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lng"),
                                          "near_n").union(from_sparse), "points-in-reach")
     around = reached.groupBy(F.col("own_lat").alias("lat"), F.col("own_lng").alias("lng")).agg(F.sum("near_n").alias("around"))
@@ -111,10 +147,11 @@ def dense_areas(points: DataFrame, eps: float, min_points: int) -> DataFrame:
         "dense", F.col("cell_n") + F.coalesce("around", F.lit(0)) >= min_points), "judged-points")
 
     dense = judged.where("dense").select("lat", "lng", "n", "first", "cell").union(crowded.select("lat", "lng", "n", "first", "cell"))
-    flags = judged.select("lat", "lng", "dense")
-    own = flags.select(F.col("lat").alias("own_lat"), F.col("lng").alias("own_lng"), F.col("dense").alias("own_dense"))
-    to_dense = (reached.join(own, ["own_lat", "own_lng"]).join(flags, ["lat", "lng"], "left")
-                .where("lat is null or dense").select(*coordinate, "own_dense", "cell").distinct())
+    own = judged.select(F.col("lat").alias("own_lat"), F.col("lng").alias("own_lng"), F.col("dense").alias("own_dense"))
+    # All points of crowded cells are dense, so only those in sparse cells are looked up.
+    in_reach = reached.where("lat is null").select(*coordinate, "cell").union(
+        reached.join(judged.where("dense").select("lat", "lng"), ["lat", "lng"], "left_semi").select(*coordinate, "cell"))
+    to_dense = stored(in_reach.join(own, ["own_lat", "own_lng"]).select(*coordinate, "own_dense", "cell").distinct(), "dense-in-reach")
     # A cell's dense points belong together, and so do its other points within reach of them.
     links = stored(touching_cells(crowded, eps).union(to_dense.where("own_dense").select("own_cell", "cell")), "touching-cells")
     number = lambda name: F.xxhash64(F.col(f"{name}.x"), F.col(f"{name}.y"))
