@@ -200,6 +200,12 @@ def suggest_page_links(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return G.suggested_links(stored(links.select("src", "dst"), "rank-links"), ok, k)
 
 
+def _pages(spark: SparkSession, similarity: DataFrame) -> DataFrame:
+    """Pages of the rank graph, written once in buckets, since a rank step reads them twice."""
+    return write_bucketed(spark, G.rank_nodes(similarity), new_run_dir(spark, "rank_pages"), ["node"],
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank 1 for every page with an out-link in the rank graph."""
     return G.initial_ranks(edge_cosine_similarity(spark, data_dir))
@@ -227,7 +233,7 @@ def rank_convergence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages moved by less than 0.5 in the first step."""
     sim = _similarity(spark, data_dir)
     start = G.initial_ranks(sim)
-    return G.convergence(start, G.rank_step(G.rank_weights(sim), G.rank_nodes(sim), start), 0.5)
+    return G.convergence(start, G.rank_step(G.rank_weights(sim), _pages(spark, sim), start), 0.5)
 
 
 def _run(spark: SparkSession, data_dir: str, rounded: bool = True) -> tuple[DataFrame, DataFrame]:

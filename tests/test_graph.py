@@ -167,6 +167,12 @@ def test_single_steps_read_the_link_table_once(spark, data_root):
         assert not [f for f in query(spark, f"{data_root}/sf0.001").inputFiles() if "link_lines" in f]
 
 
+def test_single_steps_list_the_pages_once(spark, data_root):
+    for query in (P.rank_convergence_check,):
+        # Listing the pages takes a union of sources and targets; the result only reads the stored list.
+        assert "Union" not in query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rank_steps_leave_few_catalog_entries(spark, data_root):
     before = len(spark.catalog.listTables())
     P.embedding_pagerank(spark, f"{data_root}/sf0.001").count()
