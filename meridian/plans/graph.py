@@ -226,7 +226,7 @@ def nodes_without_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rank step from the starting ranks, rounded to 2 decimals."""
     sim = _similarity(spark, data_dir)
-    return G.rank_step(G.rank_weights(sim), G.rank_nodes(sim), G.initial_ranks(sim))
+    return G.rank_step(G.rank_weights(sim), _pages(spark, sim), G.initial_ranks(sim))
 
 
 def rank_convergence_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,7 +168,7 @@ def test_single_steps_read_the_link_table_once(spark, data_root):
 
 
 def test_single_steps_list_the_pages_once(spark, data_root):
-    for query in (P.rank_convergence_check,):
+    for query in (P.rank_convergence_check, P.pagerank_step):
         # Listing the pages takes a union of sources and targets; the result only reads the stored list.
         assert "Union" not in query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
 
